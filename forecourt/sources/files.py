@@ -1,0 +1,98 @@
+"""Small file-system steps around jobs: existence checks, listings and marker files."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if an output path is taken."""
+    if exists(spark, path):
+        raise FileExistsError(f"Output path already exists: {path}")
+
+
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Fail if replacing the output would destroy the input."""
+    source, target = (_absolute(spark, path) for path in (input_path, output_path))
+    if source.startswith(target):
+        raise ValueError(f"The output {output_path} would replace the input {input_path}")
+
+
+def _absolute(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/") + "/"
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder that is removed when the application exits."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+class OwnFolders:
+    """Hands out unique folder names, and can remove those folders and no others."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def new_name(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._names.add(name)
+        return name
+
+    def keep_only(self, names: set[str]) -> None:
+        for name in self._names - names:
+            system, location = _locate(self._spark, f"{self._parent}/{name}")
+            system.delete(location, True)
+        self._names &= names
+
+
+def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON file that appears whole or not at all."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"Could not write {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a marker file, or None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
