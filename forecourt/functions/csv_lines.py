@@ -3,7 +3,7 @@
 A line may be a fragment of a longer record, so the grammar is forgiving: a quote is special only at
 the start of a field, text after a closing quote joins the field, and an unclosed quote runs to the
 end of the line. ``from_csv`` treats such fragments differently and cannot tell an absent field from
-an empty one. All quantifiers are possessive, which keeps matching linear on very long lines.
+an empty one. The patterns never backtrack, which keeps matching linear on very long lines.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # The spellings of a missing value in a raw extract.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ANY_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_ANY_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*)'
 _QUOTED_PART = rf'^"({_QUOTED_TEXT})'
-_ENDS_IN_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ENDS_IN_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))(?>[^,]*),)*+"{_QUOTED_TEXT}\z'
 
 
 def decode_line(line: Column | str) -> Column:
@@ -38,5 +38,5 @@ def unless_missing(value: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, _QUOTED_PART, 1)
-    rest = F.regexp_replace(field, _QUOTED_PART + '"?+', "")
+    rest = F.substr(field, F.length(inner) + 3)
     return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
