@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.forecourt.broadcastBytes", 64 << 20)
 TASK_ROWS = Limit("spark.forecourt.taskRows", 250_000)
 
 # Largest multi-line CSV file that one task reads. Larger ones are first cut between records.
-WHOLE_FILE_BYTES = Limit("spark.forecourt.wholeFileBytes", 2 << 30)
+WHOLE_FILE_BYTES = Limit("spark.forecourt.wholeFileBytes", 1 << 30)
 
 # Largest stored table that a batch rewrites in full. Larger ones get a patch beside them.
 REWRITE_BYTES = Limit("spark.forecourt.rewriteBytes", 1 << 30)

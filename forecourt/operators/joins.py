@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.limits import BROADCAST_BYTES, TASK_ROWS
-from forecourt.scratch import Stored, materialize, store
-
-# Any key beyond this many holds under a ten-thousandth of the rows and joins well without salt.
-_MOST_HOT_KEYS = 10_000
+from forecourt.limits import BROADCAST_BYTES
+from forecourt.operators.skew import SALT, Spread
+from forecourt.scratch import Stored, store
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,19 +24,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str
     if stored.size <= BROADCAST_BYTES.of(facts.sparkSession):
         joined = facts.join(F.broadcast(stored.frame), list(keys), how)
     else:
-        joined = _salted_join(facts, stored.frame, list(keys), how)
+        joined = _shuffled_join(facts, stored.frame, list(keys), how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    spark = facts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    task_rows = TASK_ROWS.of(spark)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows)
-    salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(partitions)).cast("int").alias("_salts")
-    hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).select(*keys, salts)))
-    # The partition number spreads even identical rows and, unlike rand(), is the same when a task runs again.
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", F.expr("spark_partition_id() % nvl(_salts, 1)"))
-    copies = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+def _shuffled_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    spread = Spread.measure(facts, keys)
+    if spread.hot is not None:
+        facts, lookup, keys = spread.salted(facts), spread.copied(lookup), [*keys, SALT]
     # The hint stops Spark from broadcasting the table after all because its compressed files look small.
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return facts.join(lookup.hint("merge"), keys, how).drop(SALT)

@@ -8,30 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import STANDARD_WORDS, WordRule
-from forecourt.operators.ranking import in_rank_order, top_rows
+from forecourt.operators.ranking import in_rank_order, per_group, top_rows
+from forecourt.operators.skew import gather_groups
+
+TOP_WORDS = 3
 
 
 def word_rows(cars: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFrame:
-    """One row per ``word`` of each description, with its ``position``.
+    """One row per ``word`` of each description with its ``position``, and one row for the car itself.
 
-    A description without words still gives a row, with a null word, so that its group is not lost.
+    The car's row has a null word, so a group without words is not lost. It comes last, which makes
+    its position the number of words in the description, stop words included.
     """
-    run = F.col("run")
-    return (
-        cars.select("*", F.posexplode_outer(rule.runs("description")).alias("position", "run"))
-        .withColumn("word", F.when(rule.keeps(run), run))
-        .where("word IS NOT NULL OR nvl(position, 0) = 0")
-        .drop("description", "run")
-    )
+    word = F.col("word")
+    runs_then_car = F.concat(F.coalesce(rule.runs("description"), F.array()), F.array(F.lit(None)))
+    exploded = cars.select("*", F.posexplode(runs_then_car).alias("position", "word"))
+    return exploded.where(word.isNull() | rule.keeps(word)).drop("description")
 
 
 def count_words(cars: DataFrame, keys: Sequence[str], rule: WordRule = STANDARD_WORDS) -> DataFrame:
-    """The ``occurrences`` of each word in each group. Rows with a null word only mark their group."""
-    return word_rows(cars, rule).groupBy(*keys, "word").agg(F.count("word").alias("occurrences"))
+    """The ``occurrences`` of each word in each group, and one row per group with a null word and none."""
+    texts = gather_groups(cars, keys, "description")
+    return word_rows(texts, rule).groupBy(*keys, "word").agg(F.count("word").alias("occurrences"))
+
+
+def leading_rows(counts: DataFrame, keys: Sequence[str], k: int = TOP_WORDS) -> DataFrame:
+    """Per group, the rows with a null word, which share ``rank`` 1, and then the ``k`` most frequent words.
+
+    Ties go by code point. Spark applies the limit in every task before any shuffle.
+    """
+    order = [F.when(F.col("word").isNotNull(), F.col("occurrences")).desc_nulls_first(), "word"]
+    ranked = counts.withColumn("rank", F.dense_rank().over(per_group(keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k + 1)
 
 
 def top_lists(
-    counts: DataFrame, keys: Sequence[str], term: str, k: int = 3, ties: Sequence[Column | str] = ()
+    counts: DataFrame, keys: Sequence[str], term: str, k: int = TOP_WORDS, ties: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Per group, its ``k`` most frequent terms as ``top_<term>s`` and their occurrences as ``top_counts``.
 

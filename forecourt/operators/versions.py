@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.listings import CAR_COLUMNS
 from forecourt.operators.ranking import first_row
 
-CAR_COLUMNS = ("make_name", "model_name", "city", "year", "price", "daysonmarket", "description")
-
 
 def crawled_versions(listings: DataFrame) -> DataFrame:
     return listings.selectExpr(

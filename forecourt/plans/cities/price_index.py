@@ -3,44 +3,40 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL_YEAR, having
-from forecourt.scratch import materialize
+from forecourt.scratch import materialize, store
 from forecourt.sources.tables import read_listings
 
-_SWEEPS_PER_WRITE = 2
-
 
 def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit log price as a car-type effect plus a city effect, by alternating means.
 
-    The sweeps work on one cell per city and car type, so a city with a third of the cars weighs no
-    more than the number of types. The cells are cached twice, partitioned by city and by type. After
-    that only effects are shuffled.
+    The sweeps work on one cell per city and car type, so a type with a third of the cars weighs no
+    more than the number of cities. The cells are cached in type order. While the city effects are
+    small enough to broadcast, a sweep shuffles nothing but partial sums per city.
     """
     cells = materialize(
         cars.where("price > 0")
         .groupBy("city", *MODEL_YEAR)
         .agg(F.count("*").alias("cars"), F.sum("price").alias("price_sum"), F.sum(F.ln("price")).alias("log_sum"))
     )
-    partitions = int(cars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_city = cells.repartition(partitions, "city").persist(StorageLevel.MEMORY_AND_DISK)
-    by_type = cells.repartition(partitions, *MODEL_YEAR).persist(StorageLevel.MEMORY_AND_DISK)
-    mean_residual = F.expr("sum(log_sum - cars * effect) / sum(cars) AS effect")
-    totals = F.sum("cars").alias("car_count"), F.expr("sum(price_sum) / sum(cars) AS avg_price")
+    residuals, weights = F.sum(F.col("log_sum") - F.col("cars") * F.col("effect")), F.sum("cars")
+    same_type = Window.partitionBy(*MODEL_YEAR)
+    by_type = cells.repartition(*MODEL_YEAR).sortWithinPartitions(*MODEL_YEAR).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cities = by_city.groupBy("city").agg(*totals, F.lit(0.0).alias("effect"))
-        for sweep in range(1, sweeps + 1):
-            types = by_city.join(cities.hint("shuffle_hash"), "city").groupBy(*MODEL_YEAR).agg(mean_residual)
-            cities = by_type.join(types.hint("shuffle_hash"), list(MODEL_YEAR)).groupBy("city").agg(*totals, mean_residual)
-            if sweep % _SWEEPS_PER_WRITE == 0 or sweep == sweeps:
-                cities = materialize(cities)
+        with_city_effect = by_type.withColumn("effect", F.lit(0.0))
+        for _ in range(sweeps):
+            with_type_effect = with_city_effect.withColumn("effect", residuals.over(same_type) / weights.over(same_type))
+            city_effects = store(with_type_effect.groupBy("city").agg((residuals / weights).alias("effect")))
+            with_city_effect = lookup_join(by_type, city_effects, ["city"])
     finally:
-        by_city.unpersist()
         by_type.unpersist()
-    return cities.select("city", "car_count", "avg_price", F.exp("effect").alias("price_index"))
+    totals = cells.groupBy("city").agg(weights.alias("car_count"), (F.sum("price_sum") / weights).alias("avg_price"))
+    return totals.join(city_effects.frame.select("city", F.exp("effect").alias("price_index")), "city")
 
 
 def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import STANDARD_WORDS, WordRule
 from forecourt.operators.listings import SEGMENT, having, price_cars, segment_cars, with_band
+from forecourt.operators.skew import gather_groups
 from forecourt.operators.terms import word_rows
 from forecourt.scratch import fresh_path
 from forecourt.sources.sinks import write_table
@@ -27,14 +28,12 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def sketch_segments(cars: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFrame:
     """Per segment, its cars and HyperLogLog sketches of its models, listings and words."""
-    summaries = cars.groupBy(*SEGMENT).agg(
-        F.count("*").alias("num_cars"),
-        # A sketch ignores the empty string, which is a model name like any other.
-        F.hll_sketch_agg(F.xxhash64("model_name"), _HLL_LOG_REGISTERS).alias("models"),
-        F.hll_sketch_agg("listing_id", _HLL_LOG_REGISTERS).alias("listings"),
-    )
-    words = word_rows(cars, rule).groupBy(*SEGMENT).agg(F.hll_sketch_agg("word", _HLL_LOG_REGISTERS).alias("words"))
-    return summaries.join(words, list(SEGMENT))
+    is_car = F.col("word").isNull()
+    # A sketch ignores the empty string, which is a model name like any other.
+    values = F.when(is_car, F.xxhash64("model_name")), F.when(is_car, F.col("listing_id")), F.col("word")
+    sketches = (F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in zip(_COUNTED, values))
+    rows = word_rows(gather_groups(cars, SEGMENT, "model_name", "listing_id", "description"), rule)
+    return rows.groupBy(*SEGMENT).agg(F.count_if(is_car).alias("num_cars"), *sketches)
 
 
 def estimate_distinct(sketches: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def estimate_distinct(sketches: DataFrame) -> DataFrame:
 def estimate_quantiles(cars: DataFrame) -> DataFrame:
     """Price quantiles per make and year, per make and overall. Each price enters one sketch only."""
     lanes = (
-        cars.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        cars.select("make_name", "year", "price", _lane())
         .groupBy("make_name", "year", "lane")
         .agg(
             F.count("*").alias("car_count"),
@@ -80,12 +79,14 @@ def estimate_frequent_words(
     """
     cut = min_share - error / 2
     reported, counters = math.ceil(1 / cut), math.ceil(8 / error)
-    sketched = (
-        word_rows(cars.select("band", "description"), rule)
+    lanes = (
+        word_rows(cars.select("band", "description", _lane()), rule)
         .where("word IS NOT NULL")
-        .groupBy("band")
-        .agg(F.count("*").alias("total_words"), F.expr(f"approx_top_k(word, {reported}, {counters}) AS leaders"))
+        .groupBy("band", "lane")
+        .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
     )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
+    sketched = lanes.groupBy("band").agg(F.sum("words").alias("total_words"), leaders.alias("leaders"))
     return (
         sketched.select("band", "total_words", F.inline("leaders"))
         .where(F.col("count") >= cut * F.col("total_words"))
@@ -93,9 +94,13 @@ def estimate_frequent_words(
     )
 
 
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct models, listings and words per segment, city and market, from stored sketches."""
-    sketches = sketch_segments(segment_cars(read_listing_texts(spark, data_dir)))
+    sketches = sketch_segments(segment_cars(read_listings(spark, data_dir)))
     return estimate_distinct(write_table(sketches, fresh_path(spark, "segment_sketches")))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv_lines import unless_missing
 from forecourt.functions.text import trim
-from forecourt.operators.listings import with_band
+from forecourt.operators.listings import CAR_COLUMNS, with_band
 from forecourt.operators.parsing import NUMBER_TYPES, parse_number, parsed_once
-from forecourt.operators.versions import CAR_COLUMNS
 from forecourt.plans.outcome import Counts, Outcome, job
 from forecourt.scratch import fresh_path
 from forecourt.sources.csv_files import CsvFiles
@@ -30,8 +29,7 @@ def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return parsed_once(records.withColumns({name: unless_missing(F.col(name)) for name in columns}))
 
 
-@job
-def run_cleaning(spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str]) -> Outcome:
+def clean(spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str]) -> Outcome:
     """Write the records that have all of ``columns`` as CSV with a header, replacing earlier output.
 
     Values are not trimmed or checked, so free text reaches the reports exactly as it was written.
@@ -43,6 +41,18 @@ def run_cleaning(spark: SparkSession, input_path: str, output_path: str, columns
     return Outcome(written, counts.taken())
 
 
+@job
+def run_price_cleaning(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Cut a raw CSV extract down to complete rows of the four columns that the price report needs."""
+    return clean(spark, input_path, output_path, PRICE_INPUT)
+
+
+@job
+def run_segment_cleaning(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+    """Cut a raw CSV extract down to complete rows of the six columns that the segment report needs."""
+    return clean(spark, input_path, output_path, SEGMENT_INPUT)
+
+
 def typed_records(records: DataFrame) -> DataFrame:
     """Trim names and parse numbers. A bad number becomes null and is named in ``bad_columns``."""
     parsed = records.withColumns({f"parsed_{name}": parse_number(name, name) for name in NUMBER_TYPES})
@@ -72,13 +82,13 @@ def run_typed_load(spark: SparkSession, input_path: str, output_path: str) -> Ou
 def clean_price_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's complete rows of the four columns that the price report needs."""
     extract = table_as_files(spark, data_dir, "extract_lines")
-    return run_cleaning(spark, extract, fresh_path(spark, "price_input"), PRICE_INPUT).rows
+    return run_price_cleaning(spark, extract, fresh_path(spark, "price_input")).rows
 
 
 def clean_segment_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's complete rows of the six columns that the segment report needs."""
     extract = table_as_files(spark, data_dir, "extract_lines")
-    return run_cleaning(spark, extract, fresh_path(spark, "segment_input"), SEGMENT_INPUT).rows
+    return run_segment_cleaning(spark, extract, fresh_path(spark, "segment_input")).rows
 
 
 def extract_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators.listings import price_cars, segment_cars
 from forecourt.operators.parsing import with_numbers
@@ -21,7 +22,6 @@ from forecourt.scratch import fresh_path
 from forecourt.sources import files
 from forecourt.sources.line_tables import table_as_files
 from forecourt.sources.sinks import read_written, write_table
-from forecourt.sources.tables import use_all_cores
 
 
 @job
@@ -36,7 +36,7 @@ def run_extract_to_price_report(spark: SparkSession, input_path: str, output_pat
 def run_extract_to_segment_report(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Clean the extract and write the segment report of the cleaned files as Parquet."""
     cleaned, cleaning_counts = _cleaned_input(spark, input_path, output_path, cleaning.SEGMENT_INPUT)
-    report = summarise_segments(segment_cars(with_numbers(use_all_cores(cleaned)).dropna()))
+    report = summarise_segments(segment_cars(with_numbers(cleaned).dropna()))
     return _publish(report, "num_cars", output_path, cleaning_counts)
 
 
@@ -51,16 +51,15 @@ def _cleaned_input(
     if marker and marker["made_from"] == made_from:
         log.info("%s is up to date; cleaning is skipped", folder)
     else:
-        marker = {"made_from": made_from, "counts": cleaning.run_cleaning(spark, input_path, folder, columns).counts}
+        marker = {"made_from": made_from, "counts": cleaning.clean(spark, input_path, folder, columns).counts}
         files.write_marker(spark, marker_path, marker)
     return read_written(spark, folder, "csv", ", ".join(f"{name} string" for name in columns)), marker["counts"]
 
 
 def _fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
-    """A digest of the names, sizes and times of the files under ``path``. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = listing.selectExpr("count(*) AS files", "bit_xor(xxhash64(path, length, modificationTime)) AS digest")
-    return digest.first().asDict()
+    """A digest of the names, sizes and times of the files under ``path``."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.list_files(spark, path).agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
 
 
 def _publish(report: DataFrame, cars_column: str, output_path: str, cleaning_counts: dict[str, int]) -> Outcome:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_lines import unless_missing
 from forecourt.functions.numbers import DECIMAL_PATTERN, parse_integer
 from forecourt.functions.text import trim
-from forecourt.operators.versions import CAR_COLUMNS
+from forecourt.operators.listings import CAR_COLUMNS
 from forecourt.plans.extract.cleaning import PRICE_INPUT, SEGMENT_INPUT, read_extract
 from forecourt.sources.csv_files import CsvFiles
 from forecourt.sources.line_tables import file_id_of, table_as_files

@@ -7,8 +7,7 @@ null, impossible and unseen values need no special care.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -22,117 +21,196 @@ from forecourt.functions.bands import BANDS
 from forecourt.functions.numbers import is_positive
 from forecourt.functions.text import STANDARD_WORDS, fold
 from forecourt.operators.listings import SIGHTING, distinct_sightings
+from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.scratch import fresh_path, store
-from forecourt.sources.tables import read_listings, use_all_cores
+from forecourt.sources.files import require_absent, require_apart
+from forecourt.sources.sinks import require_format
+from forecourt.sources.tables import read_as, read_listings, use_all_cores
 
 _HASHED_TERMS = 1 << 16
+_SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-4}
 # Every fifth listing is scored but never learned from, with all its sightings, to measure quality.
-_HELD_OUT = "listing_id % 5 = 0"
+_HELD_OUT_EVERY = 5
 
 
-@dataclass(frozen=True)
-class Predictor:
-    """A learning task. The columns come from functions because they need a running session."""
+class Predictor(ABC):
+    """Learns the column ``target`` from the ``inputs`` of the listings."""
 
-    inputs: Sequence[str]
-    terms: Callable[[], Column]
+    inputs: tuple[str, ...]
     target: str
-    known_target: Callable[[], Column]
-    label: Callable[[Column], Column]
-    # One featureless example per entry keeps the fit defined when a class, or all data, is missing.
-    prior_labels: Sequence[float]
-    learner: Callable[[int], Estimator]
-    prediction: Callable[[], Column]
-
-    def examples(self, listings: DataFrame) -> DataFrame:
-        """One row per sighting, with ``held_out`` and the target where it is known."""
-        sightings = distinct_sightings(listings, *self.inputs)
-        return sightings.withColumns({"held_out": F.expr(_HELD_OUT), self.target: self.known_target()})
+    # One nearly weightless example per entry keeps the fit defined when a class, or all data, is missing.
+    prior_labels: tuple[float, ...]
 
-    def score(self, examples: DataFrame, model_path: str) -> DataFrame:
-        """Predict for all ``examples`` with a saved model."""
-        scored = PipelineModel.load(model_path).transform(examples.withColumn("terms", self.terms()))
-        return scored.select(*SIGHTING, "held_out", self.target, self.prediction())
+    @abstractmethod
+    def known_target(self) -> Column:
+        """The target where a listing tells it, else null."""
+
+    @abstractmethod
+    def terms(self) -> Column:
+        """The list of terms that describes a listing."""
+
+    @abstractmethod
+    def label(self) -> Column:
+        """The target as the number that the learner fits."""
+
+    @abstractmethod
+    def learner(self, training_rows: int) -> Estimator:
+        """The estimator, with a penalty that fades as the training rows grow."""
+
+    @abstractmethod
+    def prediction(self) -> Column:
+        """The named result column, from the fitted model's output."""
 
     def fit_and_score(self, listings: DataFrame, model_path: str) -> DataFrame:
         """Fit a model, save it at ``model_path``, which must not exist, and score all rows with the saved model."""
+        require_absent(listings.sparkSession, model_path)
         teaches = ~F.col("held_out") & F.col(self.target).isNotNull()
-        stored = store(self.examples(listings), training_rows=F.count_if(teaches))
-        examples, training_rows = use_all_cores(stored.frame), stored.figures["training_rows"]
-        training = examples.where(teaches).select(
-            self.terms().alias("terms"), self.label(F.col(self.target)).cast("double").alias("label"), F.lit(1.0).alias("weight")
-        )
-        priors = listings.sparkSession.range(1, numPartitions=1).select(
-            F.array(), F.explode(F.lit(list(self.prior_labels))), F.lit(1e-6)
-        )
+        stored = store(self._examples(listings), training_rows=F.count_if(teaches))
+        examples = use_all_cores(stored.frame)
+        self._fit(examples.where(teaches), stored.figures["training_rows"]).save(model_path)
+        return self._score(examples, model_path)
+
+    def score(self, listings: DataFrame, model_path: str) -> DataFrame:
+        """Predict for every sighting with a model that was saved earlier."""
+        return self._score(self._examples(listings), model_path)
+
+    def _examples(self, listings: DataFrame) -> DataFrame:
+        held_out = F.col("listing_id") % _HELD_OUT_EVERY == 0
+        sightings = distinct_sightings(listings, *self.inputs)
+        return sightings.withColumns({"held_out": held_out, self.target: self.known_target()})
+
+    def _fit(self, examples: DataFrame, rows: int) -> PipelineModel:
+        known = examples.select(self.terms(), self.label().cast("double"), F.lit(1.0))
+        one_row = examples.sparkSession.range(1, numPartitions=1)
+        priors = one_row.select(F.array(), F.explode(F.lit(list(self.prior_labels))), F.lit(1e-6))
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-        learner = self.learner(max(training_rows, 1)).setWeightCol("weight")
-        Pipeline(stages=[hashing, learner]).fit(training.union(priors)).save(model_path)
-        return self.score(examples, model_path)
+        learner = self.learner(max(rows, 1)).setWeightCol("weight")
+        return Pipeline(stages=[hashing, learner]).fit(known.union(priors).toDF("terms", "label", "weight"))
 
+    def _score(self, examples: DataFrame, model_path: str) -> DataFrame:
+        scored = PipelineModel.load(model_path).transform(examples.withColumn("terms", self.terms()))
+        return scored.select(*SIGHTING, "held_out", self.target, self.prediction())
+
+
+class FairPrice(Predictor):
+    """Ridge regression on log price, in which the effects of model, age and wear multiply."""
+
+    inputs = ("make_name", "model_name", "city", "year", "mileage", "price")
+    target = "price"
+    prior_labels = (10.0,)
+
+    def known_target(self) -> Column:
+        return F.when(is_positive("price"), F.col("price"))
+
+    def terms(self) -> Column:
+        return _car_terms()
+
+    def label(self) -> Column:
+        return F.ln("price")
+
+    def learner(self, training_rows: int) -> Estimator:
+        return LinearRegression(regParam=1 / training_rows, **_SOLVER)
+
+    def prediction(self) -> Column:
+        # Within these bounds the exponential is finite and above zero.
+        return F.exp(F.least(F.greatest("prediction", F.lit(-700)), F.lit(700))).alias("predicted_price")
 
-def _named_terms(**values: Column) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+
+class BandFromText(Predictor):
+    """Naive Bayes on the words present, which learns in a single pass."""
+
+    inputs = ("description", "price")
+    target = "band"
+    prior_labels = (0.0, 1.0, 2.0)
+
+    def known_target(self) -> Column:
+        return BANDS.of("price")
+
+    def terms(self) -> Column:
+        return STANDARD_WORDS.words("description")
+
+    def label(self) -> Column:
+        return F.array_position(F.lit(list(BANDS.labels)), F.col("band")) - 1
+
+    def learner(self, training_rows: int) -> Estimator:
+        return NaiveBayes(smoothing=0.5)
+
+    def prediction(self) -> Column:
+        return F.get(F.lit(list(BANDS.labels)), F.col("prediction").cast("int")).alias("predicted_band")
+
+
+class SlowSale(Predictor):
+    """Logistic regression, whose outputs are calibrated probabilities."""
+
+    inputs = ("make_name", "model_name", "city", "dealer_id", "year", "price", "mileage", "daysonmarket")
+    target = "is_slow"
+    prior_labels = (0.0, 1.0)
+
+    def __init__(self, slow_after_days: int = 60):
+        self.slow_after_days = slow_after_days
+
+    def known_target(self) -> Column:
+        days = F.col("daysonmarket")
+        return F.when(days >= 0, days > self.slow_after_days)
+
+    def terms(self) -> Column:
+        price_step = F.when(is_positive("price"), F.rint(4 * F.ln("price")))
+        return _car_terms(dealer=F.col("dealer_id"), price=price_step)
+
+    def label(self) -> Column:
+        return F.col("is_slow")
+
+    def learner(self, training_rows: int) -> Estimator:
+        return LogisticRegression(regParam=4 / training_rows, **_SOLVER)
+
+    def prediction(self) -> Column:
+        return vector_to_array(F.col("probability"))[1].alias("slow_probability")
 
 
 def _car_terms(**more: Column) -> Column:
-    return _named_terms(
-        make=fold("make_name"),
-        model=F.concat_ws("|", fold("make_name"), fold("model_name")),
-        city=fold("city"),
-        year=F.col("year"),
-        mileage=F.when(is_positive("mileage"), F.rint(F.sqrt("mileage") / 25)),
+    values = {
+        "make": fold("make_name"),
+        "model": F.concat_ws("|", fold("make_name"), fold("model_name")),
+        "city": fold("city"),
+        "year": F.col("year"),
+        # The steps widen with the reading, since the first miles cost the most.
+        "mileage": F.when(is_positive("mileage"), F.rint(F.sqrt("mileage") / 25)),
         **more,
-    )
-
-
-# Ridge regression on log price, in which the effects of model, age and wear multiply.
-FAIR_PRICE = Predictor(
-    inputs=("make_name", "model_name", "city", "year", "mileage", "price"),
-    terms=_car_terms,
-    target="price",
-    known_target=lambda: F.when(is_positive("price"), F.col("price")),
-    label=F.ln,
-    prior_labels=(10.0,),
-    learner=lambda rows: LinearRegression(regParam=1 / rows, standardization=False, maxIter=25, tol=1e-4),
-    prediction=lambda: F.expr("exp(least(greatest(prediction, -700), 700)) AS predicted_price"),
-)
-
-# Naive Bayes on the words present, which learns in a single pass.
-BAND_FROM_TEXT = Predictor(
-    inputs=("description", "price"),
-    terms=lambda: STANDARD_WORDS.words("description"),
-    target="band",
-    known_target=lambda: BANDS.of("price"),
-    label=lambda band: F.array_position(F.lit(list(BANDS.labels)), band) - 1,
-    prior_labels=(0.0, 1.0, 2.0),
-    learner=lambda rows: NaiveBayes(smoothing=0.5),
-    prediction=lambda: F.get(F.lit(list(BANDS.labels)), F.col("prediction").cast("int")).alias("predicted_band"),
-)
-
-# Logistic regression, whose outputs are calibrated probabilities. A sale is slow after 60 days.
-SLOW_SALE = Predictor(
-    inputs=("make_name", "model_name", "city", "dealer_id", "year", "price", "mileage", "daysonmarket"),
-    terms=lambda: _car_terms(dealer=F.col("dealer_id"), price=F.when(is_positive("price"), F.rint(4 * F.ln("price")))),
-    target="is_slow",
-    known_target=lambda: F.expr("IF(daysonmarket >= 0, daysonmarket > 60, NULL)"),
-    label=lambda is_slow: is_slow,
-    prior_labels=(0.0, 1.0),
-    learner=lambda rows: LogisticRegression(regParam=4 / rows, standardization=False, maxIter=25, tol=1e-4),
-    prediction=lambda: vector_to_array(F.col("probability"))[1].alias("slow_probability"),
-)
+    }
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+
+
+PREDICTORS = {"price": FairPrice(), "band": BandFromText(), "slow-sale": SlowSale()}
+
+
+@job
+def run_prediction(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    name: str,
+    model_path: str,
+    fit: bool = False,
+    file_format: str = "json",
+) -> Outcome:
+    """Score a Parquet table of listings with a saved model, fitting it first if asked to."""
+    require_format(file_format)
+    for path in (input_path, model_path):
+        require_apart(spark, path, output_path)
+    predict = PREDICTORS[name].fit_and_score if fit else PREDICTORS[name].score
+    return publish(predict(read_as(spark, input_path, "listings"), model_path), output_path, file_format)
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair asking price for every listing, learned from the cars' attributes."""
-    return FAIR_PRICE.fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "price_model"))
+    return FairPrice().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "price_model"))
 
 
 def band_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price band, as told from its description alone."""
-    return BAND_FROM_TEXT.fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "band_model"))
+    return BandFromText().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "band_model"))
 
 
 def slow_sale_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's risk of staying on the market for more than 60 days."""
-    return SLOW_SALE.fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "slow_sale_model"))
+    return SlowSale().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "slow_sale_model"))

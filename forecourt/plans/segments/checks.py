@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from forecourt.functions.text import SHORT_LIST_WORDS, STANDARD_WORDS, is_plain_
 from forecourt.operators.listings import SEGMENT, segment_cars, with_band
 from forecourt.operators.parsing import SEGMENT_FIELDS, parse_segment_lines, with_header_flag
 from forecourt.operators.ranking import top_rows
-from forecourt.operators.tallies import TOP_WORDS
-from forecourt.operators.terms import count_words
-from forecourt.sources.tables import read_listing_texts, read_listings, read_table, use_all_cores
+from forecourt.operators.terms import TOP_WORDS, count_words
+from forecourt.plans.segments.readers import cars_by_header, cars_by_position
+from forecourt.sources.csv_files import CsvFiles
+from forecourt.sources.line_tables import table_as_files
+from forecourt.sources.tables import read_listings, read_table, use_all_cores
+from forecourt.sources.text_files import read_lines
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -44,6 +49,26 @@ def count_run(lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_readers(spark: SparkSession, path: str) -> DataFrame:
+    """The segments of CSV files whose number of cars depends on which of the three reports reads them.
+
+    The year is given as text, since reading by position does not check it.
+    """
+    files = CsvFiles(spark, path)
+    readings = {
+        "header_cars": cars_by_header(files),
+        "position_cars": cars_by_position(files),
+        "line_cars": with_band(parse_segment_lines(read_lines(spark, path).select("line")).where("problem IS NULL")),
+    }
+    cars = (
+        rows.select("city", F.col("year").cast("string"), "band", F.lit(name).alias("reading"))
+        for name, rows in readings.items()
+    )
+    counts = (F.count_if(F.col("reading") == name).alias(name) for name in readings)
+    per_segment = reduce(DataFrame.unionByName, cars).groupBy(*SEGMENT).agg(*counts)
+    return per_segment.where(F.least(*readings) < F.greatest(*readings))
+
+
 def compare_day_policies(cars: DataFrame) -> DataFrame:
     """Mean days per segment with missing days left out or taken as zero, under both rounding rules."""
     totals = cars.groupBy(*SEGMENT).agg(
@@ -91,6 +116,11 @@ def segment_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_run(use_all_cores(read_table(spark, data_dir, "segment_lines")))
 
 
+def segment_reader_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments in which the CSV report and the two text reports count different numbers of cars."""
+    return compare_readers(spark, table_as_files(spark, data_dir, "segment_lines"))
+
+
 def segment_days_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days on market under each treatment of missing days and both rounding rules."""
     return compare_day_policies(segment_cars(read_listings(spark, data_dir)))
@@ -98,4 +128,4 @@ def segment_days_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments whose top words depend on the word rule."""
-    return compare_word_rules(segment_cars(read_listing_texts(spark, data_dir)))
+    return compare_word_rules(segment_cars(read_listings(spark, data_dir)))

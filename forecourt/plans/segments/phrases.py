@@ -9,14 +9,16 @@ from forecourt.functions.text import phrases
 from forecourt.operators.itemsets import frequent_sets
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SEGMENT, price_cars, segment_cars
+from forecourt.operators.skew import gather_groups
 from forecourt.operators.terms import top_lists
-from forecourt.sources.tables import read_listing_texts
+from forecourt.sources.tables import read_listing_texts, read_listings
 
 
 def top_phrases(cars: DataFrame, k: int = 3) -> DataFrame:
     """Each segment's most frequent phrases and their occurrences."""
     counts = (
-        cars.select(*SEGMENT, F.explode_outer(phrases("description")).alias("phrase"))
+        gather_groups(cars, SEGMENT, "description")
+        .select(*SEGMENT, F.explode_outer(phrases("description")).alias("phrase"))
         .groupBy(*SEGMENT, "phrase")
         .agg(F.count("phrase").alias("occurrences"))
     )
@@ -49,7 +51,7 @@ def phrase_sets(listings: DataFrame, min_support: float = 0.02) -> DataFrame:
 
 def segment_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's three most frequent comma-separated phrases."""
-    return top_phrases(segment_cars(read_listing_texts(spark, data_dir)))
+    return top_phrases(segment_cars(read_listings(spark, data_dir)))
 
 
 def phrase_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from forecourt.functions.text import ALL_WORDS, STANDARD_WORDS, WordRule, fold
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, SEGMENT, SIGHTING, price_cars, segment_cars
 from forecourt.operators.price_totals import price_statistics
-from forecourt.operators.ranking import top_rows
-from forecourt.operators.tallies import TOP_WORDS
-from forecourt.operators.terms import count_words, top_lists, word_rows
-from forecourt.scratch import materialize
-from forecourt.sources.tables import read_listing_texts, read_table
+from forecourt.operators.ranking import in_rank_order, top_rows
+from forecourt.operators.skew import gather_groups
+from forecourt.operators.terms import TOP_WORDS, count_words, leading_rows, top_lists, word_rows
+from forecourt.scratch import store
+from forecourt.sources.tables import read_listing_texts, read_listings, read_table
 
 
 def word_frequencies(cars: DataFrame, keys: Sequence[str] = SEGMENT, rule: WordRule = STANDARD_WORDS) -> DataFrame:
@@ -24,19 +24,21 @@ def word_frequencies(cars: DataFrame, keys: Sequence[str] = SEGMENT, rule: WordR
 
     A description's words are sorted, so that the first of each is the one unlike its predecessor.
     """
+    first_in_text = ~F.col("word").eqNullSafe(F.get("runs", F.col("position") - 1))
     return (
-        cars.select(*keys, F.sort_array(rule.runs("description")).alias("runs"))
+        gather_groups(cars, keys, "description")
+        .select(*keys, F.sort_array(rule.runs("description")).alias("runs"))
         .select("*", F.posexplode_outer("runs").alias("position", "word"))
         .where(rule.keeps(F.col("word")))
         .groupBy(*keys, "word")
-        .agg(F.count("*").alias("occurrences"), F.expr("count_if(NOT word <=> get(runs, position - 1)) AS num_cars"))
+        .agg(F.count("*").alias("occurrences"), F.count_if(first_in_text).alias("num_cars"))
     )
 
 
 def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: int = TOP_WORDS) -> DataFrame:
     """Top words per segment, with ties going to the word met first when reading by listing and crawl time."""
     counts = (
-        word_rows(cars, rule)
+        word_rows(gather_groups(cars, SEGMENT, *SIGHTING, "description"), rule)
         .groupBy(*SEGMENT, "word")
         .agg(F.count("word").alias("occurrences"), F.min(F.struct(*SIGHTING, "position")).alias("first_seen"))
     )
@@ -44,29 +46,35 @@ def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: in
 
 
 def top_words_without(cars: DataFrame, stop_words: DataFrame, k: int = TOP_WORDS) -> DataFrame:
-    """Top words per segment after removing every ``word`` of a table, with the occurrences kept and removed."""
+    """Top words per segment after removing every ``word`` of a table, with the occurrences kept and removed.
+
+    Removed words are counted on the segment's row with the null word, so one aggregation gives both
+    the totals and the top list.
+    """
+    word = F.col("word")
     stops = stop_words.select(fold("word").alias("word"), F.lit(True).alias("stopped")).distinct()
-    words = lookup_join(word_rows(cars.select(*SEGMENT, "description"), ALL_WORDS), stops, ["word"], "left")
-    counts = materialize(
-        words.groupBy(*SEGMENT, F.expr("IF(stopped, NULL, word) AS word")).agg(
-            F.expr("count(word) - count(stopped) AS occurrences"), F.count("stopped").alias("removed")
-        )
+    words = word_rows(gather_groups(cars, SEGMENT, "description"), ALL_WORDS)
+    counts = (
+        lookup_join(words, stops, ["word"], "left")
+        .withColumn("text_length", F.when(word.isNull(), F.col("position")))
+        .withColumn("word", F.when(F.col("stopped").isNull(), word))
+        .groupBy(*SEGMENT, "word")
+        .agg(F.count(word).alias("occurrences"), F.sum("text_length").alias("all"), F.count("stopped").alias("removed"))
     )
-    totals = counts.groupBy(*SEGMENT).agg(F.sum("occurrences").alias("kept_count"), F.sum("removed").alias("removed_count"))
-    return totals.join(top_lists(counts, SEGMENT, "word", k), list(SEGMENT)).drop("top_counts")
+    totals = (F.sum("all") - F.sum("removed")).alias("kept_count"), F.sum("removed").alias("removed_count")
+    return leading_rows(counts, SEGMENT, k).groupBy(*SEGMENT).agg(*totals, in_rank_order("word").alias("top_words"))
 
 
 def distinctive_words(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: int = TOP_WORDS) -> DataFrame:
     """Each segment's best words by occurrences times the log of how few segments use them (tf-idf)."""
-    counts = materialize(count_words(cars, SEGMENT, rule))
-    segments = counts.select(*SEGMENT).distinct().count()
-    words = counts.where("word IS NOT NULL")
+    counts = store(count_words(cars, SEGMENT, rule), segments=F.count_if(F.col("word").isNull()))
+    words = counts.frame.where("word IS NOT NULL")
     # Most of a vocabulary is stock numbers and typos seen in one segment. They need no lookup row.
     shared = words.groupBy("word").agg(F.count("*").alias("segment_count")).where("segment_count > 1")
     scored = (
         lookup_join(words, shared, ["word"], "left")
         .fillna({"segment_count": 1})
-        .withColumn("score", F.col("occurrences") * F.ln(segments / F.col("segment_count")))
+        .withColumn("score", F.col("occurrences") * F.ln(counts.figures["segments"] / F.col("segment_count")))
     )
     # Scores that agree to nine decimals tie, so that floating-point noise never decides a rank.
     best = top_rows(scored, SEGMENT, [F.rint(F.col("score") * 1e9).desc(), "word"], k)
@@ -106,23 +114,23 @@ def describe_models(cars: DataFrame) -> DataFrame:
 
 def segment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full word frequency table of every segment."""
-    return word_frequencies(segment_cars(read_listing_texts(spark, data_dir)))
+    return word_frequencies(segment_cars(read_listings(spark, data_dir)))
 
 
 def segment_top_words_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's top three words, with ties going to the word seen first."""
-    return top_words_first_seen(segment_cars(read_listing_texts(spark, data_dir)))
+    return top_words_first_seen(segment_cars(read_listings(spark, data_dir)))
 
 
 def segment_top_words_custom_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's top three words after removing the users' own stop-word lists."""
-    cars = segment_cars(read_listing_texts(spark, data_dir))
+    cars = segment_cars(read_listings(spark, data_dir))
     return top_words_without(cars, read_table(spark, data_dir, "stop_words"))
 
 
 def segment_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that set each segment apart, since the most frequent ones are alike everywhere."""
-    return distinctive_words(segment_cars(read_listing_texts(spark, data_dir)))
+    return distinctive_words(segment_cars(read_listings(spark, data_dir)))
 
 
 def listing_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +140,4 @@ def listing_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_report_with_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports in one, per make and model: prices, years, cities, days on market and top words."""
-    return describe_models(price_cars(read_listing_texts(spark, data_dir)))
+    return describe_models(price_cars(read_listings(spark, data_dir)))

@@ -15,8 +15,17 @@ from forecourt.sources.tables import read_listings, read_table
 _FIGURES = ("cars", "models", "days_sum")
 
 
-def merge_versions(store: BatchStore, batch_id: str, versions: DataFrame) -> bool:
-    """Upsert crawled or feed versions into the stored listings. Returns False for a batch seen before."""
+def add_crawl_batch(store: BatchStore, batch_id: str, listings: DataFrame) -> bool:
+    """Upsert crawled rows into the stored ``listings``. Returns False for a batch seen before."""
+    return _merge_versions(store, batch_id, crawled_versions(listings))
+
+
+def add_feed_batch(store: BatchStore, batch_id: str, updates: DataFrame) -> bool:
+    """Upsert feed updates into the stored ``listings``. Returns False for a batch seen before."""
+    return _merge_versions(store, batch_id, feed_versions(updates))
+
+
+def _merge_versions(store: BatchStore, batch_id: str, versions: DataFrame) -> bool:
     return store.apply(batch_id, lambda tables: tables.merge("listings", versions, ["listing_id"], latest_versions))
 
 
@@ -79,9 +88,9 @@ def refresh_segments(store: BatchStore, batch_id: str, listings: DataFrame) -> b
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current listings after the whole update feed has been merged into the crawl."""
     store = BatchStore(spark, fresh_path(spark, "current_listings"))
-    merge_versions(store, "crawl", crawled_versions(read_listings(spark, data_dir)))
+    add_crawl_batch(store, "crawl", read_listings(spark, data_dir))
     for batch_id, batch in time_batches(read_table(spark, data_dir, "listing_updates"), "received_at").items():
-        merge_versions(store, batch_id, feed_versions(batch))
+        add_feed_batch(store, batch_id, batch)
     return live_listings(store.read("listings"))
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 from forecourt.sources import files
 
 _run_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,31 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a folder that this application makes for itself and removes on exit."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables written inside the block when it ends.
+
+    Without this, a stream that runs for weeks would fill the shared folder.
+    """
+    parent = _run_folder(spark)
+    own = files.OwnFolders(spark, parent)
+    token = _step_folder.set(f"{parent}/{own.new_name('step')}")
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        own.keep_only(set())
+
+
+def _run_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _run_folders:
         _run_folders[run] = files.make_temporary_folder(spark, root, "forecourt")
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[run]
 
 
 def store(frame: DataFrame, path: str | None = None, **figures: Column) -> Stored:

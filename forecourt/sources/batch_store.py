@@ -20,11 +20,10 @@ from pyspark.sql.types import StructType
 
 from forecourt.limits import REWRITE_BYTES
 from forecourt.operators.joins import lookup_join
-from forecourt.scratch import Stored, materialize, store
+from forecourt.scratch import Stored, materialize, short_lived_tables, store
 from forecourt.sources import files
 
 _LARGEST_PATCH_SHARE = 0.25
-_MOST_APPENDED_PARTS = 100
 
 
 class Merged(NamedTuple):
@@ -53,17 +52,6 @@ class Tables:
         keys = self._stored(f"{name}.keys")
         return lookup_join(rows, keys, keys.frame.columns, "anti").unionByName(self._stored(f"{name}.patch").frame)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        if name in self and len(self.entries[name]["parts"]) >= _MOST_APPENDED_PARTS:
-            self.replace(name, self.read(name))
-        earlier = self.entries.get(name)
-        added = self._write(name, rows)
-        if earlier:
-            for figure in ("parts", "rows", "size"):
-                self.entries[name][figure] += earlier[figure]
-        return added
-
     def replace(self, name: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the rows with the ``touched`` keys, or of the whole table.
 
@@ -109,7 +97,7 @@ class Tables:
         part = self._new_part(name)
         written = store(rows, f"{self._folder}/{part}")
         schema = written.frame.schema.jsonValue()
-        self.entries[name] = {"parts": [part], "rows": written.rows, "size": written.size, "schema": schema}
+        self.entries[name] = {"part": part, "rows": written.rows, "size": written.size, "schema": schema}
         return written.frame
 
     def _stored(self, name: str) -> Stored:
@@ -117,8 +105,7 @@ class Tables:
             raise LookupError(f"No table {name!r} is stored under {self._folder}")
         entry = self.entries[name]
         reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
-        frame = reader.parquet(*(f"{self._folder}/{part}" for part in entry["parts"]))
-        return Stored(frame, entry["rows"], entry["size"])
+        return Stored(reader.parquet(f"{self._folder}/{entry['part']}"), entry["rows"], entry["size"])
 
 
 class BatchStore:
@@ -140,12 +127,13 @@ class BatchStore:
             return False
         previous = self._last_marker()
         tables = self._tables(previous)
-        work(tables)
+        with short_lived_tables(self._spark):
+            work(tables)
         marker = {"version": previous["version"] + 1, "tables": tables.entries}
         files.write_marker(self._spark, f"{self._folder}/_batches/{marker['version']:012d}={batch_name}", marker)
         # The previous version stays for readers that are still at it. Folders of earlier runs always stay.
         entries = [*previous["tables"].values(), *tables.entries.values()]
-        self._own_parts.keep_only({part for entry in entries for part in entry["parts"]})
+        self._own_parts.keep_only({entry["part"] for entry in entries})
         return True
 
     def _last_marker(self) -> dict[str, Any]:

@@ -18,8 +18,8 @@ from forecourt.functions.text import trim
 from forecourt.limits import TASK_ROWS, WHOLE_FILE_BYTES
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import Stored, fresh_path, materialize, store
+from forecourt.sources.files import list_files
 from forecourt.sources.line_tables import file_id_of, write_pieces
-from forecourt.sources.tables import use_all_cores
 from forecourt.sources.text_files import header_lines, read_lines
 
 # Quotes are doubled, a backslash is an ordinary character, and padding is data.
@@ -35,14 +35,12 @@ class CsvFiles:
     """The CSV files under a path.
 
     Pass ``multiline=False`` if no record spans lines: Spark then splits files of any size itself.
-    Pass ``heavy_rows=True`` if much work follows per record, so that few files still use all cores.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = True, heavy_rows: bool = False):
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = True):
         self._spark = spark
         self._path = path
         self._multiline = multiline
-        self._heavy_rows = heavy_rows
 
     def headers(self) -> DataFrame:
         """One row per non-empty file: its ``source`` path and its ``header`` as an array of names."""
@@ -53,20 +51,13 @@ class CsvFiles:
 
         Absent fields are empty.
         """
-        limit = WHOLE_FILE_BYTES.of(self._spark)
-        if not self._multiline or (self._files.figures["largest"] or 0) <= limit:
-            return self._scan(self._path, width, skip_header=False)
-        return self._scan_with_oversized(limit, width, skip_header=False)
+        (largest,) = list_files(self._spark, self._path).agg(F.max("length")).first()
+        return self._read(width, largest or 0, skip_header=False)
 
     def records(self) -> DataFrame:
         """The data records as ``source``, ``header`` and ``fields``; blank ones and header repeats are left out."""
         figures = self._files.figures
-        width = max(figures["widest"] or 0, 2)
-        limit = WHOLE_FILE_BYTES.of(self._spark)
-        if not self._multiline or (figures["largest"] or 0) <= limit:
-            rows = self._scan(self._path, width, skip_header=True)
-        else:
-            rows = self._scan_with_oversized(limit, width, skip_header=True)
+        rows = self._read(max(figures["widest"] or 0, 2), figures["largest"] or 0, skip_header=True)
         if figures["lowest_header"] == figures["highest_header"]:
             rows = rows.withColumn("header", F.lit(figures["lowest_header"] or []).cast("array<string>"))
         else:
@@ -92,6 +83,12 @@ class CsvFiles:
             highest_header=F.max("header"),
         )
 
+    def _read(self, width: int, largest_file: int, skip_header: bool) -> DataFrame:
+        limit = WHOLE_FILE_BYTES.of(self._spark)
+        if self._multiline and largest_file > limit:
+            return self._scan_with_oversized(limit, width, skip_header)
+        return self._scan(self._path, width, skip_header)
+
     def _scan(self, path: str, width: int, skip_header: bool, up_to_bytes: int | None = None) -> DataFrame:
         names = [f"field_{position}" for position in range(width)]
         scan = (
@@ -104,12 +101,11 @@ class CsvFiles:
             scan = scan.where(F.col("_metadata.file_size") <= up_to_bytes)
         # The reader pads short records, but keeps the text of every record that is not ``width`` long.
         ragged = F.col("ragged_record")
-        records = scan.select(
+        return scan.select(
             F.col("_metadata.file_path").alias("source"),
             F.array(*(F.expr(f"coalesce({name}, '')") for name in names)).alias("fields"),
             F.when(ragged.isNull(), width).otherwise(F.size(decode_line(ragged))).alias("field_count"),
         )
-        return use_all_cores(records) if self._heavy_rows else records
 
     def _scan_with_oversized(self, limit: int, width: int, skip_header: bool) -> DataFrame:
         lines = read_lines(self._spark, self._path).where(F.col("file_size") > limit)

@@ -27,9 +27,11 @@ def first_line(lines: DataFrame) -> str | None:
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """The first non-empty ``line`` of every file, with its ``source`` and ``file_size``."""
+    # Beside a collecting aggregate, Spark groups by hashing. ``min_by`` on text alone would sort all lines.
+    file_size = F.array_max(F.collect_set("file_size"))
     return (
-        lines.where("split_start = 0 AND line NOT IN ('', '\\r')")
+        lines.where((F.col("split_start") == 0) & ~F.col("line").isin("", "\r"))
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("source", "file_size")
-        .agg(F.min_by("line", "position").alias("line"))
+        .groupBy("source")
+        .agg(file_size.alias("file_size"), F.min_by("line", "position").alias("line"))
     )

@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes a streaming DataFrame and an output folder, which also holds the
-checkpoint. Starting it again on the same folder resumes without losing or doubling rows.
+checkpoint. It runs a batch ``every`` interval, such as ``"1 minute"``; without one it catches up and
+stops. Starting it again on the same folder resumes without losing or doubling rows.
 
 The feed promises no limit on delay, so no job sets a watermark: any cut-off would lose updates.
 """

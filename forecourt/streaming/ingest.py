@@ -1,4 +1,8 @@
-"""Validation of price lines as they arrive."""
+"""Validation of price lines as they arrive.
+
+Both outputs only grow, so they go through Spark's own file sink, whose log keeps a repeated batch
+from being seen twice.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.parsing import PRICE_FIELDS, parse_price_lines
-from forecourt.sources.batch_store import Tables
-from forecourt.streaming.runner import replay_into_store, start_into_store
+from forecourt.scratch import fresh_path
+from forecourt.sources.replay import replay_table
+from forecourt.sources.sinks import read_written
+from forecourt.streaming.runner import await_all, start_appending
+
+CARS_SCHEMA = "file_id bigint, line_no bigint, make_name string, model_name string, price double, year int"
+
+
+def start_car_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append the valid lines as typed rows to the Parquet table ``<folder>/cars``."""
+    cars = _judged(lines).where("problem IS NULL").select("file_id", "line_no", *PRICE_FIELDS)
+    return start_appending(cars, folder, "cars", every)
 
 
-def start_price_line_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append valid lines as typed rows to ``cars`` and the others to ``quarantine``; skip blanks and headers."""
+def start_quarantine(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append the bad lines, each with its reason, to ``<folder>/quarantine``. Blanks and headers are not bad."""
+    rejects = _judged(lines).where("problem != 'blank'").selectExpr("file_id", "line_no", "line", "problem AS reason")
+    return start_appending(rejects, folder, "quarantine", every)
 
-    def work(tables: Tables, batch: DataFrame) -> None:
-        tables.append("cars", batch.where("problem IS NULL").select("file_id", "line_no", *PRICE_FIELDS))
-        bad_lines = batch.where("problem != 'blank'").selectExpr("file_id", "line_no", "line", "problem AS reason")
-        tables.append("quarantine", bad_lines)
 
-    return start_into_store(parse_price_lines(lines.where(F.col("line") != ",".join(PRICE_FIELDS))), folder, work, every)
+def _judged(lines: DataFrame) -> DataFrame:
+    return parse_price_lines(lines.where(F.col("line") != ",".join(PRICE_FIELDS)))
 
 
 def stream_price_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of typed rows after all price lines have been streamed through validation."""
-    return replay_into_store(spark, data_dir, "price_lines", start_price_line_ingest).read("cars")
+    lines, folder = replay_table(spark, data_dir, "price_lines"), fresh_path(spark, "ingest")
+    await_all([start_car_ingest(lines, folder), start_quarantine(lines, folder)])
+    return read_written(spark, f"{folder}/cars", "parquet", CARS_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,45 +10,47 @@ from forecourt.functions.dates import MICROS_PER_HOUR, utc_date
 from forecourt.functions.numbers import exact_amount, outsized_amount
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import SEGMENT, having, with_band
+from forecourt.operators.ranking import first_row
 from forecourt.operators.versions import feed_versions, latest_versions
-from forecourt.scratch import materialize
-from forecourt.sources.batch_store import Tables
-from forecourt.streaming.runner import replay_into_store, start_into_store
+from forecourt.scratch import fresh_path
+from forecourt.sources.batch_store import BatchStore, Tables
+from forecourt.sources.replay import replay_table
+from forecourt.streaming.runner import await_all, replay_into_store, start_appending, start_into_store
+
+LATE_AFTER_HOURS = 48
 
 _DAY = ("day", "band")
 
 
-def start_daily_band_volume(
-    updates: DataFrame, folder: str, every: str | None = None, late_after_hours: int = 48
-) -> StreamingQuery:
-    """Keep a ``report`` of added and changed offers per UTC day and band, counting each update once.
+def start_daily_band_volume(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep a ``report`` of added and changed offers per UTC day and band, without redeliveries and late updates."""
+    offers = with_band(having(updates.where(~_is_late() & F.col("op").isin("add", "change")), "price"))
+    once = offers.select("update_id", "updated_at", "op", "band", "price").dropDuplicates(["update_id"])
+    days = once.groupBy(utc_date("updated_at").alias("day"), "band").agg(
+        F.count_if(F.col("op") == "add").alias("add_count"),
+        F.count_if(F.col("op") == "change").alias("change_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("avg_price"),
+    )
 
-    An update is late by its own two timestamps, not by the progress of the stream, so a replay gives
-    the same answer. Late updates go to the table ``late`` and nowhere else.
-    """
-    late = F.unix_micros("received_at") - F.unix_micros("updated_at") > late_after_hours * MICROS_PER_HOUR
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_row(rows, _DAY, [F.desc("add_count"), F.desc("change_count")])
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("add_count", "change_count", "price_sum"))
-        return totals.groupBy(*_DAY).agg(*sums, F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+    def work(tables: Tables, changed: DataFrame) -> None:
+        tables.merge("report", changed, _DAY, newest)
 
-    def work(tables: Tables, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        tables.append("late", batch.where(late))
-        offers = with_band(having(batch.where(~late).where("op IN ('add', 'change')"), "price"))
-        singles = offers.withColumn("day", utc_date("updated_at")).selectExpr(
-            *_DAY,
-            "bigint(op = 'add') AS add_count",
-            "bigint(op = 'change') AS change_count",
-            *(f"price AS {name}" for name in ("price_sum", "min_price", "max_price")),
-        )
-        totals = tables.merge("totals", singles, _DAY, add_up)
-        days = totals.rows.withColumn("avg_price", F.expr("price_sum / (add_count + change_count)")).drop("price_sum")
-        tables.replace("report", days, totals.touched)
-
-    # Only late updates are kept whole, so the others shed their text before the shuffle.
-    slim = updates.withColumn("description", F.when(late, F.col("description")))
-    return start_into_store(slim.dropDuplicates(["update_id"]), folder, work, every)
+    return start_into_store(days, folder, work, every)
+
+
+def start_late_updates(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append each update that came too late for the daily volume to the Parquet table ``<folder>/late``."""
+    return start_appending(updates.where(_is_late()).dropDuplicates(["update_id"]), folder, "late", every)
+
+
+def _is_late() -> Column:
+    """An update is late by its own two timestamps, not by the progress of the stream, so a replay agrees."""
+    return F.unix_micros("received_at") - F.unix_micros("updated_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
 
 
 def start_current_inventory(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -92,7 +94,9 @@ def _add_stock(stock: DataFrame) -> DataFrame:
 
 def stream_daily_band_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and changed offers per day and price band, without redeliveries and late updates."""
-    return replay_into_store(spark, data_dir, "listing_updates", start_daily_band_volume).read("report")
+    updates, folder = replay_table(spark, data_dir, "listing_updates"), fresh_path(spark, "stream")
+    await_all([start_daily_band_volume(updates, folder), start_late_updates(updates, folder)])
+    return BatchStore(spark, folder).read("report")
 
 
 def stream_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ of two versions of a row the one with the higher count is the newer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SEGMENT, having, price_cars, segment_cars, with_band
 from forecourt.operators.price_totals import statistics_from_totals, year_totals
-from forecourt.operators.ranking import first_row
-from forecourt.operators.tallies import leading_rows, report_from_tally, tally
+from forecourt.operators.ranking import first_row, in_rank_order
+from forecourt.operators.tallies import TALLY_FIGURES, report_from_tally, tally
+from forecourt.operators.terms import leading_rows, word_rows
 from forecourt.sources.batch_store import Tables
 from forecourt.streaming.runner import replay_into_store, start_into_store
 
+_WINDOW = ("window_start", "band")
+
 
 def start_price_report(listings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the price ``report`` of a stream of listings current."""
@@ -35,8 +38,7 @@ def start_price_report(listings: DataFrame, folder: str, every: str | None = Non
 
 def start_segment_report(listings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the segment ``report`` of a stream of listings current."""
-    measures = ["num_models", "num_cars", "avg_daysonmarket", "top_words"]
-    return _start_tally_report(tally(segment_cars(listings)), SEGMENT, measures, folder, every)
+    return _start_from_leaders(tally(segment_cars(listings)), SEGMENT, report_from_tally, folder, every)
 
 
 def start_window_top_words(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -45,29 +47,35 @@ def start_window_top_words(updates: DataFrame, folder: str, every: str | None =
     once = offers.select("update_id", "updated_at", "band", "description").dropDuplicates(["update_id"])
     # Windows count from 1970-01-01 UTC, a Thursday.
     fortnight = F.window("updated_at", "14 days", "7 days", startTime="4 days")
-    windowed = once.select(fortnight.getField("start").alias("window_start"), "band", "description").withColumns(
-        {"model_name": F.lit(""), "daysonmarket": F.lit(0)}
-    )
-    keys = ["window_start", "band"]
-    return _start_tally_report(tally(windowed, keys), keys, ["num_cars", "top_words"], folder, every)
+    words = word_rows(once).withColumn("window_start", fortnight.getField("start"))
+    counts = words.groupBy(*_WINDOW, "word").agg(F.count("*").alias("occurrences"))
+    return _start_from_leaders(counts, _WINDOW, _window_report, folder, every)
+
+
+def _window_report(counts: DataFrame) -> DataFrame:
+    cars = F.sum(F.when(F.col("word").isNull(), F.col("occurrences")))
+    ranked = leading_rows(counts, _WINDOW)
+    return ranked.groupBy(*_WINDOW).agg(cars.alias("num_cars"), in_rank_order("word").alias("top_words"))
 
 
-def _start_tally_report(
-    counts: DataFrame, keys: Sequence[str], measures: Sequence[str], folder: str, every: str | None
+def _start_from_leaders(
+    counts: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str, every: str | None
 ) -> StreamingQuery:
-    """A word can only enter a top list in a batch that raises its count.
+    """Keep the ``report`` of each group's leading word counts current.
 
-    So the new leaders are among the old leaders and the changed words, and a batch costs the same
-    however large the vocabulary has grown.
+    A word can only enter a top list in a batch that raises its count. So the new leaders are among the
+    old leaders and the changed words, and a batch costs the same however large the vocabulary has grown.
     """
+    figures = [name for name in counts.columns if name in TALLY_FIGURES]
+    entry = [name for name in counts.columns if name not in TALLY_FIGURES]
 
     def still_leading(rows: DataFrame) -> DataFrame:
-        figures = (F.max_by(name, "occurrences").alias(name) for name in ("occurrences", "days_sum", "days_count"))
-        return leading_rows(rows.groupBy(*keys, "model_name", "word").agg(*figures), keys).drop("rank")
+        newest = rows.groupBy(*entry).agg(*(F.max_by(name, "occurrences").alias(name) for name in figures))
+        return leading_rows(newest, keys).drop("rank")
 
     def work(tables: Tables, changed: DataFrame) -> None:
         leaders = tables.merge("leaders", changed, keys, still_leading)
-        tables.replace("report", report_from_tally(leaders.rows, keys).select(*keys, *measures), leaders.touched)
+        tables.replace("report", report(leaders.rows), leaders.touched)
 
     return start_into_store(counts, folder, work, every)
 

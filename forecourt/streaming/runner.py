@@ -1,8 +1,8 @@
-"""Running a stream into a batch store."""
+"""Starting streams into their tables, and waiting for them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,9 +12,10 @@ from forecourt.sources.batch_store import BatchStore, Tables
 from forecourt.sources.replay import replay_table
 
 
-def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """Run a batch ``every`` interval, such as ``"1 minute"``; without one, catch up and stop."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_appending(stream: DataFrame, folder: str, table: str, every: str | None) -> StreamingQuery:
+    """Append each row of a stream to the Parquet table ``<folder>/<table>``, exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/{table}")
+    return _start(writer, f"{folder}/_checkpoint/{table}", every)
 
 
 def start_into_store(
@@ -30,10 +31,26 @@ def start_into_store(
         if not store.apply(f"stream-{batch_id}", lambda tables: work(tables, batch)):
             # The job stopped between storing this batch and noting that in its checkpoint. The
             # stream's own state still has to see the rows.
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
-    return triggered(writer.foreachBatch(on_batch), every).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return _start(writer, f"{folder}/_checkpoint/store", every)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def replay_into_store(
@@ -41,5 +58,5 @@ def replay_into_store(
 ) -> BatchStore:
     """Run a streaming job over a whole table and return the store it leaves."""
     folder = fresh_path(spark, "stream")
-    start(replay_table(spark, data_dir, table), folder).awaitTermination()
+    await_all([start(replay_table(spark, data_dir, table), folder)])
     return BatchStore(spark, folder)

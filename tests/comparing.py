@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.sources.tables import SCHEMAS, table_path
@@ -25,10 +28,23 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_matches_statement(frame: DataFrame, statement: str, data_dir: str) -> None:
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, taken in the order of their names."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+def assert_matches_statement(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
+    """The same column names, types and rows as a DuckDB statement gives over the tables of a data folder."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        actual = frame.toArrow()
         assert actual.column_names == expected.columns
         assert connection.from_arrow(actual).types == expected.types
         assert_same_rows(actual.to_pylist(), expected.to_arrow_table().to_pylist())
@@ -36,12 +52,11 @@ def assert_matches_statement(frame: DataFrame, statement: str, data_dir: str) ->
 
 def assert_same_rows(actual, expected) -> None:
     """Rows are tuples or dicts. Floats may differ in their last digits, which is far less than a cent."""
-    if isinstance(actual, DataFrame):
-        actual = records(actual)
+    actual, expected = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _equal(got, wanted), f"{got!r:.600} != {wanted!r:.600} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _plain(value):
