@@ -43,6 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = store(nodes.selectExpr("labels[0] AS a", "explode(labels) AS b").where("a != b").distinct())
         tasks = math.ceil(edges.rows / task_rows)
 
+    # The loop has ended, so the contracted graph fits one task.
     components = _label_shares(edges.frame.coalesce(1), seed=len(levels)).select("node", "component")
     for level in reversed(levels):
         merged = lookup_join(level, components.withColumnRenamed("node", "label"), ["label"], "left")
@@ -65,10 +66,12 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = ends.indices.to_numpy()
     priority = np.empty(len(ends.dictionary), np.int64)
     priority[codes] = np.concatenate([batch[f"{end}_priority"].to_numpy() for end in "ab" for batch in batches])
+    # Renumbered by priority, the node to find is simply the one with the least number.
     by_priority = np.argsort(priority)
-    roots = by_priority[_least_reachable(*np.split(np.argsort(by_priority)[codes], 2), len(priority))]
-    nodes = ends.dictionary
-    yield pa.record_batch({"node": nodes.take(by_priority), "component": nodes.take(roots), "priority": priority[roots]})
+    nodes, priority = ends.dictionary.take(by_priority), priority[by_priority]
+    a, b = np.split(np.argsort(by_priority)[codes], 2)
+    roots = _least_reachable(a, b, len(nodes))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots), "priority": priority[roots]})
 
 
 def _least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.limits import TASK_ROWS
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.quantiles import value_counts
 from forecourt.scratch import materialize, store
 
 
@@ -29,7 +30,7 @@ def price_histograms(cars: DataFrame, keys: Sequence[str]) -> Histograms:
     A fit may need dozens of passes. A packed group runs them all inside one task, and only groups
     with too many distinct prices for that pay for a Spark job per pass.
     """
-    counts = materialize(cars.groupBy(*keys, "price").agg(F.count("*").alias("copies")))
+    counts = materialize(value_counts(cars, keys, "price"))
     large = store(counts.groupBy(*keys).count().where(F.col("count") > TASK_ROWS.of(cars.sparkSession)).select(*keys))
     small = lookup_join(counts, large, keys, "anti") if large.rows else counts
     packed = (

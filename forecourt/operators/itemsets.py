@@ -16,16 +16,22 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.limits import BROADCAST_BYTES
-from forecourt.scratch import Stored, store
+from forecourt.operators.memberships import memberships
+from forecourt.scratch import Stored, materialize, store
 from forecourt.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Sets that share all but their last item: the shared stem, and the last items.
+Family = tuple[list[str], list[str]]
+
+_SETS_PER_BATCH = 10_000
+_SMALLEST_PAGE_BYTES = 1 << 16
+
 
 def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     """The sets of two or more ``items`` that at least ``min_support`` of all baskets hold.
@@ -35,22 +41,23 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    stored = store(baskets.select("items"))
-    frequent = F.col("holders") >= math.ceil(Fraction(str(min_support)) * stored.rows)
-    singles = stored.frame.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("holders"))
+    baskets = materialize(baskets.select("items"))
+    frequent = F.col("holders") >= math.ceil(Fraction(str(min_support)) * baskets.count())
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("holders"))
     levels = [store(singles.where(frequent).select(F.array("item").alias("items"), "holders"))]
+    # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.
     while levels[-1].rows > len(levels):
-        counts = [_count_extensions(stored.frame, page) for page in _family_pages(levels[-1])]
+        counts = [_count_extensions(baskets, page) for page in _family_pages(levels[-1])]
         if not counts:
             break
         totals = reduce(DataFrame.union, counts).groupBy("items").agg(F.sum("holders").alias("holders"))
         levels.append(store(totals.where(frequent)))
     sets = reduce(DataFrame.union, (level.frame for level in levels)).where(F.size("items") > 1)
-    return sets.withColumn("support", F.col("holders") / stored.rows)
+    return sets.withColumn("support", F.col("holders") / baskets.count())
 
 
-def _family_pages(level: Stored) -> Iterator[list[tuple[list[str], list[str]]]]:
-    """A level's sets as families that share all but their last item, in pages small enough to broadcast.
+def _family_pages(level: Stored) -> Iterator[list[Family]]:
+    """A level's sets as families, in pages small enough to broadcast.
 
     The number of frequent sets follows from basket length and support. It does not grow with the rows.
     """
@@ -59,45 +66,45 @@ def _family_pages(level: Stored) -> Iterator[list[tuple[list[str], list[str]]]]:
         .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
         .where(F.size("endings") > 1)
     )
-    pages = min(level.rows, math.ceil(level.size / max(BROADCAST_BYTES.of(level.frame.sparkSession), 1 << 16)))
+    pages = math.ceil(level.size / max(BROADCAST_BYTES.of(level.frame.sparkSession), _SMALLEST_PAGE_BYTES))
     for page in range(pages):
         rows = families.where(F.pmod(F.hash("stem"), pages) == page).collect()
         if rows:
             yield [(row.stem, row.endings) for row in rows]
 
 
-def _count_extensions(baskets: DataFrame, page: list[tuple[list[str], list[str]]]) -> DataFrame:
-    """Per task, how many baskets hold a family's stem together with two of its endings."""
+def _count_extensions(baskets: DataFrame, page: list[Family]) -> DataFrame:
     shared = baskets.sparkSession.sparkContext.broadcast(page)
+    return baskets.where(F.size("items") > 1).mapInArrow(
+        lambda batches: _count_in_task(batches, shared.value), "items array<string>, holders bigint"
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        families = shared.value
-        vocabulary = sorted({item for stem, endings in families for item in (*stem, *endings)})
-        index = {item: position for position, item in enumerate(vocabulary)}
-        indexed = [([index[item] for item in stem], [index[item] for item in endings]) for stem, endings in families]
-        totals = [np.zeros((len(endings), len(endings)), np.int64) for _, endings in families]
-        for batch in batches:
-            bits = _holder_bits(batch.column("items"), vocabulary)
-            for (stem, endings), total in zip(indexed, totals):
-                held = bits[endings] & np.bitwise_and.reduce(bits[stem], axis=0)
-                for first in range(len(endings) - 1):
-                    total[first, first + 1 :] += np.bitwise_count(held[first] & held[first + 1 :]).sum(1, np.int64)
-        found = (
-            ([*stem, endings[first], endings[second]], total[first, second])
-            for (stem, endings), total in zip(families, totals)
-            for first, second in zip(*total.nonzero())
-        )
-        while chunk := list(islice(found, 10_000)):
-            items, holders = zip(*chunk)
-            yield pa.record_batch({"items": pa.array(items), "holders": pa.array(holders, pa.int64())})
-
-    return baskets.where(F.size("items") > 1).mapInArrow(count, "items array<string>, holders bigint")
+
+def _count_in_task(batches: Iterator[pa.RecordBatch], families: list[Family]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's baskets hold a family's stem together with two of its endings."""
+    vocabulary = sorted({item for stem, endings in families for item in (*stem, *endings)})
+    index = {item: position for position, item in enumerate(vocabulary)}
+    totals = [np.zeros((len(endings), len(endings)), np.int64) for _, endings in families]
+    for batch in batches:
+        bits = _holder_bits(batch.column("items"), vocabulary)
+        for (stem, endings), total in zip(families, totals):
+            stem_holders = np.bitwise_and.reduce(bits[[index[item] for item in stem]], axis=0)
+            held = bits[[index[item] for item in endings]] & stem_holders
+            for first in range(len(endings) - 1):
+                total[first, first + 1 :] += np.bitwise_count(held[first] & held[first + 1 :]).sum(1, np.int64)
+    found = (
+        ([*stem, endings[first], endings[second]], total[first, second])
+        for (stem, endings), total in zip(families, totals)
+        for first, second in zip(*total.nonzero())
+    )
+    while chunk := list(islice(found, _SETS_PER_BATCH)):
+        items, holders = zip(*chunk)
+        yield pa.record_batch({"items": pa.array(items), "holders": pa.array(holders, pa.int64())})
 
 
 def _holder_bits(baskets: pa.ListArray, vocabulary: list[str]) -> np.ndarray:
     """One row of 64-bit words per item, with a bit set for each basket that holds the item."""
-    items = pc.fill_null(pc.index_in(pc.list_flatten(baskets), pa.array(vocabulary)), -1).to_numpy()
-    owners = pc.list_parent_indices(baskets).to_numpy()[items >= 0].astype(np.uint64)
+    owners, items = memberships(baskets, pa.array(vocabulary))
     bits = np.zeros((len(vocabulary), len(baskets) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (items[items >= 0], owners // 64), np.uint64(1) << owners % 64)
+    np.bitwise_or.at(bits, (items, owners // 64), np.uint64(1) << (owners % 64).astype(np.uint64))
     return bits

@@ -31,6 +31,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str
 def _shuffled_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     spread = Spread.measure(facts, keys)
     if spread.hot is not None:
-        facts, lookup, keys = spread.salted(facts), spread.copied(lookup), [*keys, SALT]
+        facts, lookup = spread.salted(facts, F.spark_partition_id()), spread.copied(lookup)
+        keys = [*keys, SALT]
     # The hint stops Spark from broadcasting the table after all because its compressed files look small.
     return facts.join(lookup.hint("merge"), keys, how).drop(SALT)

@@ -1,8 +1,9 @@
 """Running totals and neighbouring values within ordered groups of any size.
 
-A plain window sends a whole group through one task. Here the rows are range-partitioned by group and
-order into slices of even size, so a hot group spans many slices. Windows run inside the slices, and
-a summary of one or two rows per slice carries what the other slices need to know.
+A plain window sends a whole group through one task, which is fine as long as no group is hot.
+Otherwise the rows are range-partitioned by group and order into slices of even size, so that a hot
+group spans many slices. Windows run inside the slices, and a summary of one or two rows per slice
+carries what the other slices need to know.
 """
 
 from __future__ import annotations
@@ -10,70 +11,79 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.operators.ranking import per_group
 from forecourt.scratch import store
 
 _SLICE = "_slice"
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``. Each method returns the rows with more columns.
+    """Rows grouped by ``keys`` and sorted by ``order``. Each ``with_*`` method adds columns.
 
-    Rows that tie on keys and order share a slice, so large ties should be counted up beforehand.
+    ``placed`` holds the rows so far, each slice in one task. ``source`` holds the same rows for the
+    summaries, without the columns added since the last ``where``; it is None if there is only one slice.
     """
 
-    sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    several_slices: bool
+    placed: DataFrame
+    source: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        # Range boundaries are sampled. Writing the slices pins them for all later uses and retries.
-        stored = store(
-            rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()),
-            several=F.max(_SLICE) > F.min(_SLICE),
-        )
-        return cls(stored.frame, tuple(keys), tuple(order), bool(stored.figures["several"]))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed: bool = True) -> OrderedGroups:
+        """Arrange rows that are distinct in ``keys`` and ``order``. Pass ``skewed=False`` if no group is hot."""
+        if skewed:
+            # Range boundaries are sampled. Writing the slices pins them for all later uses and retries.
+            sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+            stored = store(sliced, last=F.max(_SLICE))
+            rows = stored.frame
+            if last := stored.figures["last"]:
+                return cls(tuple(keys), tuple(order), rows.repartitionById(last + 1, _SLICE), rows)
+        return cls(tuple(keys), tuple(order), rows.withColumn(_SLICE, F.lit(0)).repartition(*keys), None)
 
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.placed.drop(_SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def with_running_total(self, weight: str, before: str, total: str) -> OrderedGroups:
-        """Add the sum of ``weight`` over the group's earlier rows, and over all its rows."""
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        rows = self.sliced.withColumns(
-            {
-                before: F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight),
-                total: F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-        if not self.several_slices:
-            return replace(self, sliced=rows)
-        group = Window.partitionBy(*self.keys)
-        share = F.col("_share")
+        kept = self.placed.where(condition)
+        return replace(self, placed=kept, source=None if self.source is None else kept)
+
+    def subdivided(self) -> OrderedGroups:
+        """The same rows in finer groups: the first column of the order becomes a key."""
+        return replace(self, keys=(*self.keys, self.order[0]), order=self.order[1:])
+
+    def with_total(self, weight: Column, total: str, before: str | None = None) -> OrderedGroups:
+        """Add the sum of ``weight`` over the whole group as ``total``, and over its earlier rows as ``before``."""
+        in_slice = self._in_slice().orderBy(*self.order)
+        rows = self.placed.withColumn(total, F.sum(weight).over(in_slice.rowsBetween(*_ALL_ROWS)))
+        if before:
+            rows = rows.withColumn(before, F.zeroifnull(F.sum(weight).over(in_slice.rowsBetween(*_EARLIER_ROWS))))
+        if self.source is None:
+            return replace(self, placed=rows)
+
+        place, group = F.struct(_SLICE, *self.keys), Window.partitionBy(*self.keys)
         # Only groups that cross a slice boundary remain: at most two rows per slice.
         crossing = (
-            self.sliced.groupBy(_SLICE, *self.keys)
+            self.source.groupBy(_SLICE, *self.keys)
             .agg(F.sum(weight).alias("_share"))
             .select(
-                F.struct(_SLICE, *self.keys).alias("_place"),
-                (F.sum(share).over(group.orderBy(_SLICE)) - share).alias("_earlier"),
-                (F.sum(share).over(group) - share).alias("_elsewhere"),
+                place.alias("_place"),
+                F.sum("_share").over(group.orderBy(_SLICE).rowsBetween(*_EARLIER_ROWS)).alias("_earlier"),
+                F.sum("_share").over(group).alias("_total"),
                 F.count("*").over(group).alias("_slices"),
             )
             .where("_slices > 1")
         )
-        rows = rows.join(F.broadcast(crossing), F.struct(_SLICE, *self.keys) == F.col("_place"), "left").withColumns(
-            {before: F.col(before) + F.expr("nvl(_earlier, 0)"), total: F.col(total) + F.expr("nvl(_elsewhere, 0)")}
-        )
-        return replace(self, sliced=rows.drop(*crossing.columns))
+        rows = rows.join(F.broadcast(crossing), place == F.col("_place"), "left")
+        if before:
+            rows = rows.withColumn(before, F.col(before) + F.zeroifnull("_earlier"))
+        return replace(self, placed=rows.withColumn(total, F.coalesce("_total", total)).drop(*crossing.columns))
 
     def with_previous(self, value: Column, name: str) -> OrderedGroups:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -85,20 +95,23 @@ class OrderedGroups:
 
     def _with_nearest(self, value: Column, name: str, backwards: bool) -> OrderedGroups:
         direction, outermost = (F.desc, F.min) if backwards else (F.asc, F.max)
-        passed = (Window.unboundedPreceding, -1)
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(direction, self.order)).rowsBetween(*passed)
-        rows = self.sliced.withColumn(name, F.last(value, ignorenulls=True).over(in_slice))
-        if not self.several_slices:
-            return replace(self, sliced=rows)
+        passed_rows = self._in_slice().orderBy(*map(direction, self.order)).rowsBetween(*_EARLIER_ROWS)
+        rows = self.placed.withColumn(name, F.last(value, ignorenulls=True).over(passed_rows))
+        if self.source is None:
+            return replace(self, placed=rows)
+
         group = F.struct(*self.keys)
         edge = F.when(value.isNotNull(), F.struct(group.alias("group"), F.struct(*self.order), value.alias("value")))
-        passed_slices = Window.orderBy(direction(_SLICE)).rowsBetween(*passed)
+        passed_slices = Window.orderBy(direction(_SLICE)).rowsBetween(*_EARLIER_ROWS)
         # One row per slice: the last value that any slice before it holds, and whose value that is.
         handed_on = (
-            self.sliced.groupBy(_SLICE)
+            self.source.groupBy(_SLICE)
             .agg(outermost(edge).alias("_edge"))
             .select(_SLICE, F.last("_edge", ignorenulls=True).over(passed_slices).alias("_handed"))
         )
         inherited = F.when(F.col("_handed.group") == group, F.col("_handed.value"))
         rows = rows.join(F.broadcast(handed_on), _SLICE, "left").withColumn(name, F.coalesce(name, inherited))
-        return replace(self, sliced=rows.drop("_handed"))
+        return replace(self, placed=rows.drop("_handed"))
+
+    def _in_slice(self) -> WindowSpec:
+        return per_group([_SLICE, *self.keys])

@@ -24,7 +24,8 @@ def parse_number(name: str, text: Column | str) -> Column:
 
 def with_numbers(rows: DataFrame) -> DataFrame:
     """Parse whichever of the number columns ``rows`` holds as text."""
-    return parsed_once(rows.withColumns({name: parse_number(name, name) for name in rows.columns if name in NUMBER_TYPES}))
+    numbers = {name: parse_number(name, name) for name in rows.columns if name in NUMBER_TYPES}
+    return parsed_once(rows.withColumns(numbers))
 
 
 def parsed_once(rows: DataFrame) -> DataFrame:

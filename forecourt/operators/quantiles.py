@@ -1,8 +1,7 @@
 """Exact quantiles per group.
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here values are
-counted, the counts are run up across slices, and each quantile is read off the rows that cover its
-position.
+counted, the counts are run up in order, and each quantile is read off the rows that cover its position.
 """
 
 from __future__ import annotations
@@ -15,28 +14,32 @@ from pyspark.sql import functions as F
 from forecourt.operators.ordered import OrderedGroups
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> OrderedGroups:
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``, with its number of ``copies``."""
-    copies = F.count("*") if weight is None else F.sum(weight)
-    return OrderedGroups.of(rows.groupBy(*keys, value).agg(copies.alias("copies")), keys, [value])
+    return rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
 
 
-def positions(counts: OrderedGroups) -> DataFrame:
+def positions(counts: DataFrame, keys: Sequence[str], value: str, skewed: bool = True) -> DataFrame:
     """Value counts with the number of ``smaller`` values in the group and the ``group_size``."""
-    return counts.with_running_total("copies", before="smaller", total="group_size").rows()
+    ordered = OrderedGroups.of(counts, keys, [value], skewed)
+    return ordered.with_total(F.col("copies"), "group_size", before="smaller").rows()
 
 
-def exact_quantiles(counts: OrderedGroups, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group its ``group_size`` and the named quantiles, interpolated at position 1 + q(n - 1)."""
-    (value,) = counts.order
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], skewed: bool = True
+) -> DataFrame:
+    """From value counts, each group's ``group_size`` and named quantiles, interpolated at position 1 + q(n - 1)."""
+
+    def value_at(offset: Column) -> Column:
+        return F.max(F.when(F.col("smaller") <= offset, F.col(value)))
 
     def interpolated(q: float) -> Column:
-        low = f"max(IF(smaller <= floor({q}D * (group_size - 1)), {value}, NULL))"
-        high = f"max(IF(smaller <= ceil({q}D * (group_size - 1)), {value}, NULL))"
-        return F.expr(f"{low} + ({high} - {low}) * ({q}D * (max(group_size) - 1) % 1)")
+        offset = q * (F.col("group_size") - 1)
+        low, high = value_at(F.floor(offset)), value_at(F.ceil(offset))
+        return low + (high - low) * (F.max(offset) % 1)
 
     return (
-        positions(counts)
-        .groupBy(*counts.keys)
+        positions(counts, keys, value, skewed)
+        .groupBy(*keys)
         .agg(F.max("group_size").alias("group_size"), *(interpolated(q).alias(name) for name, q in quantiles.items()))
     )

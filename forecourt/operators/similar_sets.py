@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.limits import TASK_ROWS
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.memberships import memberships
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.ranking import top_rows
 from forecourt.scratch import materialize, store
@@ -56,7 +57,8 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
         found = materialize(found)
         found = found.unionByName(_search_other_blocks(searchers, blocks.frame, found, wanted))
     best_first = [F.desc("similarity"), "other"]
-    neighbours = lookup_join(sets.select("owner", "content"), top_rows(found, ["content"], best_first, wanted), ["content"])
+    best = top_rows(found, ["content"], best_first, wanted)
+    neighbours = lookup_join(sets.select("owner", "content"), best, ["content"])
     ranked = top_rows(neighbours.where("other != owner"), ["owner"], best_first, k)
     return ranked.select("owner", "rank", "other", "shared", "similarity")
 
@@ -65,8 +67,8 @@ def _pack(sets: DataFrame) -> DataFrame:
     """Number the blocks by ascending set size, bounding both the items and the sets of a block."""
     capacity = TASK_ROWS.of(sets.sparkSession)
     weight = F.greatest("size", F.lit(math.ceil(capacity / _MOST_SETS_PER_BLOCK)))
-    by_size = OrderedGroups.of(sets.withColumns({"all": F.lit(0), "weight": weight}), ["all"], ["size", "owner"])
-    packed = by_size.with_running_total("weight", "lighter", "total").rows()
+    by_size = OrderedGroups.of(sets.withColumn("all", F.lit(0)), ["all"], ["size", "owner"])
+    packed = by_size.with_total(weight, "total", before="lighter").rows()
     return packed.select(*sets.columns, F.expr(f"lighter div {capacity} AS block"))
 
 
@@ -122,10 +124,7 @@ def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The number of items that each set on the left shares with each set on the right."""
     left_items = pc.unique(pc.list_flatten(left))
     common = left_items.filter(pc.is_in(left_items, pc.list_flatten(right)))
-    entries = [
-        (pc.list_parent_indices(sets).to_numpy(), pc.fill_null(pc.index_in(pc.list_flatten(sets), common), -1).to_numpy())
-        for sets in (left, right)
-    ]
+    entries = [memberships(sets, common) for sets in (left, right)]
     shared = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, len(common), _ITEMS_PER_PRODUCT):
         width = min(_ITEMS_PER_PRODUCT, len(common) - start)

@@ -53,13 +53,14 @@ class Spread:
         salts = F.ceil(size / total * tasks * _SALTED_PARTS_PER_TASK)
         return cls(bucket, tasks, sizes.frame.where(size > hot_above).select("_bucket", salts.alias("_salts")))
 
-    def salted(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add a salt that splits hot groups by ``columns``, and identical rows by the partition they lie in.
+    def salted(self, rows: DataFrame, lot: Column) -> DataFrame:
+        """Add a salt that splits each hot group by the number ``lot``.
 
-        Unlike ``rand()``, both give the same salt when a lost task runs again.
+        A lost task must draw the same lots when it runs again, which rules out ``rand()``.
         """
-        lot = F.xxhash64(F.spark_partition_id(), *columns)
-        return self._with_salts(rows).withColumn(SALT, F.pmod(lot, "_salts")).drop("_salts")
+        # Lots are drawn before the join, since Spark drops a sort that lies directly under one.
+        drawn = rows.withColumn(SALT, lot)
+        return self._with_salts(drawn).withColumn(SALT, F.pmod(SALT, "_salts")).drop("_salts")
 
     def copied(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its group can get."""
@@ -71,6 +72,11 @@ class Spread:
         return marked.fillna({"_salts": 1}).drop("_bucket")
 
 
+def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is too large a share of the rows to be left to one task."""
+    return Spread.measure(rows, keys).hot is not None
+
+
 def gather_groups(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """``keys`` and ``columns``, with each group's rows in one task, or in a fair number of tasks if it is hot.
 
@@ -83,4 +89,7 @@ def gather_groups(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFr
     spread = Spread.measure(rows, keys)
     if spread.hot is None:
         return rows.repartition(spread.tasks, *keys)
-    return spread.salted(rows, *columns).repartition(spread.tasks, *keys, SALT).drop(SALT)
+    # Taking turns spreads even identical rows. The sort makes the turns repeatable.
+    in_turn = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    salted = spread.salted(in_turn, F.xxhash64(F.monotonically_increasing_id()))
+    return salted.repartition(spread.tasks, *keys, SALT).drop(SALT)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.files import require_apart
 from forecourt.operators.listings import CAR_COLUMNS, with_band
 from forecourt.operators.parsing import with_numbers
 from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.sources.csv_files import CsvFiles, read_with_inferred_types
-from forecourt.sources.files import require_apart
 from forecourt.sources.sinks import require_format
 
 

@@ -1,4 +1,5 @@
-SELECT city, band, (row_number() OVER (PARTITION BY city, band ORDER BY car_count DESC, make_name, model_name))::INT AS rank,
+SELECT city, band,
+       (row_number() OVER (PARTITION BY city, band ORDER BY car_count DESC, make_name, model_name))::INT AS rank,
        make_name, model_name, car_count, car_count / sum(car_count) OVER (PARTITION BY city, band) AS local_share,
        sum(car_count) OVER (PARTITION BY band, make_name, model_name) / sum(car_count) OVER (PARTITION BY band)
            AS market_share

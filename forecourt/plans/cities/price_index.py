@@ -19,6 +19,8 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     more than the number of cities. The cells are cached in type order. While the city effects are
     small enough to broadcast, a sweep shuffles nothing but partial sums per city.
     """
+    if sweeps < 1:
+        raise ValueError("At least one sweep is needed")
     cells = materialize(
         cars.where("price > 0")
         .groupBy("city", *MODEL_YEAR)
@@ -26,11 +28,12 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     )
     residuals, weights = F.sum(F.col("log_sum") - F.col("cars") * F.col("effect")), F.sum("cars")
     same_type = Window.partitionBy(*MODEL_YEAR)
+    type_effect = residuals.over(same_type) / weights.over(same_type)
     by_type = cells.repartition(*MODEL_YEAR).sortWithinPartitions(*MODEL_YEAR).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with_city_effect = by_type.withColumn("effect", F.lit(0.0))
         for _ in range(sweeps):
-            with_type_effect = with_city_effect.withColumn("effect", residuals.over(same_type) / weights.over(same_type))
+            with_type_effect = with_city_effect.withColumn("effect", type_effect)
             city_effects = store(with_type_effect.groupBy("city").agg((residuals / weights).alias("effect")))
             with_city_effect = lookup_join(by_type, city_effects, ["city"])
     finally:

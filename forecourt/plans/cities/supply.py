@@ -59,7 +59,9 @@ def daily_inventory(listings: DataFrame) -> DataFrame:
         "inline(array(named_struct('at', counted_from, 'change', 1), named_struct('at', seen + 1, 'change', -1)))",
     )
     changes = events.groupBy("city", "at").agg(
-        F.sum("change").alias("cars"), F.expr("sum(change * since) AS start_days"), F.expr("count_if(at = since) AS new")
+        F.sum("change").alias("cars"),
+        F.sum(F.col("change") * F.col("since")).alias("start_days"),
+        F.count_if(F.col("at") == F.col("since")).alias("new"),
     )
     in_time = Window.partitionBy("city").orderBy("at")
     levels = changes.withColumns(

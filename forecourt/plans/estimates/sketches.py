@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import STANDARD_WORDS, WordRule
@@ -32,8 +32,8 @@ def sketch_segments(cars: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFra
     # A sketch ignores the empty string, which is a model name like any other.
     values = F.when(is_car, F.xxhash64("model_name")), F.when(is_car, F.col("listing_id")), F.col("word")
     sketches = (F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in zip(_COUNTED, values))
-    rows = word_rows(gather_groups(cars, SEGMENT, "model_name", "listing_id", "description"), rule)
-    return rows.groupBy(*SEGMENT).agg(F.count_if(is_car).alias("num_cars"), *sketches)
+    texts = gather_groups(cars, SEGMENT, "model_name", "listing_id", "description")
+    return word_rows(texts, rule).groupBy(*SEGMENT).agg(F.count_if(is_car).alias("num_cars"), *sketches)
 
 
 def estimate_distinct(sketches: DataFrame) -> DataFrame:

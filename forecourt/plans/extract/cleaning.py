@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.files import require_apart
 from forecourt.functions.csv_lines import unless_missing
 from forecourt.functions.text import trim
 from forecourt.operators.listings import CAR_COLUMNS, with_band
@@ -14,7 +15,6 @@ from forecourt.operators.parsing import NUMBER_TYPES, parse_number, parsed_once
 from forecourt.plans.outcome import Counts, Outcome, job
 from forecourt.scratch import fresh_path
 from forecourt.sources.csv_files import CsvFiles
-from forecourt.sources.files import require_apart
 from forecourt.sources.line_tables import file_id_of, table_as_files
 from forecourt.sources.sinks import write_table
 

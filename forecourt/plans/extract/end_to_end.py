@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import files
 from forecourt.operators.listings import price_cars, segment_cars
 from forecourt.operators.parsing import with_numbers
 from forecourt.operators.price_totals import price_statistics
@@ -19,7 +20,6 @@ from forecourt.operators.tallies import summarise_segments
 from forecourt.plans.extract import cleaning
 from forecourt.plans.outcome import Counts, Outcome, job, log
 from forecourt.scratch import fresh_path
-from forecourt.sources import files
 from forecourt.sources.line_tables import table_as_files
 from forecourt.sources.sinks import read_written, write_table
 

@@ -6,7 +6,8 @@ SELECT file_id, position, column_name,
        CASE WHEN count(value) = 0 THEN 'string'
             WHEN count(as_int) = count(value) THEN 'int'
             WHEN count(as_long) = count(value) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(lower(name), '[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)'))
+            WHEN bool_and(regexp_full_match(lower(name),
+                                            '[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)'))
                 THEN 'double'
             WHEN bool_and(lower(name) IN ('true', 'false')) THEN 'boolean'
             ELSE 'string' END AS inferred_type,

@@ -17,12 +17,13 @@ words AS (
     GROUP BY ALL
 ),
 segments AS (
-    SELECT totals.*, coalesce((list(word ORDER BY occurrences DESC, word) FILTER (word IS NOT NULL))[:3], []) AS top_words
+    SELECT totals.*,
+           coalesce((list(word ORDER BY occurrences DESC, word) FILTER (word IS NOT NULL))[:3], []) AS top_words
     FROM totals LEFT JOIN words
       ON totals.city IS NOT DISTINCT FROM words.city AND totals.year IS NOT DISTINCT FROM words.year
      AND totals.band = words.band
     GROUP BY ALL
 )
 SELECT city, year, band, num_models, num_cars,
-       sign(days) * ((200 * abs(days) + known) // (2 * known)) / 100 AS avg_daysonmarket, top_words
+       round(100 * days / known) / 100 AS avg_daysonmarket, top_words
 FROM segments

@@ -3,7 +3,8 @@ WITH RECURSIVE names AS (
     FROM tidy_listings WHERE make_name IS NOT NULL AND model_name IS NOT NULL GROUP BY ALL
 ),
 forms AS (
-    SELECT DISTINCT make_name, form, regexp_replace(form, '[^0-9]', '', 'g') AS digits FROM names WHERE length(form) >= 5
+    SELECT DISTINCT make_name, form, regexp_replace(form, '[^0-9]', '', 'g') AS digits
+    FROM names WHERE length(form) >= 5
 ),
 -- DuckDB's levenshtein counts bytes, so one edit is spelled out in code points.
 links AS (

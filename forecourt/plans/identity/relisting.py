@@ -19,7 +19,8 @@ def group_relistings(listings: DataFrame) -> DataFrame:
             "listing_id", "relisted_from", "bigint(greatest(daysonmarket, 0)) AS days"
         )
     )
-    claims = latest.frame.where("relisted_from != listing_id").selectExpr("relisted_from AS listing_id", "listing_id AS later")
+    relisted = latest.frame.where("relisted_from != listing_id")
+    claims = relisted.selectExpr("relisted_from AS listing_id", "listing_id AS later")
     links = lookup_join(claims, latest, ["listing_id"], "semi")
     components = connected_components(links).withColumnRenamed("node", "listing_id")
     members = materialize(latest.frame.join(components, "listing_id", "left").drop("relisted_from"))

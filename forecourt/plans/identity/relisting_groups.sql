@@ -7,6 +7,7 @@ reached AS (
     UNION
     SELECT there, origin FROM reached JOIN links ON listing_id = here WHERE origin < there
 )
-SELECT listing_id, car_id, count(*) OVER car AS listing_count, (sum(greatest(daysonmarket, 0)) OVER car)::BIGINT AS total_days
+SELECT listing_id, car_id, count(*) OVER car AS listing_count,
+       (sum(greatest(daysonmarket, 0)) OVER car)::BIGINT AS total_days
 FROM latest_listings JOIN (SELECT listing_id, min(origin) AS car_id FROM reached GROUP BY ALL) USING (listing_id)
 WINDOW car AS (PARTITION BY car_id)

@@ -17,13 +17,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.files import require_absent, require_apart
 from forecourt.functions.bands import BANDS
 from forecourt.functions.numbers import is_positive
 from forecourt.functions.text import STANDARD_WORDS, fold
 from forecourt.operators.listings import SIGHTING, distinct_sightings
 from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.scratch import fresh_path, store
-from forecourt.sources.files import require_absent, require_apart
 from forecourt.sources.sinks import require_format
 from forecourt.sources.tables import read_as, read_listings, use_all_cores
 

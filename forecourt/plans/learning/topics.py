@@ -13,7 +13,9 @@ from forecourt.operators.listings import SEGMENT, segment_cars
 from forecourt.scratch import Stored, store
 from forecourt.sources.tables import read_listing_texts
 
-_SCHEMA = "city string, year int, band string, topic int, topic_words array<string>, described_cars bigint, share double"
+_SCHEMA = (
+    "city string, year int, band string, topic int, topic_words array<string>, described_cars bigint, share double"
+)
 _VOCABULARY_SIZE = 2_000
 _STEPS = 20
 _LEAST_TEXTS_PER_STEP = 1_000

@@ -13,7 +13,6 @@ from forecourt.functions.bands import BANDS, PriceBands
 from forecourt.functions.numbers import is_positive, whole_part
 from forecourt.operators.histograms import price_histograms
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.quantiles import positions
 from forecourt.scratch import materialize
 from forecourt.session import ship_with_tasks
@@ -73,7 +72,7 @@ def _midpoints(centres: np.ndarray) -> np.ndarray:
 
 def _fit_across_tasks(counts: DataFrame, start: PriceBands) -> DataFrame:
     """The same passes as aggregations. Prices are numbered once, after which a median is a lookup."""
-    prices = materialize(positions(OrderedGroups.of(counts, ["year"], ["price"])))
+    prices = materialize(positions(counts, ["year"], "price"))
     nearest = F.expr("array_min(transform(centres, c -> struct(abs(price - c.centre), c.centre, c.band))).band")
     bands = _describe_bands(prices, start.of("price"))
     while True:

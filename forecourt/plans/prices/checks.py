@@ -15,7 +15,8 @@ from forecourt.sources.tables import read_table
 def quarantine_price_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Write every line that the comma-separated report drops to ``quarantine_path``, with the reason."""
     judged = parse_price_lines(with_header_flag(lines)).withColumn("reason", F.expr("IF(is_header, 'header', problem)"))
-    return write_table(judged.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"), quarantine_path)
+    rejects = judged.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
+    return write_table(rejects, quarantine_path)
 
 
 def compare_readers(lines: DataFrame) -> DataFrame:

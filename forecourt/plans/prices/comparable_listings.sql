@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT DISTINCT listing_id, scraped_at, make_name, model_name, year::BIGINT AS year, floor(price) AS price, daysonmarket
+    SELECT DISTINCT listing_id, scraped_at, make_name, model_name,
+                    year::BIGINT AS year, floor(price) AS price, daysonmarket
     FROM price_cars
 )
 SELECT a.listing_id, a.scraped_at, count(b.listing_id) AS comparable_count, avg(b.daysonmarket) AS comparable_avg_days

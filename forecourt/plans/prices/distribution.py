@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SIGHTING, distinct_sightings, price_cars
 from forecourt.operators.quantiles import exact_quantiles, value_counts
-from forecourt.scratch import store
+from forecourt.operators.skew import is_skewed
+from forecourt.scratch import materialize, store
 from forecourt.sources.tables import read_listings
 
 
@@ -28,21 +29,28 @@ def price_extremes(cars: DataFrame) -> DataFrame:
 
 def price_quartiles(cars: DataFrame) -> DataFrame:
     """Per model the exact quartiles, and the median distance of its prices from their median."""
-    prices = value_counts(cars, MODEL, "price")
-    quartiles = store(exact_quantiles(prices, {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}))
-    deviations = lookup_join(prices.rows(), quartiles, MODEL).withColumn("deviation", F.expr("abs(price - median_price)"))
-    spread = exact_quantiles(value_counts(deviations, MODEL, "deviation", F.col("copies")), {"median_deviation": 0.5})
-    return quartiles.frame.withColumnRenamed("group_size", "car_count").join(spread.drop("group_size"), list(MODEL))
+    prices = materialize(value_counts(cars, MODEL, "price"))
+    skewed = is_skewed(prices, MODEL)
+    wanted = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
+    quartiles = store(exact_quantiles(prices, MODEL, "price", wanted, skewed))
+    distances = (
+        lookup_join(prices, quartiles, MODEL)
+        .groupBy(*MODEL, F.abs(F.col("price") - F.col("median_price")).alias("distance"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+    spread = exact_quantiles(distances, MODEL, "distance", {"median_deviation": 0.5}, skewed).drop("group_size")
+    return quartiles.frame.withColumnRenamed("group_size", "car_count").join(spread, list(MODEL))
 
 
 def price_outliers(cars: DataFrame, reach: float = 1.5, min_peers: int = 8) -> DataFrame:
     """The sightings more than ``reach`` interquartile ranges outside the quartiles of their model year."""
     prices = value_counts(distinct_sightings(cars, *MODEL_YEAR, "price"), MODEL_YEAR, "price")
-    quartiles = exact_quantiles(prices, {"q1_price": 0.25, "q3_price": 0.75}).where(F.col("group_size") >= min_peers)
+    wanted = {"q1_price": 0.25, "q3_price": 0.75}
+    quartiles = exact_quantiles(prices, MODEL_YEAR, "price", wanted, is_skewed(cars, MODEL_YEAR))
     price, q1, q3 = F.col("price"), F.col("q1_price"), F.col("q3_price")
     side = F.when(price < q1 - reach * (q3 - q1), "low").when(price > q3 + reach * (q3 - q1), "high")
-    outliers = lookup_join(cars, quartiles, MODEL_YEAR).withColumn("side", side).where("side IS NOT NULL")
-    return distinct_sightings(outliers, *MODEL_YEAR, "price", "q1_price", "q3_price", "side")
+    judged = lookup_join(cars, quartiles.where(F.col("group_size") >= min_peers), MODEL_YEAR).withColumn("side", side)
+    return distinct_sightings(judged.where("side IS NOT NULL"), *MODEL_YEAR, "price", *wanted, "side")
 
 
 def model_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Every offer against similar offers.
-
-Both answers depend only on an offer's model, year and price. They are worked out once per distinct
-price and joined back, so offers are never paired with each other.
-"""
+"""Every offer against similar offers, without ever pairing offers with each other."""
 
 from __future__ import annotations
 
@@ -12,35 +8,52 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import whole_part
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SIGHTING, distinct_sightings, price_cars
-from forecourt.operators.quantiles import positions, value_counts
+from forecourt.operators.ordered import OrderedGroups
+from forecourt.operators.ranking import per_group
+from forecourt.operators.skew import is_skewed
 from forecourt.scratch import materialize
 from forecourt.sources.tables import read_listings
 
+_CELL = (*MODEL_YEAR, "price")
+
 
 def rank_prices(cars: DataFrame) -> DataFrame:
-    """Each sighting's rank by price among the sightings of its model year."""
-    offers = materialize(distinct_sightings(cars, *MODEL_YEAR, "price"))
-    ranks = positions(value_counts(offers, MODEL_YEAR, "price")).drop("copies")
-    means = offers.groupBy(*MODEL_YEAR).agg(F.avg("price").alias("peer_avg_price"))
-    return lookup_join(offers, lookup_join(ranks, means, MODEL_YEAR), [*MODEL_YEAR, "price"]).selectExpr(
+    """Each sighting's rank by price among the sightings of its model year.
+
+    The cheaper peers are those that come earlier in price order, less the earlier ones of the same price.
+    """
+    offers = distinct_sightings(cars, *_CELL)
+    numbered = (
+        OrderedGroups.of(offers, MODEL_YEAR, ["price", *SIGHTING], is_skewed(cars, MODEL_YEAR))
+        .with_total(F.lit(1), "peer_count", before="earlier_peers")
+        .with_total(F.col("price"), "price_sum")
+        .subdivided()
+        .with_total(F.lit(1), "ties", before="earlier_ties")
+    )
+    cheaper, peers = F.col("earlier_peers") - F.col("earlier_ties"), F.col("peer_count")
+    return numbered.rows().select(
         *SIGHTING,
         "price",
-        "group_size AS peer_count",
-        "smaller + 1 AS price_rank",
-        "smaller / greatest(group_size - 1, 1) AS cheaper_share",
-        "peer_avg_price",
+        peers,
+        (cheaper + 1).alias("price_rank"),
+        (cheaper / F.greatest(peers - 1, F.lit(1))).alias("cheaper_share"),
+        (F.col("price_sum") / peers).alias("peer_avg_price"),
     )
 
 
 def count_comparables(cars: DataFrame, year_gap: int = 1, price_gap: int = 1000) -> DataFrame:
-    """Per sighting, the other sightings of its model within ``year_gap`` years and ``price_gap`` in whole price."""
-    offers = materialize(
-        distinct_sightings(cars.withColumn("price", whole_part(F.col("price"))), *MODEL_YEAR, "price", "daysonmarket")
-    )
-    cells = offers.groupBy(*MODEL_YEAR, "price").agg(
-        F.count("*").alias("offers"), F.sum("daysonmarket").alias("days_sum"), F.count("daysonmarket").alias("days_count")
+    """Per sighting, the other sightings of its model within ``year_gap`` years and ``price_gap`` in whole price.
+
+    The answer is worked out once per cell of model, year and whole price, and then joined back.
+    """
+    whole_priced = cars.withColumn("price", whole_part(F.col("price")))
+    offers = materialize(distinct_sightings(whole_priced, *_CELL, "daysonmarket"))
+    cells = offers.groupBy(*_CELL).agg(
+        F.count("*").alias("offers"),
+        F.sum("daysonmarket").alias("days_sum"),
+        F.count("daysonmarket").alias("days_count"),
     )
-    return lookup_join(offers, _sum_nearby(cells, year_gap, price_gap), [*MODEL_YEAR, "price"]).selectExpr(
+    return lookup_join(offers, _sum_nearby(cells, year_gap, price_gap), _CELL).selectExpr(
         *SIGHTING,
         "offers - 1 AS comparable_count",
         "try_divide(days_sum - nvl(daysonmarket, 0), days_count - nvl2(daysonmarket, 1, 0)) AS comparable_avg_days",
@@ -54,23 +67,25 @@ def _sum_nearby(cells: DataFrame, year_gap: int, price_gap: int) -> DataFrame:
     strip if it lies near the edge. Prices are whole numbers, so a strip holds a bounded number of
     cells however popular the model is.
     """
+    # A power of two, so that dividing a price by it is exact.
     width = 1 << (8 * price_gap).bit_length()
-    years = f"sequence(bigint(year) - {year_gap}, bigint(year) + {year_gap})"
-    shifts = f"sequence(IF(place < {price_gap}, -1, 0), IF(place >= {width - price_gap}, 1, 0))"
+    year, place = F.col("year").cast("long"), F.col("place")
+    near_lower_edge, near_upper_edge = place < price_gap, place >= width - price_gap
     copies = (
         cells.withColumn("strip", whole_part(F.col("price") / width))
         .withColumn("place", (F.col("price") - F.col("strip") * width).cast("long"))
-        .withColumn("for_year", F.explode(F.expr(years)))
-        .withColumn("shift", F.explode(F.expr(shifts)))
-        .withColumns({"strip": F.expr("strip + shift"), "place": F.expr(f"place - shift * {width}L")})
+        .withColumn("for_year", F.explode(F.sequence(year - year_gap, year + year_gap)))
+        .withColumn("shift", F.explode(F.sequence(-near_lower_edge.cast("long"), near_upper_edge.cast("long"))))
+        .withColumns({"strip": F.col("strip") + F.col("shift"), "place": place - F.col("shift") * width})
     )
-    along_strip = Window.partitionBy("strip", "for_year", *MODEL).orderBy("place")
+    along_strip = per_group([*MODEL, "for_year", "strip"]).orderBy("place")
 
     # Two growing frames take linear time, whereas Spark recomputes a sliding frame for every row.
     def up_to(column: str, distance: int) -> Column:
-        return F.coalesce(F.sum(column).over(along_strip.rangeBetween(Window.unboundedPreceding, distance)), F.lit(0))
+        return F.zeroifnull(F.sum(column).over(along_strip.rangeBetween(Window.unboundedPreceding, distance)))
 
-    totals = {name: up_to(name, price_gap) - up_to(name, -price_gap - 1) for name in ("offers", "days_sum", "days_count")}
+    figures = (name for name in cells.columns if name not in _CELL)
+    totals = {name: up_to(name, price_gap) - up_to(name, -price_gap - 1) for name in figures}
     return copies.withColumns(totals).where("for_year = year AND shift = 0").select(*cells.columns)
 
 

@@ -1,5 +1,6 @@
 WITH cars AS (
-    SELECT nullif(fields[1], '') AS make_name, nullif(fields[2], '') AS model_name, decimals[3] AS price, ints[4] AS year
+    SELECT nullif(fields[1], '') AS make_name, nullif(fields[2], '') AS model_name,
+           decimals[3] AS price, ints[4] AS year
     FROM data_records WHERE input = 'price'
 ),
 models AS (
@@ -10,7 +11,8 @@ models AS (
 )
 SELECT make_name,
        list(struct_pack(model_name, car_count, min_price, max_price,
-                        avg_price := sign(units) * ((2 * abs(units) + priced * 10000000) // (2 * priced * 10000000)) / 100,
+                        avg_price := sign(units)
+                                     * ((2 * abs(units) + priced * 10000000) // (2 * priced * 10000000)) / 100,
                         years_present)
             ORDER BY model_name NULLS FIRST) AS models
 FROM models GROUP BY ALL

@@ -13,6 +13,7 @@ SELECT make_name, model_name,
        concat_ws(chr(9), make_name, model_name, car_count,
                  regexp_replace(lowest::VARCHAR, '(\.[0-9]+?)0*$', '\1'),
                  regexp_replace(highest::VARCHAR, '(\.[0-9]+?)0*$', '\1'),
-                 printf('%.2f', sign(units) * ((2 * abs(units) + per_cent - 1 + abs(units) // per_cent % 2) // (2 * per_cent)) / 100),
+                 printf('%.2f', sign(units) * ((2 * abs(units) + per_cent - 1 + abs(units) // per_cent % 2)
+                                               // (2 * per_cent)) / 100),
                  years) AS line
 FROM models

@@ -27,7 +27,8 @@ def cube_segments(cars: DataFrame) -> DataFrame:
 def slow_movers(listings: DataFrame, factor: int = 2) -> DataFrame:
     """The listings whose latest days on market exceed ``factor`` times the mean of their segment."""
     latest = latest_sightings(listings, "city", "year", "price", "daysonmarket").where("daysonmarket >= 0")
-    cars = materialize(with_band(having(latest, "city", "year", "price")).select("listing_id", *SEGMENT, "daysonmarket"))
+    usable = with_band(having(latest, "city", "year", "price"))
+    cars = materialize(usable.select("listing_id", *SEGMENT, "daysonmarket"))
     totals = cars.groupBy(*SEGMENT).agg(F.count("*").alias("segment_cars"), F.sum("daysonmarket").alias("days_sum"))
     return (
         lookup_join(cars, totals, SEGMENT)

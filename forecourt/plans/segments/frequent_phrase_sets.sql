@@ -9,5 +9,6 @@ held_sets AS (
     FROM (SELECT car, phrases || [phrase] AS phrases FROM held_sets JOIN held USING (car) WHERE phrase > phrases[-1])
     QUALIFY 50 * count(*) OVER (PARTITION BY phrases) >= (SELECT count(*) FROM listings)
 )
-SELECT phrases, len(phrases)::INT AS set_size, count(*) AS car_count, count(*) / (SELECT count(*) FROM listings) AS support
+SELECT phrases, len(phrases)::INT AS set_size, count(*) AS car_count,
+       count(*) / (SELECT count(*) FROM listings) AS support
 FROM held_sets WHERE len(phrases) > 1 GROUP BY phrases

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.listings import SEGMENT, SIGHTING, segment_cars
 from forecourt.operators.ordered import OrderedGroups
+from forecourt.operators.skew import is_skewed
 from forecourt.sources.tables import read_listings
 
 
@@ -14,21 +15,24 @@ def description_pieces(cars: DataFrame, piece_size: int = 1000) -> DataFrame:
     """Each segment's descriptions in listing order, joined by blanks into pieces of ``piece_size``.
 
     Copies of a sighting travel as one row with a count and are only repeated inside their pieces, so
-    no task holds more than a piece's worth of any segment or any heap of copies.
+    no row holds more than a piece's worth of any segment or any heap of copies.
     """
     sightings = cars.groupBy(*SEGMENT, *SIGHTING, "description").agg(F.count("description").alias("copies"))
-    numbered = OrderedGroups.of(sightings, SEGMENT, SIGHTING).with_running_total("copies", "earlier", "total").rows()
-    # A sighting without a description adds nothing to piece 0, but makes sure that the piece exists.
-    pieces = f"IF(copies = 0, array(0L), sequence(earlier div {piece_size}, (earlier + copies - 1) div {piece_size}))"
-    in_piece = f"greatest(0, least(earlier + copies, (piece + 1) * {piece_size}) - greatest(earlier, piece * {piece_size}))"
-    parts = "sort_array(collect_list(IF(repeats = 0, NULL, struct(earlier, repeats, description))))"
+    in_order = OrderedGroups.of(sightings, SEGMENT, SIGHTING, is_skewed(cars, SEGMENT))
+    numbered = in_order.with_total(F.col("copies"), "total", before="start").rows()
+
+    start, end, piece = F.col("start"), F.col("start") + F.col("copies"), F.col("piece")
+    pieces = F.when(start < end, F.sequence(F.floor(start / piece_size), F.floor((end - 1) / piece_size)))
+    copies_in_piece = F.least(end, (piece + 1) * piece_size) - F.greatest(start, piece * piece_size)
+    part = F.when(F.col("repeats") > 0, F.struct("start", "repeats", "description"))
+    texts = F.flatten(F.transform("parts", lambda entry: F.array_repeat(entry["description"], entry["repeats"])))
     return (
-        numbered.withColumn("piece", F.explode(F.expr(pieces)))
-        .withColumn("repeats", F.expr(in_piece).cast("int"))
-        .groupBy(*SEGMENT, F.col("piece").cast("int").alias("piece"))
-        .agg(F.sum("repeats").cast("int").alias("description_count"), F.expr(parts).alias("parts"))
-        .withColumn("texts", F.expr("flatten(transform(parts, part -> array_repeat(part.description, part.repeats)))"))
-        .select(*SEGMENT, "piece", "description_count", F.array_join("texts", " ").alias("all_descriptions"))
+        # A sighting without a description adds nothing to piece 0, but makes sure that the piece exists.
+        numbered.withColumn("piece", F.explode(F.coalesce(pieces, F.array(F.lit(0)))))
+        .withColumn("repeats", F.greatest(copies_in_piece, F.lit(0)).cast("int"))
+        .groupBy(*SEGMENT, piece.cast("int").alias("piece"))
+        .agg(F.sum("repeats").cast("int").alias("description_count"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(*SEGMENT, "piece", "description_count", F.array_join(texts, " ").alias("all_descriptions"))
     )
 
 

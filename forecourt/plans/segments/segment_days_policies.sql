@@ -1,9 +1,7 @@
 SELECT city, year, band, cars AS num_cars, known AS num_with_days,
-       sign(days) * ((200 * abs(days) + known) // (2 * known)) / 100 AS avg_known,
-       coalesce(sign(days) * ((200 * abs(days) + cars) // (2 * cars)) / 100, 0) AS avg_zero_filled,
-       sign(100 * days) * ((2 * abs(100 * days) + known - 1 + abs(100 * days) // known % 2) // (2 * known)) / 100
-           AS avg_known_even,
-       coalesce(sign(100 * days) * ((2 * abs(100 * days) + cars - 1 + abs(100 * days) // cars % 2) // (2 * cars)) / 100, 0)
-           AS avg_zero_filled_even
+       round(100 * days / known) / 100 AS avg_known,
+       coalesce(round(100 * days / cars) / 100, 0) AS avg_zero_filled,
+       round_even(100 * days / known, 0)::BIGINT / 100 AS avg_known_even,
+       coalesce(round_even(100 * days / cars, 0)::BIGINT / 100, 0) AS avg_zero_filled_even
 FROM (SELECT city, year, band, count(*) AS cars, count(daysonmarket) AS known, sum(daysonmarket) AS days
       FROM segment_cars GROUP BY ALL)

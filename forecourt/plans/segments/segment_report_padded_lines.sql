@@ -3,7 +3,8 @@ WITH cars AS (
            CASE WHEN decimals[3] > 50000 THEN 'Alta' WHEN decimals[3] >= 20000 THEN 'Media' ELSE 'Bassa' END AS band,
            coalesce(ints[5], 0) AS daysonmarket, fields[6] AS description
     FROM typed_rows
-    WHERE input = 'segment' AND reading = 'record' AND decimals[3] IS NOT NULL AND (trimmed[5] = '' OR ints[5] IS NOT NULL)
+    WHERE input = 'segment' AND reading = 'record' AND decimals[3] IS NOT NULL
+      AND (trimmed[5] = '' OR ints[5] IS NOT NULL)
 ),
 totals AS (
     SELECT city, year, band, count(DISTINCT model_name) AS num_models, count(*) AS num_cars,
@@ -17,7 +18,8 @@ words AS (
     GROUP BY ALL
 ),
 segments AS (
-    SELECT totals.*, coalesce((list(word ORDER BY occurrences DESC, word) FILTER (word IS NOT NULL))[:3], []) AS top_words
+    SELECT totals.*,
+           coalesce((list(word ORDER BY occurrences DESC, word) FILTER (word IS NOT NULL))[:3], []) AS top_words
     FROM totals LEFT JOIN words
       ON totals.city IS NOT DISTINCT FROM words.city AND totals.year IS NOT DISTINCT FROM words.year
      AND totals.band = words.band
@@ -25,6 +27,6 @@ segments AS (
 )
 SELECT city, year, band,
        concat_ws(',', city, year, band, num_models, num_cars,
-                 sign(100 * days) * ((2 * abs(100 * days) + known - 1 + abs(100 * days) // known % 2) // (2 * known)) / 100,
+                 round_even(100 * days / known, 0)::BIGINT / 100,
                  array_to_string((top_words || ['n/a', 'n/a', 'n/a'])[:3], ',')) AS line
 FROM segments

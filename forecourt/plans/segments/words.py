@@ -36,11 +36,20 @@ def word_frequencies(cars: DataFrame, keys: Sequence[str] = SEGMENT, rule: WordR
 
 
 def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: int = TOP_WORDS) -> DataFrame:
-    """Top words per segment, with ties going to the word met first when reading by listing and crawl time."""
+    """Top words per segment, with ties going to the word met first when reading by listing and crawl time.
+
+    Spark would sort all word rows to find the least of a place with three parts. So each task reads
+    its descriptions in order and notes where it first meets a word, and only those places are compared.
+    """
+    place = (*SIGHTING, "position")
+    texts = gather_groups(cars, SEGMENT, *SIGHTING, "description").sortWithinPartitions(*SIGHTING)
     counts = (
-        word_rows(gather_groups(cars, SEGMENT, *SIGHTING, "description"), rule)
+        word_rows(texts, rule)
+        .withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
+        .groupBy(*SEGMENT, "word", "task")
+        .agg(F.count("word").alias("occurrences"), *(F.min_by(part, "turn").alias(part) for part in place))
         .groupBy(*SEGMENT, "word")
-        .agg(F.count("word").alias("occurrences"), F.min(F.struct(*SIGHTING, "position")).alias("first_seen"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.min(F.struct(*place)).alias("first_seen"))
     )
     return top_lists(counts, SEGMENT, "word", k, ties=["first_seen"])
 

@@ -9,6 +9,7 @@ from forecourt.functions.dates import utc_month
 from forecourt.functions.numbers import is_finite
 from forecourt.operators.listings import MODEL, price_cars, with_band
 from forecourt.operators.ordered import OrderedGroups
+from forecourt.operators.skew import is_skewed
 from forecourt.operators.versions import all_versions, latest_versions
 from forecourt.scratch import fresh_path
 from forecourt.sources.sinks import write_table
@@ -23,13 +24,14 @@ def price_periods(versions: DataFrame) -> DataFrame:
     price = F.when(~F.col("removed") & is_finite("price"), F.col("price"))
     prices = latest_versions(versions, "as_of").select("listing_id", "as_of", price.alias("price"))
     changes = (
-        OrderedGroups.of(prices, ["listing_id"], ["as_of"])
+        OrderedGroups.of(prices, ["listing_id"], ["as_of"], is_skewed(versions, ["listing_id"]))
         .with_previous(F.struct("price"), "previous")
         .where(F.expr("NOT price <=> previous.price"))
         .with_next(F.col("as_of"), "valid_to")
         .rows()
     )
-    return with_band(changes.where("price IS NOT NULL").selectExpr("listing_id", "as_of AS valid_from", "valid_to", "price"))
+    periods = changes.where("price IS NOT NULL").selectExpr("listing_id", "as_of AS valid_from", "valid_to", "price")
+    return with_band(periods)
 
 
 def month_end_statistics(versions: DataFrame) -> DataFrame:

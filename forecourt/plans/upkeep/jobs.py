@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from forecourt.files import require_apart
 from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.plans.upkeep import current_listings, incremental
 from forecourt.sources.batch_store import BatchStore
-from forecourt.sources.files import require_apart
 from forecourt.sources.tables import read_as
 
 # Per kind of delivery: the table whose schema it has, how it is merged, and the stored table that results.

@@ -5,5 +5,6 @@ states AS (
 )
 SELECT month, trim(make_name, (FROM white_space)) AS make_name, trim(model_name, (FROM white_space)) AS model_name,
        count(*) AS car_count, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
-FROM states WHERE NOT removed AND make_name IS NOT NULL AND model_name IS NOT NULL AND year IS NOT NULL AND isfinite(price)
+FROM states
+WHERE NOT removed AND make_name IS NOT NULL AND model_name IS NOT NULL AND year IS NOT NULL AND isfinite(price)
 GROUP BY 1, 2, 3

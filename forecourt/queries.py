@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.files import require_apart
 from forecourt.plans.cities import likeness, price_index, supply
 from forecourt.plans.estimates import sampling, sketches
 from forecourt.plans.extract import cleaning, end_to_end, profiling
@@ -19,7 +20,6 @@ from forecourt.plans.segments import breakdowns, phrases, running_text, words
 from forecourt.plans.segments import checks as segment_checks
 from forecourt.plans.segments import reports as segment_reports
 from forecourt.plans.upkeep import current_listings, history, incremental
-from forecourt.sources.files import require_apart
 from forecourt.sources.sinks import require_format
 from forecourt.sources.tables import SCHEMAS, table_path
 from forecourt.streaming import ingest, listing_events, market

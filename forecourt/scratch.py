@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.sources import files
+from forecourt import files
 
 _run_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)

@@ -33,7 +33,7 @@ latest_listings AS (
     FROM tidy_listings QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) = 1
 ),
 
--- The two reports over the listings. Means are rounded in integer arithmetic.
+-- The two reports over the listings. Mean prices are rounded in integer arithmetic, from billionths.
 model_prices AS (
     SELECT make_name, model_name, car_count, min_price, max_price,
            sign(units) * ((2 * abs(units) + car_count * 10000000) // (2 * car_count * 10000000)) / 100 AS avg_price,
@@ -51,7 +51,7 @@ segment_words AS (
 ),
 segment_summaries AS (
     SELECT city, year, band, num_models, num_cars,
-           sign(days) * ((200 * abs(days) + known) // (2 * known)) / 100 AS avg_daysonmarket,
+           round(100 * days / known) / 100 AS avg_daysonmarket,
            coalesce(top_words, []) AS top_words
     FROM (SELECT city, year, band, count(DISTINCT model_name) AS num_models, count(*) AS num_cars,
                  sum(daysonmarket) AS days, count(daysonmarket) AS known
@@ -87,7 +87,8 @@ file_lines AS (
 csv_texts AS (
     SELECT input, 'record' AS reading, file_id, min(line_no) AS line_no,
            string_agg(line, chr(10) ORDER BY line_no) AS text
-    FROM (SELECT *, count(*) FILTER (quotes_before % 2 = 0) OVER (PARTITION BY input, file_id ORDER BY line_no) AS record
+    FROM (SELECT *,
+                 count(*) FILTER (quotes_before % 2 = 0) OVER (PARTITION BY input, file_id ORDER BY line_no) AS record
           FROM (SELECT *, sum(quotes) OVER (PARTITION BY input, file_id ORDER BY line_no) - quotes AS quotes_before
                 FROM (SELECT *, length(line) - length(replace(line, '"', '')) AS quotes FROM file_lines)))
     GROUP BY input, file_id, record

@@ -18,10 +18,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt import files
 from forecourt.limits import REWRITE_BYTES
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import Stored, materialize, short_lived_tables, store
-from forecourt.sources import files
 
 _LARGEST_PATCH_SHARE = 0.25
 

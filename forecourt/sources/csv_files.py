@@ -13,12 +13,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.files import list_files
 from forecourt.functions.csv_lines import decode_line
 from forecourt.functions.text import trim
 from forecourt.limits import TASK_ROWS, WHOLE_FILE_BYTES
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import Stored, fresh_path, materialize, store
-from forecourt.sources.files import list_files
 from forecourt.sources.line_tables import file_id_of, write_pieces
 from forecourt.sources.text_files import header_lines, read_lines
 

@@ -14,9 +14,12 @@ from forecourt.functions.csv_lines import ends_in_quotes
 from forecourt.limits import TASK_ROWS
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import fresh_path, store
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, use_all_cores
 
-_SMALLEST_PIECE_LINES = 20_000
+# A file of up to this many lines is not worth cutting, whatever its share of the table.
+_SHORT_FILE_LINES = 20_000
+# Spark hands out small files by their number rather than their size, so pieces must be small to even out.
+_PIECES_PER_CORE = 8
 
 
 def table_as_files(spark: SparkSession, data_dir: str, name: str, multiline: bool = True) -> str:
@@ -26,19 +29,25 @@ def table_as_files(spark: SparkSession, data_dir: str, name: str, multiline: boo
     return folder
 
 
+def table_as_loose_lines(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``table_as_files``, for jobs that judge every line alone: the lines need not be put in order."""
+    folder = fresh_path(spark, name)
+    use_all_cores(read_table(spark, data_dir, name).select("line")).write.text(folder)
+    return folder
+
+
 def write_files(lines: DataFrame, folder: str, multiline: bool = True) -> None:
     """Write a line table as text files under ``<folder>/file_id=<id>/piece=<n>``.
 
-    Without ``multiline`` a file may be cut after any line, which suits jobs that read line by line.
+    Without ``multiline`` a file may be cut after any line.
     """
     spark = lines.sparkSession
     total, longest = lines.agg(F.count("*"), F.max("line_no")).first()
-    fair_share = max(_SMALLEST_PIECE_LINES, total // spark.sparkContext.defaultParallelism)
-    block_lines = min(TASK_ROWS.of(spark), fair_share)
-    blocks = lines.withColumn("block", F.expr(f"(line_no - 1) div {block_lines}"))
-    if (longest or 0) <= block_lines:
-        _write_in_order(blocks.withColumn("piece", F.col("block")), folder)
+    task_rows, fair_share = TASK_ROWS.of(spark), max(_SHORT_FILE_LINES, total // spark.sparkContext.defaultParallelism)
+    if (longest or 0) <= min(task_rows, fair_share):
+        _write_in_order(_in_blocks(lines, task_rows).withColumn("piece", F.col("block")), folder)
     else:
+        blocks = _in_blocks(lines, min(task_rows, fair_share // _PIECES_PER_CORE))
         write_pieces(blocks, lines.where("line_no = 1").select("file_id", "line"), folder, multiline)
 
 
@@ -61,6 +70,10 @@ def file_id_of(path: Column | str) -> Column:
     return F.coalesce(written_id.try_cast("bigint"), F.xxhash64(path))
 
 
+def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+    return lines.withColumn("block", F.expr(f"(line_no - 1) div {block_lines}"))
+
+
 def _plan_cuts(blocks: DataFrame, multiline: bool) -> DataFrame:
     """Per block: the piece that begins in it, and the last line that still belongs to the piece before.
 

@@ -21,7 +21,7 @@ def time_batches(rows: DataFrame, column: str, batches: int = REPLAY_BATCHES) ->
     span = (last - first) // batches + 1
 
     def within(start: int) -> DataFrame:
-        return rows.where((moment >= F.timestamp_micros(F.lit(start))) & (moment < F.timestamp_micros(F.lit(start + span))))
+        return rows.where(moment.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + span - 1))))
 
     return {f"{column}-{start}-{span}": within(start) for start in range(first, first + batches * span, span)}
 

@@ -17,13 +17,14 @@ from forecourt.functions.bands import BANDS
 from forecourt.functions.dates import MICROS_PER_DAY
 from forecourt.functions.numbers import is_positive
 from forecourt.operators.ordered import OrderedGroups
+from forecourt.operators.skew import is_skewed
 from forecourt.sources.batch_store import Tables
 from forecourt.streaming.runner import replay_into_store, start_into_store
 
 
 def price_cuts(updates: DataFrame) -> DataFrame:
     """The distinct priced updates that are cheaper than the listing's update before them."""
-    in_order = OrderedGroups.of(updates, ["listing_id"], ["updated_at", "update_id"])
+    in_order = _per_listing(updates, "updated_at", "update_id")
     cuts = in_order.with_previous(F.col("price"), "old_price").rows().where("price < old_price")
     return cuts.select(
         "update_id",
@@ -42,7 +43,7 @@ def match_removals(updates: DataFrame, within_days: int = 90) -> DataFrame:
     This is an as-of join done by ordering, so the adds and removals of a listing are never paired up.
     """
     # At equal times "add" sorts before "remove", which lets an add see a removal of the same moment.
-    in_order = OrderedGroups.of(updates, ["listing_id"], ["updated_at", "op", "update_id"])
+    in_order = _per_listing(updates, "updated_at", "op", "update_id")
     adds = in_order.with_next(F.expr("IF(op = 'remove', updated_at, NULL)"), "removal").rows().where("op = 'add'")
     elapsed = F.unix_micros("removal") - F.unix_micros("updated_at")
     in_time = elapsed <= within_days * MICROS_PER_DAY
@@ -55,10 +56,15 @@ def match_removals(updates: DataFrame, within_days: int = 90) -> DataFrame:
     )
 
 
+def _per_listing(updates: DataFrame, *order: str) -> OrderedGroups:
+    return OrderedGroups.of(updates, ["listing_id"], order, is_skewed(updates, ["listing_id"]))
+
+
 def start_price_drops(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a ``report`` of the feed's price cuts. A late update can add, correct or withdraw one."""
     priced = updates.where((F.col("op") != "remove") & is_positive("price"))
-    return _start_per_listing(priced.select("update_id", "listing_id", "updated_at", "price"), price_cuts, folder, every)
+    events = priced.select("update_id", "listing_id", "updated_at", "price")
+    return _start_per_listing(events, price_cuts, folder, every)
 
 
 def start_time_to_removal(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

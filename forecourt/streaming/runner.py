@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.scratch import fresh_path
+from forecourt.session import defaults
 from forecourt.sources.batch_store import BatchStore, Tables
 from forecourt.sources.replay import replay_table
 
+# Word counts and the ids seen so far grow without bound, and Spark's default state store lives in the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_appending(stream: DataFrame, folder: str, table: str, every: str | None) -> StreamingQuery:
     """Append each row of a stream to the Parquet table ``<folder>/<table>``, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/{table}")
-    return _start(writer, f"{folder}/_checkpoint/{table}", every)
+    return _start(stream.sparkSession, writer, f"{folder}/_checkpoint/{table}", every)
 
 
 def start_into_store(
@@ -34,12 +44,13 @@ def start_into_store(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    return _start(writer, f"{folder}/_checkpoint/store", every)
+    return _start(stream.sparkSession, writer, f"{folder}/_checkpoint/store", every)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with defaults(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

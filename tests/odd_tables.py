@@ -23,7 +23,7 @@ START = datetime(2024, 1, 29, tzinfo=UTC)
 
 _MAKES = ["Arvo", "Arvo", " Arvo\t", "arvo", "Bel|dor", 'Cé, "Ro"', "", None]
 _MODELS = ["Tel", "Tel\xa0", "Kirano", "KIRANO", "Kirana", "Kiran", "Kiränas", "Tel 250", "Tel 350", "", None]
-_CITIES = ["Oxby", "Oxby", "　Oxby ", "oxby", "Pell, North", "Quär", "ﬃ", "🚗", "", None]
+_CITIES = ["Oxby", "Oxby", "\u3000Oxby ", "oxby", "Pell, North", "Quär", "ﬃ", "🚗", "", None]
 _YEARS = [2018, 2019, 2019, 2020, 2022, 0, 2114, -(2**31), 2**31 - 1, None]
 _ODD_PRICES = [19999.99, 20000.0, 50000.0, 50000.001, 0.0, -5.5, 2.675, 1.005, 1e9, math.nan, math.inf, -math.inf, None]
 _DAYS = [0, 1, 7, 12, 30, 61, 400, -3, 2**31 - 1, None]
@@ -34,7 +34,7 @@ _PHRASES = [
     'the 17" rims',
     "will have more HIGH beams",
     "café naïve_x 4wd4 don't",
-    "caféteria",
+    "cafe\u0301teria",
     "ЗИМНИЕ шины 中古自動車 🚗",
     "\U00020000\U00020001\U00020002 \U00020000\U00020001\U00020002\U00020003 ｗｉｄｅ",
     "back\\slash\\",

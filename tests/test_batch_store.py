@@ -22,7 +22,8 @@ def add_up(rows: DataFrame) -> DataFrame:
 
 
 def one_car_per_key(spark, keys: int):
-    return lambda tables: tables.merge("totals", spark.range(keys).selectExpr("id AS key", "1L AS cars"), ["key"], add_up)
+    cars = spark.range(keys).selectExpr("id AS key", "1L AS cars")
+    return lambda tables: tables.merge("totals", cars, ["key"], add_up)
 
 
 def test_a_batch_counts_once_even_for_a_new_process(spark, tmp_path):

@@ -82,12 +82,12 @@ def test_whole_part_rounds_down_beyond_64_bits(evaluate):
 
 
 def test_trim_knows_unicode_white_space_only(evaluate):
-    assert evaluate(text.trim, ["\t\xa0a b　\n", "​a", " \x85", None]) == ["a b", "​a", "", None]
+    assert evaluate(text.trim, ["\t\xa0a b\u3000\n", "\u200ba", " \x85", None]) == ["a b", "\u200ba", "", None]
 
 
 def test_words_match_unicode_word_characters(evaluate):
     draw = random.Random(5)
-    texts = ["".join(draw.choices("abZé_1²Ж中\U00020000́🚗 ,'\n", k=60)) for _ in range(300)]
+    texts = ["".join(draw.choices("abZé_1²Ж中\U00020000\u0301🚗 ,'\n", k=60)) for _ in range(300)]
     assert evaluate(text.ALL_WORDS.words, texts) == [re.findall(r"\w{4,}", sample.lower()) for sample in texts]
 
 

@@ -33,10 +33,18 @@ def test_gathering_splits_the_hot_group_and_no_other(spark):
 
 
 def test_gathering_splits_a_heap_of_identical_rows(spark):
-    copies = spark.range(30_000, numPartitions=16).selectExpr("1 AS key", "'same' AS text")
+    copies = spark.range(30_000, numPartitions=1).selectExpr("1 AS key", "'same' AS text")
     assert tasks_per_key(gather_groups(copies, ["key"], "text"))[1] > 2
 
 
+def test_gathering_places_rows_alike_whatever_order_they_come_in(spark):
+    def placed(ids):
+        rows = ids.selectExpr("1 AS key", "string(id % 700) AS text")
+        return gather_groups(rows, ["key"], "text").select("text", F.spark_partition_id())
+
+    assert_same_rows(placed(spark.range(0, 3000, 1, 1)), placed(spark.range(2999, -1, -1, 1)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(any_spark, how):
     facts = any_spark.range(600, numPartitions=8).selectExpr("IF(id % 3 = 0, 4, nullif(id % 50, 1)) AS key", "id")
@@ -49,13 +57,15 @@ def test_a_lookup_too_large_to_broadcast_meets_the_hot_key_in_many_tasks(large_s
     assert tasks_per_key(lookup_join(facts, large_scale_spark.range(600).toDF("key"), ["key"]))[4] > 2
 
 
-def test_ordered_groups_equal_walking_each_group(any_spark):
+@pytest.mark.parametrize("skewed", [True, False])
+def test_ordered_groups_equal_walking_each_group(any_spark, skewed):
     draw = random.Random(7)
     keys = ["hot"] * 8 + ["a", "z", None]
     rows = [(draw.choice(keys), at, draw.randrange(4), at if at % 90 == 5 else None) for at in range(300)]
+    table = any_spark.createDataFrame(rows, "key string, at int, weight int, mark int")
     result = (
-        OrderedGroups.of(any_spark.createDataFrame(rows, "key string, at int, weight int, mark int"), ["key"], ["at"])
-        .with_running_total("weight", "before", "total")
+        OrderedGroups.of(table, ["key"], ["at"], skewed)
+        .with_total(F.col("weight"), "total", before="before")
         .with_previous(F.col("mark"), "previous")
         .with_next(F.col("mark"), "next")
         .rows()
@@ -67,7 +77,7 @@ def test_ordered_groups_equal_walking_each_group(any_spark):
         for place, row in enumerate(group):
             previous = next((other[3] for other in reversed(group[:place]) if other[3]), None)
             following = next((other[3] for other in group[place + 1 :] if other[3]), None)
-            expected.append((*row, sum(weights[:place]), sum(weights), previous, following))
+            expected.append((*row, sum(weights), sum(weights[:place]), previous, following))
     assert_same_rows(result, expected)
 
 
