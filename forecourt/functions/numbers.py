@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import trim
 
-INTEGER_PATTERN = r"^[+-]?+[0-9]++\z"
-DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+INTEGER_PATTERN = rf"^{_PADDING}[+-]?+[0-9]++{_PADDING}\z"
+DECIMAL_PATTERN = rf"^{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
 
 # Amounts below this size are added as decimals. Beyond it a double has no cents left to lose.
 _EXACT_BELOW = 1e15
-_EXACT_TYPE = "decimal(38,12)"
+_EXACT_TYPE = "decimal(27,12)"
+# Trillions of whole amounts below this size still add up within 64 bits.
+_INTEGER_SUM_BELOW = 1e6
 
 
 def is_finite(value: Column | str) -> Column:
@@ -31,8 +34,7 @@ def is_positive(value: Column | str) -> Column:
 
 def parse_integer(text: Column | str, data_type: str = "int") -> Column:
     """Optionally signed and padded digits that fit ``data_type``; anything else, ``2019.0`` too, is null."""
-    digits = trim(text)
-    return F.when(digits.rlike(INTEGER_PATTERN), digits.try_cast(data_type))
+    return F.when(F.rlike(text, F.lit(INTEGER_PATTERN)), trim(text).try_cast(data_type))
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -40,9 +42,8 @@ def parse_decimal(text: Column | str) -> Column:
 
     A bare cast would also take ``NaN``, ``inf``, ``12d`` and hexadecimal floats.
     """
-    digits = trim(text)
-    value = F.when(digits.rlike(DECIMAL_PATTERN), digits.try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = trim(text).try_cast("double")
+    return F.when(F.rlike(text, F.lit(DECIMAL_PATTERN)), F.when(F.abs(value) < float("inf"), value))
 
 
 def whole_part(value: Column) -> Column:
@@ -56,6 +57,14 @@ def exact_amount(amount: Column) -> Column:
     return F.when(F.abs(amount) < _EXACT_BELOW, amount.try_cast(_EXACT_TYPE))
 
 
+def exact_sum(amount: Column) -> Column:
+    """An aggregate: the sum of ``exact_amount``. Small whole amounts, the usual case, are added as integers."""
+    is_small_and_whole = (F.abs(amount) < _INTEGER_SUM_BELOW) & (amount == F.rint(amount))
+    integers = F.sum(F.when(is_small_and_whole, amount).cast("long"))
+    decimals = F.sum(exact_amount(F.when(~is_small_and_whole, amount)))
+    return F.zeroifnull(integers) + F.zeroifnull(decimals)
+
+
 def outsized_amount(amount: Column) -> Column:
     """The amounts that ``exact_amount`` leaves out."""
     return F.when(F.abs(amount) >= _EXACT_BELOW, amount)
@@ -67,7 +76,7 @@ def rounded_mean(total: Column, count: Column, half_even: bool = False) -> Colum
     ``total`` is an integer or a decimal. The quotient is split into an even number of hundredths
     and a small rest, which decimal division can carry far enough to tell a half from a near half.
     """
-    total = total.cast(_EXACT_TYPE)
+    total = total.cast("decimal(38,12)")
     count = F.nullif(count, F.lit(0)).cast("decimal(13,0)")
     rest = (total % (count * F.lit(Decimal("0.02")))).cast("decimal(24,12)")
     to_hundredths = F.bround if half_even else F.round

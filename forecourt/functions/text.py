@@ -8,10 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+_WHITE_SPACE = _ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Filler words that the reports ignore. Shorter ones need no entry: a word has four characters or more.
@@ -22,8 +21,12 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def trim(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; Spark's ``trim`` only knows the blank."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends; Spark's ``trim`` only knows the blank.
+
+    Trimming costs in proportion to the characters looked for, so ASCII text is given the short list.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(_WHITE_SPACE))
 
 
 def fold(name: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader does the decoding. Two things are added around it. It takes the column names of
 all files from a single one, so fields are read by position and matched with each file's own header.
-And it cannot split a multi-line file, so oversized files are first cut between records.
+And it gives a multi-line file to a single task, so an oversized file is first cut between records.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.files import list_files
-from forecourt.functions.csv_lines import decode_line
+from forecourt.functions.csv_lines import decode_line, ends_in_quotes
 from forecourt.functions.text import trim
 from forecourt.limits import TASK_ROWS, WHOLE_FILE_BYTES
 from forecourt.operators.joins import lookup_join
@@ -30,11 +30,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Up to these sizes one task reads a file faster than it could be searched for line breaks, or cut.
+_NOT_WORTH_SEARCHING = 8 << 20
+_NOT_WORTH_CUTTING = 128 << 20
+
 
 class CsvFiles:
     """The CSV files under a path.
 
-    Pass ``multiline=False`` if no record spans lines: Spark then splits files of any size itself.
+    Pass ``multiline=False`` if no record spans lines, which saves searching large files for one.
     """
 
     def __init__(self, spark: SparkSession, path: str, multiline: bool = True):
@@ -51,13 +55,13 @@ class CsvFiles:
 
         Absent fields are empty.
         """
-        (largest,) = list_files(self._spark, self._path).agg(F.max("length")).first()
-        return self._read(width, largest or 0, skip_header=False)
+        largest, total = list_files(self._spark, self._path).agg(F.max("length"), F.sum("length")).first()
+        return self._read(width, largest or 0, total or 0, skip_header=False)
 
     def records(self) -> DataFrame:
         """The data records as ``source``, ``header`` and ``fields``; blank ones and header repeats are left out."""
         figures = self._files.figures
-        rows = self._read(max(figures["widest"] or 0, 2), figures["largest"] or 0, skip_header=True)
+        rows = self._read(figures["widest"] or 1, figures["largest"] or 0, figures["total"] or 0, skip_header=True)
         if figures["lowest_header"] == figures["highest_header"]:
             rows = rows.withColumn("header", F.lit(figures["lowest_header"] or []).cast("array<string>"))
         else:
@@ -78,22 +82,38 @@ class CsvFiles:
         return store(
             files,
             largest=F.max("file_size"),
+            total=F.sum("file_size"),
             widest=F.max(F.size("header")),
             lowest_header=F.min("header"),
             highest_header=F.max("header"),
         )
 
-    def _read(self, width: int, largest_file: int, skip_header: bool) -> DataFrame:
-        limit = WHOLE_FILE_BYTES.of(self._spark)
-        if self._multiline and largest_file > limit:
-            return self._scan_with_oversized(limit, width, skip_header)
+    def _read(self, width: int, largest_bytes: int, total_bytes: int, skip_header: bool) -> DataFrame:
+        """Choose the cheapest way to read in which no task gets much more than its share."""
+
+        def limit(at_least: int) -> int:
+            fair_share = total_bytes // self._spark.sparkContext.defaultParallelism
+            return min(WHOLE_FILE_BYTES.of(self._spark), max(2 * fair_share, at_least))
+
+        if not self._multiline or (largest_bytes > limit(_NOT_WORTH_SEARCHING) and not self._has_line_breaks()):
+            return self._scan(self._path, width, skip_header, multiline=False)
+        if largest_bytes > limit(_NOT_WORTH_CUTTING):
+            return self._scan_with_oversized(limit(_NOT_WORTH_CUTTING), width, skip_header)
         return self._scan(self._path, width, skip_header)
 
-    def _scan(self, path: str, width: int, skip_header: bool, up_to_bytes: int | None = None) -> DataFrame:
+    def _has_line_breaks(self) -> bool:
+        """Whether any field holds a line feed or carriage return. The search stops at the first."""
+        line = F.col("line")
+        broken = ends_in_quotes(line, starts_in_quotes=False) | F.btrim(line, F.lit("\r")).contains("\r")
+        return not read_lines(self._spark, self._path).where(broken).isEmpty()
+
+    def _scan(
+        self, path: str, width: int, skip_header: bool, multiline: bool = True, up_to_bytes: int | None = None
+    ) -> DataFrame:
         names = [f"field_{position}" for position in range(width)]
         scan = (
             self._spark.read.schema(", ".join(f"{name} string" for name in [*names, "ragged_record"]))
-            .options(**DIALECT, header=skip_header, multiLine=self._multiline, recursiveFileLookup=True)
+            .options(**DIALECT, header=skip_header, multiLine=multiline, recursiveFileLookup=True)
             .options(columnNameOfCorruptRecord="ragged_record", columnPruning=False)
             .csv(path)
         )
@@ -103,7 +123,7 @@ class CsvFiles:
         ragged = F.col("ragged_record")
         return scan.select(
             F.col("_metadata.file_path").alias("source"),
-            F.array(*(F.expr(f"coalesce({name}, '')") for name in names)).alias("fields"),
+            F.array(*(F.coalesce(name, F.lit("")) for name in names)).alias("fields"),
             F.when(ragged.isNull(), width).otherwise(F.size(decode_line(ragged))).alias("field_count"),
         )
 

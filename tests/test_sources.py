@@ -51,6 +51,14 @@ def test_a_stray_quote_inside_a_field_opens_nothing(any_spark, tmp_path):
     assert_same_rows(CsvFiles(any_spark, str(tmp_path)).by_name(["a", "b"]).drop("source"), expected)
 
 
+@pytest.mark.parametrize(("value", "in_place"), [("a, b", True), ("a\rb", False)])
+def test_a_large_file_is_read_in_place_unless_a_field_has_a_line_break(large_scale_spark, tmp_path, value, in_place):
+    (tmp_path / "cars.csv").write_bytes(b"name\n" + f'"{value}"\n'.encode() * 400)
+    rows = CsvFiles(large_scale_spark, str(tmp_path)).by_name(["name"]).drop("source")
+    assert (rows.inputFiles() == [(tmp_path / "cars.csv").as_uri()]) == in_place
+    assert_same_rows(rows, [(value,)] * 400)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_reading_by_position_tells_absent_from_empty(spark, tmp_path, multiline):
     (tmp_path / "cars.csv").write_text('1\n\n1,\n"1,2",,\n1,2,3,4\n')
