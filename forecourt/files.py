@@ -26,10 +26,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Fail if replacing the output would destroy the input."""
+    """Fail if replacing the output would destroy the input, or if the next run would read it as input."""
     source, target = (_absolute(spark, path) for path in (input_path, output_path))
     if source.startswith(target):
         raise ValueError(f"The output {output_path} would replace the input {input_path}")
+    if target.startswith(source):
+        raise ValueError(f"The output {output_path} would become part of the input {input_path}")
 
 
 def _absolute(spark: SparkSession, path: str) -> str:

@@ -77,19 +77,22 @@ def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
     return Spread.measure(rows, keys).hot is not None
 
 
-def gather_groups(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def gather_groups(rows: DataFrame, keys: Sequence[str], *columns: str, order: Sequence[str] = ()) -> DataFrame:
     """``keys`` and ``columns``, with each group's rows in one task, or in a fair number of tasks if it is hot.
 
     This pays before texts are taken apart. A scan meets each of many groups too rarely to combine
     their words, and a row per word weighs far more than the text. Once gathered, words combine fully
-    before they move again; without a hot group they never move again. Only the plan depends on this
-    step, never the result.
+    before they move again; without a hot group they never move again. Within a task, a group's rows
+    come in ``order``.
     """
     rows = rows.select(*keys, *columns)
     spread = Spread.measure(rows, keys)
     if spread.hot is None:
-        return rows.repartition(spread.tasks, *keys)
-    # Taking turns spreads even identical rows. The sort makes the turns repeatable.
-    in_turn = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-    salted = spread.salted(in_turn, F.xxhash64(F.monotonically_increasing_id()))
-    return salted.repartition(spread.tasks, *keys, SALT).drop(SALT)
+        gathered = rows.repartition(spread.tasks, *keys)
+    else:
+        # Taking turns spreads even identical rows. The sort makes the turns repeatable.
+        in_turn = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        salted = spread.salted(in_turn, F.xxhash64(F.monotonically_increasing_id()))
+        gathered = salted.repartition(spread.tasks, *keys, SALT).drop(SALT)
+    # Counting one group at a time stays in the processor's cache, and leaves little to sort for ranking.
+    return gathered.sortWithinPartitions(F.xxhash64(*keys), *order)

@@ -58,10 +58,13 @@ def cluster_markets(cars: DataFrame, k: int = 5, min_cars: int = 20, seed: int =
 
 
 def city_model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each city, the three cities whose range of models is most alike."""
+    """Each city's three closest peers, by the share of models that both have on offer."""
     return similar_ranges(having(read_listings(spark, data_dir), "city", *MODEL))
 
 
 def city_market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities in five kinds of market, by their price band mix and selling pace."""
+    """Five types of city market, learned from each city's price mix and mean days on market.
+
+    Cities with under 20 cars are left out. The cluster numbers carry no meaning.
+    """
     return cluster_markets(having(read_listings(spark, data_dir), "city", "daysonmarket", "price"))

@@ -43,5 +43,9 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
 
 
 def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each city is once its mix of models and years is accounted for."""
+    """Each city's price level for like cars, beside its plain mean price.
+
+    A city of trucks has a high mean without being dear. An index of 1.03 means that the same model and
+    year costs about 3% more there.
+    """
     return index_prices(having(read_listings(spark, data_dir), "city", *MODEL_YEAR, "price"))

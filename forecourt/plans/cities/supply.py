@@ -82,15 +82,24 @@ def daily_inventory(listings: DataFrame) -> DataFrame:
 
 
 def city_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three price bands side by side for each city and model year."""
+    """Cars and mean days on market per city and year, with one pair of columns for each price band.
+
+    ``main_band`` is the band with most cars; of equal ones, the cheaper.
+    """
     return band_mix(segment_cars(read_listings(spark, data_dir)))
 
 
 def city_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most offered models per city and price band, against their share of the whole market."""
+    """The three leading models of each city and band, with their local and market-wide share.
+
+    A local share far above the market share marks a regional favourite.
+    """
     return top_models(with_band(having(read_listings(spark, data_dir), "city", *MODEL, "price")))
 
 
 def daily_city_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cars each city had on offer each day, rebuilt from days on market."""
+    """Each city's stock for every day of the crawl, worked back from its listings' days on market.
+
+    A listing counts from the day its offer began until the day it was last seen.
+    """
     return daily_inventory(read_listings(spark, data_dir))

@@ -25,5 +25,5 @@ def sample_segments(cars: DataFrame, per_segment: int = 10, seed: int = 42) -> D
 
 
 def segment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted random sample of up to ten listings from every segment."""
+    """Up to ten random sightings from every segment, weighted so that they stand for all of it."""
     return sample_segments(segment_cars(read_listings(spark, data_dir)))

@@ -99,16 +99,19 @@ def _lane() -> Column:
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct models, listings and words per segment, city and market, from stored sketches."""
+    """Approximate numbers of different models, listings and words per segment, per city and in all.
+
+    Distinct counts do not add up, but their sketches merge. Only those of the segments are stored.
+    """
     sketches = sketch_segments(segment_cars(read_listings(spark, data_dir)))
     return estimate_distinct(write_table(sketches, fresh_path(spark, "segment_sketches")))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of prices per make and model year, per make and overall."""
+    """Approximate 10th, 50th, 90th and 99th price percentiles per make and year, per make and in all."""
     return estimate_quantiles(price_cars(read_listings(spark, data_dir)))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price band's frequent words, found without counting the whole vocabulary."""
+    """The words that make up at least 0.5% of a band's text, counted in bounded memory."""
     return estimate_frequent_words(with_band(having(read_listing_texts(spark, data_dir), "price")))

@@ -80,18 +80,30 @@ def run_typed_load(spark: SparkSession, input_path: str, output_path: str) -> Ou
 
 
 def clean_price_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract's complete rows of the four columns that the price report needs."""
+    """Input for the price report, cleaned from the archived extract.
+
+    Records that lack a model, make, year or price are dropped. The others keep those four values as
+    untouched text, and are returned as read back from the written CSV.
+    """
     extract = table_as_files(spark, data_dir, "extract_lines")
     return run_price_cleaning(spark, extract, fresh_path(spark, "price_input")).rows
 
 
 def clean_segment_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract's complete rows of the six columns that the segment report needs."""
+    """Input for the segment report, cleaned from the archived extract.
+
+    Records that lack any of the report's six columns are dropped. Descriptions keep their quotes,
+    commas and line breaks through the written CSV, from which the rows are read back.
+    """
     extract = table_as_files(spark, data_dir, "extract_lines")
     return run_segment_cleaning(spark, extract, fresh_path(spark, "segment_input")).rows
 
 
 def extract_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract as a typed table, with each car's price band and its unparsable columns."""
+    """The archived extract as a typed Parquet table in which no record is lost.
+
+    A number that does not parse becomes null and is named in ``bad_columns``, which tells it from a
+    value that was simply missing.
+    """
     extract = table_as_files(spark, data_dir, "extract_lines")
     return run_typed_load(spark, extract, fresh_path(spark, "typed_extract")).rows

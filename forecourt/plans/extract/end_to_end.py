@@ -69,12 +69,12 @@ def _publish(report: DataFrame, cars_column: str, output_path: str, cleaning_cou
 
 
 def extract_to_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price report, made from the raw extract by the restartable two-stage job."""
+    """The flat price report, made from the archived extract by the restartable two-stage job."""
     extract = table_as_files(spark, data_dir, "extract_lines")
     return run_extract_to_price_report(spark, extract, fresh_path(spark, "price_run")).rows
 
 
 def extract_to_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment report, made from the raw extract by the restartable two-stage job."""
+    """The segment report, made from the archived extract by the restartable two-stage job."""
     extract = table_as_files(spark, data_dir, "extract_lines")
     return run_extract_to_segment_report(spark, extract, fresh_path(spark, "segment_run")).rows

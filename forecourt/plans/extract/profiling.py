@@ -83,15 +83,21 @@ def count_losses(records: DataFrame) -> DataFrame:
 
 
 def extract_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extract file's column types, showing where one dirty value turns numbers into text."""
+    """The narrowest type that fits each column of each extract file.
+
+    A price or year column that comes out as ``string`` points to a file with dirty values.
+    """
     return infer_types(CsvFiles(spark, table_as_files(spark, data_dir, "extract_lines")))
 
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the extract, for choosing which ones to keep and require."""
+    """Gaps, variety, greatest length and commonest value of each extract column.
+
+    A column with many gaps is costly to require, since cleaning drops every record that lacks it.
+    """
     return profile_columns(CsvFiles(spark, table_as_files(spark, data_dir, "extract_lines")))
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each cleaning job loses, and to which missing columns."""
+    """Extract records counted by the columns they lack, and whether each cleaning job keeps them."""
     return count_losses(read_extract(spark, table_as_files(spark, data_dir, "extract_lines"), CAR_COLUMNS))

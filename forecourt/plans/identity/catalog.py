@@ -39,5 +39,8 @@ def match_catalog(listings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The makes, models and years of the listings checked against the catalog, with their body type."""
+    """Whether the catalog knows each listed make, model and year, and under which generation.
+
+    ``status`` is incomplete, unknown_make, unknown_model, unknown_year or ok. Case is ignored.
+    """
     return match_catalog(read_listings(spark, data_dir), read_table(spark, data_dir, "model_catalog"))

@@ -35,5 +35,8 @@ def group_relistings(listings: DataFrame) -> DataFrame:
 
 
 def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing with its car, the car's number of listings and its total days on market."""
+    """Each listing with the car behind it, the car's number of listings and its total days on offer.
+
+    A car is named after the smallest id among its listings.
+    """
     return group_relistings(read_listings(spark, data_dir))

@@ -55,5 +55,5 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
 
 
 def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model name with the main spelling of its group of near-equal names."""
+    """Each model name with the spelling to report it under: the most used among its near-twins."""
     return group_spellings(having(read_listings(spark, data_dir), *MODEL))

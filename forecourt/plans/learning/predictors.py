@@ -202,15 +202,18 @@ def run_prediction(
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair asking price for every listing, learned from the cars' attributes."""
+    """What each sighting should cost, judging by its make, model, city, year and mileage.
+
+    Sightings without a usable price get an estimate too. Those marked ``held_out`` show the true error.
+    """
     return FairPrice().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "price_model"))
 
 
 def band_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's price band, as told from its description alone."""
+    """The price band that each sighting's description suggests, beside the actual one if it is known."""
     return BandFromText().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "band_model"))
 
 
 def slow_sale_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's risk of staying on the market for more than 60 days."""
+    """The probability that each sighting's car is on the market for over 60 days."""
     return SlowSale().fit_and_score(read_listings(spark, data_dir), fresh_path(spark, "slow_sale_model"))

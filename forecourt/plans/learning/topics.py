@@ -58,5 +58,8 @@ def _telling_words(texts: Stored) -> list[str]:
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's mix of the themes learned from the descriptions."""
+    """The share of each of eight learned themes in each segment's descriptions.
+
+    A theme is shown by its leading words, and may be luxury equipment, say, or talk of payment plans.
+    """
     return topic_mix(segment_cars(read_listing_texts(spark, data_dir)))

@@ -96,5 +96,8 @@ def _describe_bands(prices: DataFrame, band: Column) -> DataFrame:
 
 
 def fitted_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three price bands, fitted to each model year's own prices."""
+    """Price bands that follow each model year's own prices, with their medians and ranges.
+
+    The fixed edges put nearly all old cars in one band and say little about them.
+    """
     return fit_bands(read_listings(spark, data_dir))

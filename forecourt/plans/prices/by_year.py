@@ -91,20 +91,27 @@ def fit_depreciation(cars: DataFrame, years: tuple[int, int] = (1950, 2030), min
 
 
 def price_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price statistics per model year, with subtotals per model and make and a grand total."""
+    """Price figures at four levels of detail, named in ``level``: year, model, make and total."""
     return roll_up_prices(price_cars(read_listings(spark, data_dir)))
 
 
 def model_year_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each model's mean price changes from one model year to the next."""
+    """Each model year's mean price, its yearly change, and its share of the newest year's price.
+
+    The change is taken against the nearest earlier year on offer, and spread over the gap.
+    """
     return price_curves(price_cars(read_listings(spark, data_dir)))
 
 
 def model_year_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's years as unbroken ranges, with volume and prices per range."""
+    """Each model's years folded into ranges without gaps, such as 2015 to 2019, with cars and prices."""
     return year_runs(price_cars(read_listings(spark, data_dir)))
 
 
 def model_depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of its value that each model keeps with every year of age."""
+    """An exponential curve of price over age for each model with enough cars.
+
+    A ``yearly_retention`` of 0.88 means that a car one year older costs 88% as much. ``newest_price``
+    is where the curve ends.
+    """
     return fit_depreciation(price_cars(read_listings(spark, data_dir)))

@@ -51,10 +51,17 @@ def compare_readers(lines: DataFrame) -> DataFrame:
 
 
 def price_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined price lines, each with the reason why the text report drops it."""
+    """The price lines that the comma-separated report leaves out, as written to a quarantine.
+
+    Each comes with its file, line number and the first ``reason`` that applies: header, blank,
+    too_few_fields, bad_price or bad_year.
+    """
     return quarantine_price_lines(read_table(spark, data_dir, "price_lines"), fresh_path(spark, "quarantine"))
 
 
 def price_reader_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models on which comma splitting and real CSV decoding agree or disagree."""
+    """Each model's cars and mean price when lines are split at commas, and when decoded as CSV.
+
+    Splitting tears apart quoted names that hold a comma. ``status`` shows the models that this affects.
+    """
     return compare_readers(read_table(spark, data_dir, "price_lines"))

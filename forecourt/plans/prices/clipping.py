@@ -84,5 +84,8 @@ def _clip_across_tasks(counts: DataFrame, reach: float) -> DataFrame:
 
 
 def clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price statistics per model after repeatedly removing prices far from the mean."""
+    """Each model's price figures once typos and placeholders are peeled off by sigma clipping.
+
+    ``rounds`` counts the passes that removed something.
+    """
     return clip_prices(price_cars(read_listings(spark, data_dir)))

@@ -54,15 +54,21 @@ def price_outliers(cars: DataFrame, reach: float = 1.5, min_peers: int = 8) -> D
 
 
 def model_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings behind each model's lowest and highest price."""
+    """A listing at each model's lowest and at its highest price, for looking into a suspect figure."""
     return price_extremes(price_cars(read_listings(spark, data_dir)))
 
 
 def model_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and quartiles of price per model, which placeholders distort less than the mean."""
+    """Each model's exact quartiles and median absolute deviation of price.
+
+    Unlike the mean, these hardly move when a seller enters 1 or 999999.
+    """
     return price_quartiles(price_cars(read_listings(spark, data_dir)))
 
 
 def price_outlier_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers priced far from others of the same model and year."""
+    """The sightings whose price lies outside the box-plot fences of their make, model and year.
+
+    These are the rows that decide the price report's minimum and maximum. Small groups are not judged.
+    """
     return price_outliers(price_cars(read_listings(spark, data_dir)))

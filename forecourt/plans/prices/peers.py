@@ -90,10 +90,16 @@ def _sum_nearby(cells: DataFrame, year_gap: int, price_gap: int) -> DataFrame:
 
 
 def listing_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offer's place by price among the offers of the same model and year."""
+    """Where each sighting stands by price among those of the same make, model and year.
+
+    Equal prices share a rank, and ``cheaper_share`` runs from 0 for the cheapest to 1 for the dearest.
+    """
     return rank_prices(price_cars(read_listings(spark, data_dir)))
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every offer, how many comparable offers there are and how long they have been on the market."""
+    """Each sighting's competition: how many similar offers exist, and their mean days on market.
+
+    Offers are similar if they are of the same model, at most a year and 1000 in price apart.
+    """
     return count_comparables(price_cars(read_listings(spark, data_dir)))

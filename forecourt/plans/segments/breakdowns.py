@@ -39,10 +39,14 @@ def slow_movers(listings: DataFrame, factor: int = 2) -> DataFrame:
 
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment measures for every combination of city, year and price band, with all subtotals."""
+    """Models, cars and mean days on market for every subset of city, year and band.
+
+    A null stands for all values of its column. A model counts once in a subtotal, however many of the
+    subtotal's segments offer it.
+    """
     return cube_segments(segment_cars(read_listings(spark, data_dir)))
 
 
 def slow_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cars that have been on offer more than twice as long as their segment's mean."""
+    """The listings that, when last seen, had been on offer for over twice their segment's mean."""
     return slow_movers(read_listings(spark, data_dir))

@@ -107,12 +107,16 @@ def compare_word_rules(cars: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 
 def segment_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment input decoded line by line, with typed values or the parse error."""
+    """The strict parser's verdict on each line of the segment files, with the values of the good ones.
+
+    ``status`` is too_few_fields, bad_year, bad_price, bad_days or ok. The continuation lines of a
+    multi-line record show up as errors, since every line is decoded alone.
+    """
     return validate_lines(use_all_cores(read_table(spark, data_dir, "segment_lines")))
 
 
 def segment_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account of a strict segment run: raw lines, parsed lines and groups, per file and overall."""
+    """Lines read, lines parsed and segments found by the strict parser, per file and in all."""
     return count_run(use_all_cores(read_table(spark, data_dir, "segment_lines")))
 
 
@@ -122,10 +126,14 @@ def segment_reader_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def segment_days_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean days on market under each treatment of missing days and both rounding rules."""
+    """Four means of each segment's days on market, one per choice that the reports differ in.
+
+    Missing days are either left out or taken as zero, and halves round either away from zero or to
+    even.
+    """
     return compare_day_policies(segment_cars(read_listings(spark, data_dir)))
 
 
 def word_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments whose top words depend on the word rule."""
+    """The three top lists of each segment on which the reports' word rules disagree."""
     return compare_word_rules(segment_cars(read_listings(spark, data_dir)))

@@ -50,15 +50,21 @@ def phrase_sets(listings: DataFrame, min_support: float = 0.02) -> DataFrame:
 
 
 def segment_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's three most frequent comma-separated phrases."""
+    """The three commonest entries of each segment's equipment lists, with their counts.
+
+    An entry is whatever stands between two commas of a description.
+    """
     return top_phrases(segment_cars(read_listings(spark, data_dir)))
 
 
 def phrase_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which equipment phrases go with prices above or below those of the same model and year."""
+    """For each common phrase, how its cars are priced against their make, model and year.
+
+    An ``avg_price_ratio`` of 1.05 means that cars advertised with the phrase ask 5% more.
+    """
     return phrase_premiums(price_cars(read_listing_texts(spark, data_dir)))
 
 
 def frequent_phrase_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equipment that is advertised together: sets of phrases that often share a listing."""
+    """Equipment packages: the combinations of phrases found in at least 2% of all listings."""
     return phrase_sets(read_listing_texts(spark, data_dir))

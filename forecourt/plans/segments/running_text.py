@@ -37,5 +37,8 @@ def description_pieces(cars: DataFrame, piece_size: int = 1000) -> DataFrame:
 
 
 def segment_description_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All descriptions of each segment as a running text, in ordered pieces of 1000 descriptions."""
+    """Each segment's descriptions joined into one text, for tools that want to read it whole.
+
+    The text comes in numbered pieces of 1000 descriptions, so that no row grows with its segment.
+    """
     return description_pieces(segment_cars(read_listings(spark, data_dir)))

@@ -42,7 +42,7 @@ def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: in
     its descriptions in order and notes where it first meets a word, and only those places are compared.
     """
     place = (*SIGHTING, "position")
-    texts = gather_groups(cars, SEGMENT, *SIGHTING, "description").sortWithinPartitions(*SIGHTING)
+    texts = gather_groups(cars, SEGMENT, *SIGHTING, "description", order=SIGHTING)
     counts = (
         word_rows(texts, rule)
         .withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
@@ -122,31 +122,34 @@ def describe_models(cars: DataFrame) -> DataFrame:
 
 
 def segment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full word frequency table of every segment."""
+    """How often each word occurs in each segment, and in how many of its cars' descriptions."""
     return word_frequencies(segment_cars(read_listings(spark, data_dir)))
 
 
 def segment_top_words_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's top three words, with ties going to the word seen first."""
+    """Each segment's top words and their counts, with ties settled by reading order."""
     return top_words_first_seen(segment_cars(read_listings(spark, data_dir)))
 
 
 def segment_top_words_custom_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's top three words after removing the users' own stop-word lists."""
+    """Each segment's top words when the ``stop_words`` table replaces the built-in fillers.
+
+    The counts of kept and removed occurrences show how much of the text the lists take away.
+    """
     cars = segment_cars(read_listings(spark, data_dir))
     return top_words_without(cars, read_table(spark, data_dir, "stop_words"))
 
 
 def segment_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that set each segment apart, since the most frequent ones are alike everywhere."""
+    """The three words most typical of each segment: frequent there and rare elsewhere."""
     return distinctive_words(segment_cars(read_listings(spark, data_dir)))
 
 
 def listing_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top three words of each single description, as keywords for the listing."""
+    """Keywords for every sighting: the three most used words of its own description."""
     return with_keywords(read_listing_texts(spark, data_dir).select(*SIGHTING, "description")).distinct()
 
 
 def model_report_with_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both reports in one, per make and model: prices, years, cities, days on market and top words."""
+    """The price report of the listings, with each model's cities, mean days on market and top words."""
     return describe_models(price_cars(read_listings(spark, data_dir)))

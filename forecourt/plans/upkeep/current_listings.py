@@ -86,7 +86,10 @@ def refresh_segments(store: BatchStore, batch_id: str, listings: DataFrame) -> b
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored current listings after the whole update feed has been merged into the crawl."""
+    """The current state of every live listing, after merging the feed into the crawl batch by batch.
+
+    ``as_of`` and ``update_id`` tell which version won. The order of arrival makes no difference.
+    """
     store = BatchStore(spark, fresh_path(spark, "current_listings"))
     add_crawl_batch(store, "crawl", read_listings(spark, data_dir))
     for batch_id, batch in time_batches(read_table(spark, data_dir, "listing_updates"), "received_at").items():
@@ -95,7 +98,10 @@ def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments of a stored report that the feed's price changes, moves and removals alter."""
+    """The inserts, updates and deletes that bring the crawl's stored segment figures up to date.
+
+    Each changed segment comes with its cars, models and summed days before and after the feed.
+    """
     listings, updates = read_listings(spark, data_dir), read_table(spark, data_dir, "listing_updates")
     store = BatchStore(spark, fresh_path(spark, "segment_figures"))
     refresh_segments(store, "crawl", live_listings(latest_versions(crawled_versions(listings))))

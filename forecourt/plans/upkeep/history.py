@@ -75,10 +75,10 @@ def _read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's price history as a written table of periods of validity."""
+    """The periods during which each listing asked one price, from the crawl and the feed together."""
     return write_table(price_periods(_read_versions(spark, data_dir)), fresh_path(spark, "price_history"))
 
 
 def month_end_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price report as the market stood at the end of each month."""
+    """Each model's cars and prices among the listings that were live when a UTC month ended."""
     return month_end_statistics(_read_versions(spark, data_dir))

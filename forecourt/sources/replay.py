@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,4 +40,4 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         folder = fresh_path(spark, f"{table}_arrivals")
         file_count = batches * max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
         rows.repartition(file_count).write.parquet(folder)
-    return read_arrivals(spark, folder, table, math.ceil(file_count / batches))
+    return read_arrivals(spark, folder, table, file_count // batches)

@@ -84,10 +84,13 @@ def _start_per_listing(
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price cut in the feed, and whether it moves the car into a lower band."""
+    """The updates that lowered a listing's price, with both prices and bands, after streaming the feed."""
     return replay_into_store(spark, data_dir, "listing_updates", start_price_drops).read("report")
 
 
 def stream_time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True time on market: each new offer in the feed with its removal within 90 days."""
+    """Each added offer with its removal, if one follows within 90 days, after streaming the feed.
+
+    Unlike days on market, which is a snapshot, this tells how long an offer lasted in the end.
+    """
     return replay_into_store(spark, data_dir, "listing_updates", start_time_to_removal).read("report")

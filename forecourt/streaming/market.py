@@ -93,12 +93,15 @@ def _add_stock(stock: DataFrame) -> DataFrame:
 
 
 def stream_daily_band_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and changed offers per day and price band, without redeliveries and late updates."""
+    """Adds, changes and their prices per UTC day and band, after streaming the whole feed.
+
+    An update that took over 48 hours to arrive goes to a side table instead.
+    """
     updates, folder = replay_table(spark, data_dir, "listing_updates"), fresh_path(spark, "stream")
     await_all([start_daily_band_volume(updates, folder), start_late_updates(updates, folder)])
     return BatchStore(spark, folder).read("report")
 
 
 def stream_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock per segment after all cars of the feed have been added, repriced, moved and removed."""
+    """The cars in stock and their mean price per segment, after streaming the whole feed."""
     return replay_into_store(spark, data_dir, "listing_updates", start_current_inventory).read("report")

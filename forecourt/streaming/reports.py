@@ -91,5 +91,5 @@ def stream_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top words of new offers per price band, over two-week windows that advance weekly."""
+    """New offers and their top words per band and sliding fortnight, after streaming the whole feed."""
     return replay_into_store(spark, data_dir, "listing_updates", start_window_top_words).read("report")

@@ -221,6 +221,11 @@ def test_an_output_that_holds_the_input_is_refused(run, price_file):
     assert price_file.exists()
 
 
+def test_an_output_inside_the_input_is_refused(run, price_file):
+    with pytest.raises(ValueError, match="would become part of the input"):
+        run("price-report", price_file.parent, target=price_file.parent / "report")
+
+
 def test_an_unknown_format_is_refused_before_writing(run, price_file, taken_output):
     with pytest.raises(SystemExit):
         run("listings-price-report", price_file, "--format", "xml")

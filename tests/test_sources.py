@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,15 @@ def test_garbled_records_are_read_whole_or_in_pieces(any_spark, tmp_path):
     assert_same_rows(CsvFiles(any_spark, str(tmp_path)).by_name(["a", "b", "c"]).drop("source"), expected)
 
 
+def test_no_quoting_mistake_swallows_the_next_record(spark, tmp_path):
+    texts = ("".join(characters) for length in range(7) for characters in product('a", ', repeat=length))
+    lines = [f"{number},{text}\n" for number, text in enumerate(texts)]
+    closed = [line for line in lines if len(list(csv.reader([line, "next\n"]))) == 2]
+    (tmp_path / "cars.csv").write_text("".join(["number,text\n", *closed]))
+    numbers = CsvFiles(spark, str(tmp_path)).by_name(["number"]).drop("source")
+    assert_same_rows(numbers, [(line.partition(",")[0],) for line in closed])
+
+
 def test_a_stray_quote_inside_a_field_opens_nothing(any_spark, tmp_path):
     (tmp_path / "cars.csv").write_text("a,b\n" + '1,17" rims\n2,"two\nlines"\n' * 100)
     expected = [("1", '17" rims'), ("2", "two\nlines")] * 100
