@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from forecourt import queries
+from forecourt.files import OutputPathError
 from forecourt.plans import ad_hoc
 from forecourt.plans.extract import cleaning, end_to_end
 from forecourt.plans.learning import predictors
@@ -56,7 +57,7 @@ _OPTIONS = {
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
-        "help": "promise that no record spans lines, so that large files are read in place by many tasks",
+        "help": "promise that no record spans lines, which saves searching large files for one",
     },
     "--statement": {"required": True, "help": "a SELECT statement over the view cars"},
     "--infer-types": {"action": "store_true", "help": "offer all of the files' columns, with guessed types"},
@@ -95,7 +96,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    COMMANDS[command].run(build_session(f"forecourt {command}"), **arguments)
+    try:
+        COMMANDS[command].run(build_session(f"forecourt {command}"), **arguments)
+    except OutputPathError as refusal:
+        raise SystemExit(f"forecourt: {refusal}") from None
 
 
 def _query_list() -> str:

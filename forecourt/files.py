@@ -9,6 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+class OutputPathError(ValueError):
+    """A job refuses to write where it was told to. Nothing has been changed."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -22,16 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output path is taken."""
     if exists(spark, path):
-        raise FileExistsError(f"Output path already exists: {path}")
+        raise OutputPathError(f"Output path already exists: {path}")
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Fail if replacing the output would destroy the input, or if the next run would read it as input."""
     source, target = (_absolute(spark, path) for path in (input_path, output_path))
     if source.startswith(target):
-        raise ValueError(f"The output {output_path} would replace the input {input_path}")
+        raise OutputPathError(f"The output {output_path} would replace the input {input_path}")
     if target.startswith(source):
-        raise ValueError(f"The output {output_path} would become part of the input {input_path}")
+        raise OutputPathError(f"The output {output_path} would become part of the input {input_path}")
 
 
 def _absolute(spark: SparkSession, path: str) -> str:

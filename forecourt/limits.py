@@ -5,6 +5,7 @@ Each limit is a session setting. Results never depend on them, only the plan doe
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,8 +26,13 @@ BROADCAST_BYTES = Limit("spark.forecourt.broadcastBytes", 64 << 20)
 # Most rows that one task takes on as a unit: graph edges, a group's prices, a file's lines.
 TASK_ROWS = Limit("spark.forecourt.taskRows", 250_000)
 
-# Largest multi-line CSV file that one task reads. Larger ones are first cut between records.
+# Largest multi-line CSV file that one task ever reads. Larger ones are first cut between records.
 WHOLE_FILE_BYTES = Limit("spark.forecourt.wholeFileBytes", 1 << 30)
 
 # Largest stored table that a batch rewrites in full. Larger ones get a patch beside them.
 REWRITE_BYTES = Limit("spark.forecourt.rewriteBytes", 1 << 30)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and to give none more than ``TASK_ROWS`` of the rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.of(spark)))

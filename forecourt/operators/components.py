@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.limits import TASK_ROWS
+from forecourt.limits import TASK_ROWS, tasks_for
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import materialize, store
 from forecourt.session import ship_with_tasks
@@ -30,9 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of the same type without nulls. Direction and repeats do not matter.
     """
     spark = links.sparkSession
-    task_rows = TASK_ROWS.of(spark)
     edges = store(links.toDF("a", "b").where("a != b").distinct())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(edges.rows / task_rows))
+    tasks = tasks_for(spark, edges.rows)
     levels: list[DataFrame] = []
     while tasks > 1:
         labelled = _label_shares(edges.frame.repartitionByRange(tasks, "a", "b"), seed=len(levels))
@@ -41,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = materialize(labelled.groupBy("node").agg(labels.alias("labels")))
         levels.append(nodes.selectExpr("node", "labels[0] AS label"))
         edges = store(nodes.selectExpr("labels[0] AS a", "explode(labels) AS b").where("a != b").distinct())
-        tasks = math.ceil(edges.rows / task_rows)
+        tasks = math.ceil(edges.rows / TASK_ROWS.of(spark))
 
     # The loop has ended, so the contracted graph fits one task.
     components = _label_shares(edges.frame.coalesce(1), seed=len(levels)).select("node", "component")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.limits import TASK_ROWS
+from forecourt.limits import TASK_ROWS, tasks_for
 from forecourt.scratch import store
 
 SALT = "_salt"
@@ -38,7 +37,7 @@ class Spread:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Spread:
         """Count the rows in one pass that reads only the key columns."""
         spark = rows.sparkSession
-        cores, task_rows = spark.sparkContext.defaultParallelism, TASK_ROWS.of(spark)
+        cores = spark.sparkContext.defaultParallelism
         most_tasks = max(_MOST_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
         bucket = F.pmod(F.xxhash64(*typed_keys), _BUCKETS_PER_TASK * most_tasks)
@@ -46,8 +45,8 @@ class Spread:
         size = F.col("count")
         sizes = store(rows.groupBy(bucket.alias("_bucket")).count(), total=F.sum(size), largest=F.max(size))
         total, largest = sizes.figures["total"] or 0, sizes.figures["largest"] or 0
-        tasks = min(max(cores, math.ceil(total / task_rows)), most_tasks)
-        hot_above = max(total / tasks / 2, min(_NEGLIGIBLE_ROWS, task_rows))
+        tasks = min(tasks_for(spark, total), most_tasks)
+        hot_above = max(total / tasks / 2, min(_NEGLIGIBLE_ROWS, TASK_ROWS.of(spark)))
         if largest <= hot_above:
             return cls(bucket, tasks, None)
         salts = F.ceil(size / total * tasks * _SALTED_PARTS_PER_TASK)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.limits import tasks_for
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL_YEAR, having
-from forecourt.scratch import materialize, store
+from forecourt.scratch import store
 from forecourt.sources.tables import read_listings
 
 
@@ -21,7 +21,7 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    cells = materialize(
+    cells = store(
         cars.where("price > 0")
         .groupBy("city", *MODEL_YEAR)
         .agg(F.count("*").alias("cars"), F.sum("price").alias("price_sum"), F.sum(F.ln("price")).alias("log_sum"))
@@ -29,7 +29,8 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     residuals, weights = F.sum(F.col("log_sum") - F.col("cars") * F.col("effect")), F.sum("cars")
     same_type = Window.partitionBy(*MODEL_YEAR)
     type_effect = residuals.over(same_type) / weights.over(same_type)
-    by_type = cells.repartition(*MODEL_YEAR).sortWithinPartitions(*MODEL_YEAR).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = tasks_for(cars.sparkSession, cells.rows)
+    by_type = cells.frame.repartition(tasks, *MODEL_YEAR).sortWithinPartitions(*MODEL_YEAR).persist()
     try:
         with_city_effect = by_type.withColumn("effect", F.lit(0.0))
         for _ in range(sweeps):
@@ -38,7 +39,8 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
             with_city_effect = lookup_join(by_type, city_effects, ["city"])
     finally:
         by_type.unpersist()
-    totals = cells.groupBy("city").agg(weights.alias("car_count"), (F.sum("price_sum") / weights).alias("avg_price"))
+    mean_price = F.sum("price_sum") / weights
+    totals = cells.frame.groupBy("city").agg(weights.alias("car_count"), mean_price.alias("avg_price"))
     return totals.join(city_effects.frame.select("city", F.exp("effect").alias("price_index")), "city")
 
 

@@ -28,7 +28,8 @@ from forecourt.sources.sinks import require_format
 from forecourt.sources.tables import read_as, read_listings, use_all_cores
 
 _HASHED_TERMS = 1 << 16
-_SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-4}
+# Each iteration is a pass over the training rows, and held-out accuracy levels off after about this many.
+_SOLVER = {"standardization": False, "maxIter": 15, "tol": 1e-4}
 # Every fifth listing is scored but never learned from, with all its sightings, to measure quality.
 _HELD_OUT_EVERY = 5
 

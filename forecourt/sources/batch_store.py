@@ -129,6 +129,8 @@ class BatchStore:
         tables = self._tables(previous)
         with short_lived_tables(self._spark):
             work(tables)
+        if self._last_marker()["version"] != previous["version"]:
+            raise RuntimeError(f"Another job has written to {self._folder} meanwhile; apply batch {batch_id} again")
         marker = {"version": previous["version"] + 1, "tables": tables.entries}
         files.write_marker(self._spark, f"{self._folder}/_batches/{marker['version']:012d}={batch_name}", marker)
         # The previous version stays for readers that are still at it. Folders of earlier runs always stay.

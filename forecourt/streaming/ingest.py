@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.parsing import PRICE_FIELDS, parse_price_lines
-from forecourt.scratch import fresh_path
-from forecourt.sources.replay import replay_table
 from forecourt.sources.sinks import read_written
-from forecourt.streaming.runner import await_all, start_appending
+from forecourt.streaming.runner import replay, start_appending
 
 CARS_SCHEMA = "file_id bigint, line_no bigint, make_name string, model_name string, price double, year int"
 
@@ -37,6 +35,5 @@ def _judged(lines: DataFrame) -> DataFrame:
 
 def stream_price_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of typed rows after all price lines have been streamed through validation."""
-    lines, folder = replay_table(spark, data_dir, "price_lines"), fresh_path(spark, "ingest")
-    await_all([start_car_ingest(lines, folder), start_quarantine(lines, folder)])
+    folder = replay(spark, data_dir, "price_lines", start_car_ingest, start_quarantine)
     return read_written(spark, f"{folder}/cars", "parquet", CARS_SCHEMA)

@@ -19,7 +19,7 @@ from forecourt.functions.numbers import is_positive
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.skew import is_skewed
 from forecourt.sources.batch_store import Tables
-from forecourt.streaming.runner import replay_into_store, start_into_store
+from forecourt.streaming.runner import replayed_report, start_into_store
 
 
 def price_cuts(updates: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _start_per_listing(
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that lowered a listing's price, with both prices and bands, after streaming the feed."""
-    return replay_into_store(spark, data_dir, "listing_updates", start_price_drops).read("report")
+    return replayed_report(spark, data_dir, "listing_updates", start_price_drops)
 
 
 def stream_time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,4 @@ def stream_time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike days on market, which is a snapshot, this tells how long an offer lasted in the end.
     """
-    return replay_into_store(spark, data_dir, "listing_updates", start_time_to_removal).read("report")
+    return replayed_report(spark, data_dir, "listing_updates", start_time_to_removal)

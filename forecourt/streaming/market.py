@@ -12,10 +12,8 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import SEGMENT, having, with_band
 from forecourt.operators.ranking import first_row
 from forecourt.operators.versions import feed_versions, latest_versions
-from forecourt.scratch import fresh_path
-from forecourt.sources.batch_store import BatchStore, Tables
-from forecourt.sources.replay import replay_table
-from forecourt.streaming.runner import await_all, replay_into_store, start_appending, start_into_store
+from forecourt.sources.batch_store import Tables
+from forecourt.streaming.runner import replayed_report, start_appending, start_into_store
 
 LATE_AFTER_HOURS = 48
 
@@ -97,11 +95,9 @@ def stream_daily_band_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An update that took over 48 hours to arrive goes to a side table instead.
     """
-    updates, folder = replay_table(spark, data_dir, "listing_updates"), fresh_path(spark, "stream")
-    await_all([start_daily_band_volume(updates, folder), start_late_updates(updates, folder)])
-    return BatchStore(spark, folder).read("report")
+    return replayed_report(spark, data_dir, "listing_updates", start_daily_band_volume, start_late_updates)
 
 
 def stream_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars in stock and their mean price per segment, after streaming the whole feed."""
-    return replay_into_store(spark, data_dir, "listing_updates", start_current_inventory).read("report")
+    return replayed_report(spark, data_dir, "listing_updates", start_current_inventory)

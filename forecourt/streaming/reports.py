@@ -18,7 +18,7 @@ from forecourt.operators.ranking import first_row, in_rank_order
 from forecourt.operators.tallies import TALLY_FIGURES, report_from_tally, tally
 from forecourt.operators.terms import leading_rows, word_rows
 from forecourt.sources.batch_store import Tables
-from forecourt.streaming.runner import replay_into_store, start_into_store
+from forecourt.streaming.runner import replayed_report, start_into_store
 
 _WINDOW = ("window_start", "band")
 
@@ -82,14 +82,14 @@ def _start_from_leaders(
 
 def stream_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price report after all listings have been streamed into it."""
-    return replay_into_store(spark, data_dir, "listings", start_price_report).read("report")
+    return replayed_report(spark, data_dir, "listings", start_price_report)
 
 
 def stream_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live segment report after all listings have been streamed into it."""
-    return replay_into_store(spark, data_dir, "listings", start_segment_report).read("report")
+    return replayed_report(spark, data_dir, "listings", start_segment_report)
 
 
 def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """New offers and their top words per band and sliding fortnight, after streaming the whole feed."""
-    return replay_into_store(spark, data_dir, "listing_updates", start_window_top_words).read("report")
+    return replayed_report(spark, data_dir, "listing_updates", start_window_top_words)

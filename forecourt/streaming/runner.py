@@ -12,6 +12,8 @@ from forecourt.session import defaults
 from forecourt.sources.batch_store import BatchStore, Tables
 from forecourt.sources.replay import replay_table
 
+Start = Callable[[DataFrame, str], StreamingQuery]
+
 # Word counts and the ids seen so far grow without bound, and Spark's default state store lives in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,10 +66,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay_into_store(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, str], StreamingQuery]
-) -> BatchStore:
-    """Run a streaming job over a whole table and return the store it leaves."""
-    folder = fresh_path(spark, "stream")
-    await_all([start(replay_table(spark, data_dir, table), folder)])
-    return BatchStore(spark, folder)
+def replay(spark: SparkSession, data_dir: str, table: str, *starts: Start) -> str:
+    """Run streams over a whole table and return the folder that they have written."""
+    stream, folder = replay_table(spark, data_dir, table), fresh_path(spark, "stream")
+    # Every state partition costs a commit per batch, and Spark cannot merge small ones as it does for tables.
+    with defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        queries = [start(stream, folder) for start in starts]
+    await_all(queries)
+    return folder
+
+
+def replayed_report(spark: SparkSession, data_dir: str, table: str, *starts: Start) -> DataFrame:
+    """The stored ``report`` that streams leave after running over a whole table."""
+    return BatchStore(spark, replay(spark, data_dir, table, *starts)).read("report")

@@ -47,6 +47,17 @@ def test_an_interrupted_batch_leaves_no_trace_and_can_run_again(spark, tmp_path)
     assert_same_rows(store.read("totals"), [(0, 2), (1, 1)])
 
 
+def test_a_batch_that_another_writer_overtook_is_refused(spark, tmp_path):
+    def overtaken(tables: Tables) -> None:
+        one_car_per_key(spark, 2)(tables)
+        BatchStore(spark, str(tmp_path)).apply("fast", one_car_per_key(spark, 1))
+
+    store = BatchStore(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another job"):
+        store.apply("slow", overtaken)
+    assert_same_rows(store.read("totals"), [(0, 1)])
+
+
 def test_small_batches_do_not_rewrite_a_large_table(large_scale_spark, tmp_path):
     store = BatchStore(large_scale_spark, str(tmp_path))
     sizes, still_in_use = [100, 2, 40, 1], []

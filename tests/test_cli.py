@@ -210,19 +210,19 @@ def test_merged_batches_export_like_the_named_query(run, odd_dir, tmp_path, outp
     "command", ["price-comma-lines", "price-tab-lines", "segment-ascii-lines", "segment-padded-lines"]
 )
 def test_text_reports_leave_an_existing_output_alone(run, price_file, taken_output, command):
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already exists"):
         run(command, price_file)
     assert [path.name for path in taken_output.iterdir()] == ["part-old"]
 
 
 def test_an_output_that_holds_the_input_is_refused(run, price_file):
-    with pytest.raises(ValueError, match="would replace the input"):
+    with pytest.raises(SystemExit, match="would replace the input"):
         run("price-report", price_file, target=price_file.parent)
     assert price_file.exists()
 
 
 def test_an_output_inside_the_input_is_refused(run, price_file):
-    with pytest.raises(ValueError, match="would become part of the input"):
+    with pytest.raises(SystemExit, match="would become part of the input"):
         run("price-report", price_file.parent, target=price_file.parent / "report")
 
 
