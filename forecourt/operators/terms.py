@@ -32,6 +32,25 @@ def count_words(cars: DataFrame, keys: Sequence[str], rule: WordRule = STANDARD_
     return word_rows(texts, rule).groupBy(*keys, "word").agg(F.count("word").alias("occurrences"))
 
 
+def count_words_in_order(
+    cars: DataFrame, keys: Sequence[str], order: Sequence[str], rule: WordRule = STANDARD_WORDS
+) -> DataFrame:
+    """Like ``count_words``, with the place at which each word is ``first_seen`` when cars are read in ``order``.
+
+    Spark would sort all word rows to find the least of a place with several parts. So each task reads
+    its descriptions in order and notes where it first meets a word, and only those places are compared.
+    """
+    place = (*order, "position")
+    return (
+        word_rows(gather_groups(cars, keys, *order, "description", order=order), rule)
+        .withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
+        .groupBy(*keys, "word", "task")
+        .agg(F.count("word").alias("occurrences"), *(F.min_by(part, "turn").alias(part) for part in place))
+        .groupBy(*keys, "word")
+        .agg(F.sum("occurrences").alias("occurrences"), F.min(F.struct(*place)).alias("first_seen"))
+    )
+
+
 def leading_rows(counts: DataFrame, keys: Sequence[str], k: int = TOP_WORDS) -> DataFrame:
     """Per group, the rows with a null word, which share ``rank`` 1, and then the ``k`` most frequent words.
 

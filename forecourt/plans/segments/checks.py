@@ -1,4 +1,4 @@
-"""What the segment report's choices cost: strict parsing, missing days, rounding and the word rule."""
+"""What the segment report's choices change: the reader, missing days, rounding, the word rule and ties."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import rounded_mean
 from forecourt.functions.text import SHORT_LIST_WORDS, STANDARD_WORDS, is_plain_ascii
-from forecourt.operators.listings import SEGMENT, segment_cars, with_band
+from forecourt.operators.listings import SEGMENT, SIGHTING, segment_cars, with_band
 from forecourt.operators.parsing import SEGMENT_FIELDS, parse_segment_lines, with_header_flag
 from forecourt.operators.ranking import top_rows
-from forecourt.operators.terms import TOP_WORDS, count_words
+from forecourt.operators.terms import TOP_WORDS, count_words, count_words_in_order, top_lists
 from forecourt.plans.segments.readers import cars_by_header, cars_by_position
+from forecourt.scratch import materialize
 from forecourt.sources.csv_files import CsvFiles
 from forecourt.sources.line_tables import table_as_files
 from forecourt.sources.tables import read_listings, read_table, use_all_cores
@@ -106,6 +107,16 @@ def compare_word_rules(cars: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return finalists.selectExpr(*SEGMENT, *lists).where(differ)
 
 
+def compare_tie_rules(cars: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """The segments whose top words differ between settling ties by code point and by reading order."""
+    counts = materialize(count_words_in_order(cars, SEGMENT, SIGHTING))
+    by_code_point, by_reading_order = (
+        top_lists(counts, SEGMENT, "word", k, ties).select(*SEGMENT, F.col("top_words").alias(name))
+        for name, ties in (("code_point_words", []), ("first_seen_words", ["first_seen"]))
+    )
+    return by_code_point.join(by_reading_order, list(SEGMENT)).where("code_point_words != first_seen_words")
+
+
 def segment_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict parser's verdict on each line of the segment files, with the values of the good ones.
 
@@ -137,3 +148,11 @@ def segment_days_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three top lists of each segment on which the reports' word rules disagree."""
     return compare_word_rules(segment_cars(read_listings(spark, data_dir)))
+
+
+def tie_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two top lists of each segment in which the rule for equally frequent words matters.
+
+    Tools that count words in the order they meet them will differ from the segment report here.
+    """
+    return compare_tie_rules(segment_cars(read_listings(spark, data_dir)))

@@ -14,7 +14,7 @@ from forecourt.operators.listings import MODEL, SEGMENT, SIGHTING, price_cars, s
 from forecourt.operators.price_totals import price_statistics
 from forecourt.operators.ranking import in_rank_order, top_rows
 from forecourt.operators.skew import gather_groups
-from forecourt.operators.terms import TOP_WORDS, count_words, leading_rows, top_lists, word_rows
+from forecourt.operators.terms import TOP_WORDS, count_words, count_words_in_order, leading_rows, top_lists, word_rows
 from forecourt.scratch import store
 from forecourt.sources.tables import read_listing_texts, read_listings, read_table
 
@@ -36,22 +36,8 @@ def word_frequencies(cars: DataFrame, keys: Sequence[str] = SEGMENT, rule: WordR
 
 
 def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: int = TOP_WORDS) -> DataFrame:
-    """Top words per segment, with ties going to the word met first when reading by listing and crawl time.
-
-    Spark would sort all word rows to find the least of a place with three parts. So each task reads
-    its descriptions in order and notes where it first meets a word, and only those places are compared.
-    """
-    place = (*SIGHTING, "position")
-    texts = gather_groups(cars, SEGMENT, *SIGHTING, "description", order=SIGHTING)
-    counts = (
-        word_rows(texts, rule)
-        .withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
-        .groupBy(*SEGMENT, "word", "task")
-        .agg(F.count("word").alias("occurrences"), *(F.min_by(part, "turn").alias(part) for part in place))
-        .groupBy(*SEGMENT, "word")
-        .agg(F.sum("occurrences").alias("occurrences"), F.min(F.struct(*place)).alias("first_seen"))
-    )
-    return top_lists(counts, SEGMENT, "word", k, ties=["first_seen"])
+    """Top words per segment, with ties going to the word met first when reading by listing and crawl time."""
+    return top_lists(count_words_in_order(cars, SEGMENT, SIGHTING, rule), SEGMENT, "word", k, ties=["first_seen"])
 
 
 def top_words_without(cars: DataFrame, stop_words: DataFrame, k: int = TOP_WORDS) -> DataFrame:

@@ -58,6 +58,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         segment_checks.segment_reader_reconciliation,
         segment_checks.segment_days_policies,
         segment_checks.word_rule_reconciliation,
+        segment_checks.tie_rule_reconciliation,
         breakdowns.segment_cube,
         breakdowns.slow_listings,
     ),
