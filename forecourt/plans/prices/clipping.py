@@ -47,8 +47,9 @@ def clip_prices(cars: DataFrame, deviations: float = 3.0) -> DataFrame:
 def _clip(prices: np.ndarray, copies: np.ndarray, reach: float) -> tuple:
     total, passes = copies.sum(), 0
     while len(prices) > 1:
-        # Working on a unit range keeps the squares of absurd prices finite.
-        scaled = (prices - prices[0]) / (prices[-1] - prices[0])
+        # Scaling by a power of two is exact, and keeps the squares of absurd prices finite.
+        _, exponent = np.frexp(np.abs(prices).max())
+        scaled = np.ldexp(prices, -exponent) - np.ldexp(prices[0], -exponent)
         distance = np.abs(scaled - np.average(scaled, weights=copies))
         keep = distance <= reach * np.sqrt((copies * distance**2).sum() / (copies.sum() - 1))
         if keep.all():

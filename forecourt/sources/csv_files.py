@@ -30,6 +30,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A long description that has lost its quotes can exceed Spark's default, which would fail the whole job.
+_MOST_FIELDS = 250_000
+
 # Up to these sizes one task reads a file faster than it could be searched for line breaks, or cut.
 _NOT_WORTH_SEARCHING = 8 << 20
 _NOT_WORTH_CUTTING = 128 << 20
@@ -114,7 +117,7 @@ class CsvFiles:
         scan = (
             self._spark.read.schema(", ".join(f"{name} string" for name in [*names, "ragged_record"]))
             .options(**DIALECT, header=skip_header, multiLine=multiline, recursiveFileLookup=True)
-            .options(columnNameOfCorruptRecord="ragged_record", columnPruning=False)
+            .options(columnNameOfCorruptRecord="ragged_record", columnPruning=False, maxColumns=_MOST_FIELDS)
             .csv(path)
         )
         if up_to_bytes is not None:

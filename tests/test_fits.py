@@ -48,8 +48,12 @@ def test_clipping_equals_exact_arithmetic(any_spark, odd_dir):
     assert_same_rows(clipped_price_stats(any_spark, odd_dir), expected)
 
 
-def test_clipping_keeps_a_price_on_the_limit_and_survives_an_absurd_one(spark):
-    models = {"on the limit": [100.0] * 17 + [97.0, 103.0], "absurd": [5.0, 6.0] * 10 + [1e300]}
+def test_clipping_keeps_a_price_on_the_limit_and_survives_absurd_ones(spark):
+    models = {
+        "on the limit": [100.0] * 17 + [97.0, 103.0],
+        "absurd": [5.0, 6.0] * 10 + [1e300],
+        "wider than a double": [5.0, 6.0] * 10 + [1.7e308, -1.7e308],
+    }
     rows = [("Arvo", model, price) for model, prices in models.items() for price in prices]
     result = clip_prices(spark.createDataFrame(rows, "make_name string, model_name string, price double"))
     assert_same_rows(result, [("Arvo", model, *clipped(prices)) for model, prices in models.items()])

@@ -55,6 +55,11 @@ def test_no_quoting_mistake_swallows_the_next_record(spark, tmp_path):
     assert_same_rows(numbers, [(line.partition(",")[0],) for line in closed])
 
 
+def test_a_long_text_without_its_quotes_only_has_surplus_fields(spark, tmp_path):
+    (tmp_path / "cars.csv").write_text("a,b\n1," + "word," * 50_000 + "\n2,text\n")
+    assert_same_rows(CsvFiles(spark, str(tmp_path)).by_name(["a", "b"]).drop("source"), [("1", "word"), ("2", "text")])
+
+
 def test_a_stray_quote_inside_a_field_opens_nothing(any_spark, tmp_path):
     (tmp_path / "cars.csv").write_text("a,b\n" + '1,17" rims\n2,"two\nlines"\n' * 100)
     expected = [("1", '17" rims'), ("2", "two\nlines")] * 100
