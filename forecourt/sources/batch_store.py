@@ -34,7 +34,11 @@ class Merged(NamedTuple):
 
 
 class Tables:
-    """The tables of a store at one version. Changes become visible to others when the batch ends."""
+    """The tables of a store at one version. Changes become visible to others when the batch ends.
+
+    A large table may have two companions: ``<name>.keys`` lists the keys whose rows are outdated, and
+    ``<name>.patch`` holds their current rows. Keys must not be null.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, entries: dict[str, Any], new_part: Callable[[str], str]):
         self._spark = spark
@@ -93,12 +97,11 @@ class Tables:
         patched = sum(self.entries[part]["size"] for part in (f"{name}.patch", f"{name}.keys") if part in self)
         return size <= REWRITE_BYTES.of(self._spark) or patched > _LARGEST_PATCH_SHARE * size
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame) -> None:
         part = self._new_part(name)
         written = store(rows, f"{self._folder}/{part}")
         schema = written.frame.schema.jsonValue()
         self.entries[name] = {"part": part, "rows": written.rows, "size": written.size, "schema": schema}
-        return written.frame
 
     def _stored(self, name: str) -> Stored:
         if name not in self:

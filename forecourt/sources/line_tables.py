@@ -30,7 +30,7 @@ def table_as_files(spark: SparkSession, data_dir: str, name: str, multiline: boo
 
 
 def table_as_loose_lines(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Like ``table_as_files``, for jobs that judge every line alone: the lines need not be put in order."""
+    """Like ``table_as_files``, for jobs that parse every line alone: the lines need not be put in order."""
     folder = fresh_path(spark, name)
     use_all_cores(read_table(spark, data_dir, name).select("line")).write.text(folder)
     return folder

@@ -13,6 +13,7 @@ from forecourt.operators.listings import SEGMENT, having, with_band
 from forecourt.operators.ranking import first_row
 from forecourt.operators.versions import feed_versions, latest_versions
 from forecourt.sources.batch_store import Tables
+from forecourt.streaming.redeliveries import first_deliveries
 from forecourt.streaming.runner import replayed_report, start_appending, start_into_store
 
 LATE_AFTER_HOURS = 48
@@ -23,7 +24,7 @@ _DAY = ("day", "band")
 def start_daily_band_volume(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a ``report`` of added and changed offers per UTC day and band, without redeliveries and late updates."""
     offers = with_band(having(updates.where(~_is_late() & F.col("op").isin("add", "change")), "price"))
-    once = offers.select("update_id", "updated_at", "op", "band", "price").dropDuplicates(["update_id"])
+    once = first_deliveries(offers.select("update_id", "updated_at", "op", "band", "price"))
     days = once.groupBy(utc_date("updated_at").alias("day"), "band").agg(
         F.count_if(F.col("op") == "add").alias("add_count"),
         F.count_if(F.col("op") == "change").alias("change_count"),
@@ -43,7 +44,7 @@ def start_daily_band_volume(updates: DataFrame, folder: str, every: str | None =
 
 def start_late_updates(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each update that came too late for the daily volume to the Parquet table ``<folder>/late``."""
-    return start_appending(updates.where(_is_late()).dropDuplicates(["update_id"]), folder, "late", every)
+    return start_appending(first_deliveries(updates.where(_is_late())), folder, "late", every)
 
 
 def _is_late() -> Column:
@@ -67,8 +68,7 @@ def start_current_inventory(updates: DataFrame, folder: str, every: str | None =
         else:
             leaving = _stock(lookup_join(earlier, states.touched, ["listing_id"], "semi"), -1)
             totals, touched = tables.merge("totals", _stock(states.rows, +1).unionByName(leaving), SEGMENT, _add_stock)
-        mean = "(double(nvl(sum(exact_sum), 0)) + nvl(sum(outsized_price * cars), 0)) / sum(cars) AS avg_price"
-        tables.replace("report", totals.groupBy(*SEGMENT).agg(F.sum("cars").alias("num_cars"), F.expr(mean)), touched)
+        tables.replace("report", _stock_report(totals), touched)
 
     versions = feed_versions(updates).select("listing_id", "as_of", "update_id", "removed", "city", "year", "price")
     return start_into_store(versions, folder, work, every)
@@ -90,6 +90,12 @@ def _add_stock(stock: DataFrame) -> DataFrame:
     return stock.groupBy(*SEGMENT, "outsized_price").agg(*sums).where("cars != 0")
 
 
+def _stock_report(totals: DataFrame) -> DataFrame:
+    cars, exact, outsized = F.sum("cars"), F.sum("exact_sum"), F.sum(F.col("outsized_price") * F.col("cars"))
+    mean = (F.zeroifnull(exact).cast("double") + F.zeroifnull(outsized)) / cars
+    return totals.groupBy(*SEGMENT).agg(cars.alias("num_cars"), mean.alias("avg_price"))
+
+
 def stream_daily_band_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds, changes and their prices per UTC day and band, after streaming the whole feed.
 

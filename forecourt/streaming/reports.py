@@ -18,6 +18,7 @@ from forecourt.operators.ranking import first_row, in_rank_order
 from forecourt.operators.tallies import TALLY_FIGURES, report_from_tally, tally
 from forecourt.operators.terms import leading_rows, word_rows
 from forecourt.sources.batch_store import Tables
+from forecourt.streaming.redeliveries import first_deliveries
 from forecourt.streaming.runner import replayed_report, start_into_store
 
 _WINDOW = ("window_start", "band")
@@ -44,7 +45,7 @@ def start_segment_report(listings: DataFrame, folder: str, every: str | None = N
 def start_window_top_words(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a ``report`` of new offers and their top words per band, over two weeks starting each Monday."""
     offers = with_band(having(updates.where("op = 'add'"), "price"))
-    once = offers.select("update_id", "updated_at", "band", "description").dropDuplicates(["update_id"])
+    once = first_deliveries(offers.select("update_id", "updated_at", "band", "description"))
     # Windows count from 1970-01-01 UTC, a Thursday.
     fortnight = F.window("updated_at", "14 days", "7 days", startTime="4 days")
     words = word_rows(once).withColumn("window_start", fortnight.getField("start"))

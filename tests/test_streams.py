@@ -12,6 +12,7 @@ from forecourt import cli
 from forecourt.sources.batch_store import BatchStore
 from forecourt.statements import all_statements
 from forecourt.streaming.jobs import STREAMS
+from forecourt.streaming.redeliveries import thin_out_copies
 from tests import odd_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
 
@@ -51,6 +52,12 @@ def test_a_stop_between_storing_and_checkpointing_doubles_nothing(spark, odd_dir
     assert_matches_statement(report, all_statements()[REPORTS[stream]], odd_dir)
 
 
+def test_a_heap_of_redeliveries_is_thinned_to_a_row_per_task(spark):
+    updates = spark.range(3000, numPartitions=4).selectExpr("IF(id % 3 = 0, -1, id) AS update_id")
+    others = [(update_id,) for update_id in range(3000) if update_id % 3]
+    assert_same_rows(thin_out_copies(updates), [(-1,)] * 4 + others)
+
+
 def test_each_late_update_is_set_aside_once(spark, tmp_path):
     for half in (0, 1):
         deliver_and_run(tmp_path, "daily-band-volume", half)
