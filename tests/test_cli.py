@@ -13,8 +13,10 @@ from forecourt import cli
 from forecourt.operators.parsing import PRICE_FIELDS, SEGMENT_FIELDS
 from forecourt.plans.extract import end_to_end
 from forecourt.queries import QUERIES
+from forecourt.sources.tables import table_path
+from forecourt.statements import all_statements
 from tests import odd_tables
-from tests.comparing import assert_same_rows, written_lines
+from tests.comparing import assert_matches_statement, assert_same_rows, written_lines
 
 COLUMNS = ("make_name", "model_name", "price", "year", "city", "daysonmarket", "description")
 # Nine cars whose reports are known. The descriptions are made up for the test.
@@ -95,6 +97,13 @@ def test_price_report_is_flat_in_csv(run, tmp_path, output):
     assert jeep == ["Jeep", "Renegade", "2", "100.0", "23141.0", "11620.5", "2017|2019"]
 
 
+def test_price_report_of_a_table_is_json_by_default(run, tmp_path, taken_output):
+    table = odd_tables.write_parquet(tmp_path / "cars.parquet", "listings", [dict(zip(COLUMNS, car)) for car in CARS])
+    run("listings-price-report", table)
+    models = {document["make_name"]: len(document["models"]) for document in documents(taken_output)}
+    assert models == {"Jeep": 1, "Land Rover": 3, "Mazda": 1, "Subaru": 1}
+
+
 def test_comma_lines(run, price_file, output, caplog):
     run("price-comma-lines", price_file)
     assert len(written_lines(output)) == 6
@@ -167,6 +176,13 @@ def test_cleaning_keeps_complete_rows(run, tmp_path, taken_output, command, head
     assert_same_rows(rows, [[str(car[COLUMNS.index(name)]) for name in header] for car in kept])
 
 
+def test_typed_load_keeps_every_record_and_names_its_bad_values(run, tmp_path, taken_output, caplog):
+    run("typed-load", write_cars(tmp_path / "extract.csv", extra_lines=" Arvo,Tel,call us,2019.0,Oxby,NA,text\n"))
+    (arvo,) = pq.read_table(taken_output, filters=[("make_name", "=", "Arvo")]).to_pylist()
+    assert (arvo["bad_columns"], arvo["band"], arvo["daysonmarket"]) == (["price", "year"], None, None)
+    assert "rows_with_bad_values=1 result_rows=10" in caplog.text
+
+
 def test_two_stage_job_restarts_without_cleaning_again(run, tmp_path, output, caplog, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -206,6 +222,14 @@ def test_merged_batches_export_like_the_named_query(run, odd_dir, tmp_path, outp
     assert_same_rows(documents(output), documents(tmp_path / "at_once"))
 
 
+def test_the_crawl_may_be_merged_after_the_feed(run, odd_dir, tmp_path, output):
+    for kind, table in (("feed", "listing_updates"), ("crawl", "listings")):
+        run(f"merge {kind}", table_path(odd_dir, table), "--batch-id", kind, target=tmp_path / "store")
+    run("export", tmp_path / "store", "--table", "listings", "--format", "parquet")
+    live = pq.read_table(output, columns=["listing_id", "update_id"], filters=[("removed", "=", False)])
+    assert_matches_statement(live, f"SELECT listing_id, update_id FROM ({all_statements()['listing_upsert']})", odd_dir)
+
+
 @pytest.mark.parametrize(
     "command", ["price-comma-lines", "price-tab-lines", "segment-ascii-lines", "segment-padded-lines"]
 )
