@@ -69,11 +69,11 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_priority = np.argsort(priority)
     nodes, priority = ends.dictionary.take(by_priority), priority[by_priority]
     a, b = np.split(np.argsort(by_priority)[codes], 2)
-    roots = _least_reachable(a, b, len(nodes))
+    roots = least_reachable(a, b, len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes.take(roots), "priority": priority[roots]})
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """Hook each tree onto its least neighbour and flatten the trees, until no edge joins two of them."""
     parent = np.arange(nodes)
     while (apart := parent[a] != parent[b]).any():
