@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.llm.texts import LOT_BYTES, Texts
@@ -55,11 +54,11 @@ def derived(function: TextFunction, schema: str, text: Column | str, *others: Co
     row_type = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(row_type)
 
-    def derive(*columns):
+    def derive(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([part.to_struct_array() for part in _by_lots(function, arrow_schema, columns)])
 
     # Behind a generator, the function runs once even if a later filter asks for its result.
-    return F.inline(F.array(F.arrow_udf(derive, row_type, ArrowUDFType.SCALAR)(text, *others)))
+    return F.inline(F.array(F.arrow_udf(derive, row_type)(text, *others)))
 
 
 def with_derived(documents: DataFrame, function: TextFunction, schema: str) -> DataFrame:

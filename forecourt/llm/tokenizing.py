@@ -22,6 +22,7 @@ _REMEMBERED_PIECES = 690_000
 _LONGEST_REMEMBERED = 32
 
 _ID_BYTES = 4
+_NOWHERE, _BETWEEN, _BEFORE = range(3)
 # UTF-8 for every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -40,8 +41,10 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
+        splits = self._splits.ravel().take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         cut = np.ones(len(texts.data) + 1, bool)
-        cut[1:-1] = self._splits.ravel().take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
+        cut[1:-1] = splits == _BETWEEN
+        cut[:-2] |= splits == _BEFORE
         cut[texts.offsets] = True
         edges = np.flatnonzero(cut)
         pieces = texts.cut_at(edges).dictionary_encode()
@@ -66,28 +69,28 @@ class Encoder:
 
 
 def _sure_splits(definition: dict) -> np.ndarray:
-    """For each two bytes, whether a text can be cut between them without changing its ids."""
+    """For each two bytes, where a text that holds them can be cut without changing its ids."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    splits = np.zeros((256, 256), bool)
+    splits = np.zeros((256, 256), np.uint8)
     if (
         definition.get("normalizer")
         or definition["model"].get("dropout")
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added)
     ):
         return splits
 
     codes = np.arange(256)
     visible, letter = (codes > 0x20) & (codes < 0x7F), ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z"))
     # A space joins the visible character after it, unless that may begin an added token.
-    splits[ord(" "), visible | (codes > 0xC0)] = True
-    splits[ord(" "), [*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+    splits[ord(" "), visible | (codes > 0xC0)] = _BEFORE
+    splits[ord(" "), [*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = _NOWHERE
     # White space never joins the character before it, and a run of letters ends at anything else.
-    splits[np.ix_(visible, list(b" \t\n\r"))] = True
-    splits[np.ix_(letter, visible & ~letter)] = True
+    splits[np.ix_(visible, list(b" \t\n\r"))] = _BETWEEN
+    splits[np.ix_(letter, visible & ~letter)] = _BETWEEN
     for token in added:
         for first, second in pairwise(token["content"].encode()):
-            splits[first, second] = False
+            splits[first, second] = _NOWHERE
     return splits
