@@ -25,6 +25,7 @@ _LEAN_ON_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _SALTED_PARTS_PER_TASK = 4
+_REUSED_BYTES = 24 << 20
 
 
 def checkpoint(frame: DataFrame, **figures: Column) -> Stored:
@@ -115,6 +116,9 @@ def repeat_rows(documents: DataFrame, wanted: DataFrame, key_columns: Sequence[s
 def _by_lots(
     function: TextFunction, schema: pa.Schema, columns: Sequence[pa.Array], lot_bytes: int = LOT_BYTES
 ) -> Iterator[pa.RecordBatch]:
+    # Once a block this large has been freed, glibc keeps freed memory at hand. Otherwise every lot would get its
+    # working arrays from the kernel page by page, which takes about a third of the time.
+    np.empty(_REUSED_BYTES, np.uint8)
     for rows, texts in Texts.of(columns[0]).in_lots(lot_bytes):
         result = function(texts, *(column[rows] for column in columns[1:]))
         yield pa.record_batch([_as_type(result[field.name], field.type) for field in schema], schema)

@@ -7,14 +7,14 @@ cut wherever that pattern is sure to split, and the ids of the pieces remembered
 from __future__ import annotations
 
 import json
-import os
+import re
+from array import array
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from forecourt.llm.arrays import offsets_of
 from forecourt.llm.texts import Texts, as_lists
 
 # About 130 MB per worker. Frequent pieces turn up early, so a full memory simply takes no more.
@@ -25,18 +25,21 @@ _ID_BYTES = 4
 _NOWHERE, _BETWEEN, _BEFORE = range(3)
 # UTF-8 for every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = [0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens, padding or truncation."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits = _sure_splits(json.loads(definition))
+        self._words_stand_alone, self._merge = self._splits.any(), self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -52,20 +55,21 @@ class Encoder:
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(edges, texts.offsets)]
 
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._ask_tokenizer([pieces[place].decode(errors="replace") for place in new])):
-            packed[place] = ids
-            if len(self._known) < _REMEMBERED_PIECES and len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[place]] = ids
+        packed = [ids or self._learn(piece) for piece, ids in zip(pieces, map(self._known.get, pieces))]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed))
         return as_lists(np.frombuffer(b"".join(packed), np.int32), sizes // _ID_BYTES)
 
-    def _ask_tokenizer(self, pieces: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        flat, edges = ids.flatten().to_numpy().tobytes(), _ID_BYTES * offsets_of(ids.value_lengths().to_numpy())
-        return [flat[start:stop] for start, stop in pairwise(edges.tolist())]
+    def _learn(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._words_stand_alone and _LATIN_WORD.fullmatch(text):
+            # The pattern would leave this piece whole, and matching it costs more than the merges do.
+            ids = [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_ALPHABET))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(self._known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
+            self._known[piece] = packed
+        return packed
 
 
 def _sure_splits(definition: dict) -> np.ndarray:
@@ -79,6 +83,7 @@ def _sure_splits(definition: dict) -> np.ndarray:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added)
+        or any(token["content"].isalpha() for token in added)
     ):
         return splits
 
