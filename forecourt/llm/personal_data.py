@@ -82,7 +82,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, thresho
     spans = F.array_compact(F.transform(F.sort_array(_candidates(F.col("row.text"))), judged))
     rows = documents.select(packed(documents, ["personal_data"]))
     # Behind a generator, the spans are found once however often later steps use them.
-    return rows.select("row.*", F.explode_outer(F.array(spans)).alias("personal_data"))
+    return rows.select("row", F.explode_outer(F.array(spans)).alias("personal_data")).select("row.*", "personal_data")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -37,14 +37,14 @@ def assert_balanced(plan: list[dict], weights: dict, budget: float, max_copies:
 
 def test_tilted_rates_meet_the_targets_and_become_copies(spark):
     documents = many_documents()
-    plan = records(plan_mix(frame(spark, documents), (3, 1, 2), budget=1.5))
+    plan = records(plan_mix(frame(spark, documents), (3, 1, 2), budget=1.1))
     assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter(
         (doc_id, len(plainly.words(text))) for doc_id, text, _ in documents
     )
-    assert_balanced(plan, dict(zip(["Z", "b", "hot", "tiny", "É", None], cycle((3, 1, 2)))), 1.5, 2)
+    assert_balanced(plan, dict(zip(["Z", "b", "hot", "tiny", "É", None], cycle((3, 1, 2)))), 1.1, 2)
     assert {row["copies"] for row in plan} == {0, 1, 2}
 
-    mixed = in_order(mix_sources(frame(spark, documents[::-1]).repartition(7), (3, 1, 2), budget=1.5))
+    mixed = in_order(mix_sources(frame(spark, documents[::-1]).repartition(7), (3, 1, 2), budget=1.1))
     assert Counter(row["doc_id"] for row in mixed) == Counter(r["doc_id"] for r in plan for _ in range(r["copies"]))
 
 
