@@ -25,6 +25,10 @@ def decode_line(line: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_ANY_FIELD), 1), _unquote)
 
 
+def count_fields(record: Column | str) -> Column:
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(_ANY_FIELD))
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     continued = F.concat(F.lit('"'), line) if starts_in_quotes else line

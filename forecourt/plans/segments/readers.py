@@ -26,7 +26,8 @@ def cars_by_position(files: CsvFiles, bands: PriceBands = BANDS) -> DataFrame:
     """
     width = len(SEGMENT_FIELDS)
     city, year, price, model, days, description = (F.get("fields", position) for position in range(width))
-    records = files.by_position(width).where(F.col("field_count") >= width - 1)
+    # Fields are costly to count, and need counting only where the days are empty.
+    records = files.by_position(width).where((days != "") | (F.col("field_count") >= width - 1))
     typed = records.select(
         trim(city).alias("city"),
         trim(year).alias("year"),

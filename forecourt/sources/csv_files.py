@@ -3,6 +3,9 @@
 Spark's CSV reader does the decoding. Two things are added around it. It takes the column names of
 all files from a single one, so fields are read by position and matched with each file's own header.
 And it gives a multi-line file to a single task, so an oversized file is first cut between records.
+
+However a file is read, a record ends at a line feed outside quotes, and a carriage return just before
+that belongs to the line end. Any other carriage return is data.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.files import list_files
-from forecourt.functions.csv_lines import decode_line, ends_in_quotes
+from forecourt.functions.csv_lines import count_fields, ends_in_quotes
 from forecourt.functions.text import trim
 from forecourt.limits import TASK_ROWS, WHOLE_FILE_BYTES
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import Stored, fresh_path, materialize, store
+from forecourt.sources.headers import read_headers, warn_of_headers
 from forecourt.sources.line_tables import file_id_of, write_pieces
-from forecourt.sources.text_files import header_lines, read_lines
+from forecourt.sources.text_files import read_lines
 
 # Quotes are doubled, a backslash is an ordinary character, and padding is data.
 DIALECT = {
@@ -54,36 +58,40 @@ class CsvFiles:
         return self._files.frame.select("source", "header")
 
     def by_position(self, width: int) -> DataFrame:
-        """All records, headers too: ``source``, ``field_count`` and the first ``width`` ``fields``.
+        """All records but blank ones, headers too: ``source``, ``field_count`` and the first ``width`` ``fields``.
 
         Absent fields are empty.
         """
         largest, total = list_files(self._spark, self._path).agg(F.max("length"), F.sum("length")).first()
-        return self._read(width, largest or 0, total or 0, skip_header=False)
+        rows = self._read(width, largest or 0, total or 0, skip_header=False).where(~_is_blank(width))
+        return rows.select("source", "fields", _field_count(width).alias("field_count"))
 
     def records(self) -> DataFrame:
         """The data records as ``source``, ``header`` and ``fields``; blank ones and header repeats are left out."""
         figures = self._files.figures
-        rows = self._read(figures["widest"] or 1, figures["largest"] or 0, figures["total"] or 0, skip_header=True)
+        width = figures["widest"] or 1
+        rows = self._read(width, figures["largest"] or 0, figures["total"] or 0, skip_header=True)
         if figures["lowest_header"] == figures["highest_header"]:
             rows = rows.withColumn("header", F.lit(figures["lowest_header"] or []).cast("array<string>"))
         else:
             rows = lookup_join(rows, self._files, ["source"])
-        blank = (trim(F.get("fields", 0)) == "") & (F.col("field_count") == 1)
         header_repeat = F.expr("fields[0] = get(header, 0) AND slice(fields, 1, size(header)) = header")
-        return rows.where(~blank & ~header_repeat).select("source", "header", "fields")
+        return rows.where(~_is_blank(width) & ~header_repeat).select("source", "header", "fields")
 
     def by_name(self, columns: Sequence[str]) -> DataFrame:
-        """``source`` and the named columns as text. Empty and absent fields are null."""
+        """``source`` and the named columns as text. Empty and absent fields are null.
+
+        A warning names the columns that some file's header lacks.
+        """
+        figures = self._files.figures
+        if figures["lowest_header"] != figures["highest_header"] or set(columns) - set(figures["lowest_header"] or []):
+            warn_of_headers(self.headers(), columns)
         return self.records().select("source", *(_field_named(name).alias(name) for name in columns))
 
     @cached_property
     def _files(self) -> Stored:
-        files = header_lines(read_lines(self._spark, self._path)).withColumns(
-            {"header": decode_line(F.regexp_replace("line", r"\r\z", "")), "file_id": F.monotonically_increasing_id()}
-        )
         return store(
-            files,
+            read_headers(self._spark, self._path).withColumn("file_id", F.monotonically_increasing_id()),
             largest=F.max("file_size"),
             total=F.sum("file_size"),
             widest=F.max(F.size("header")),
@@ -105,9 +113,8 @@ class CsvFiles:
         return self._scan(self._path, width, skip_header)
 
     def _has_line_breaks(self) -> bool:
-        """Whether any field holds a line feed or carriage return. The search stops at the first."""
-        line = F.col("line")
-        broken = ends_in_quotes(line, starts_in_quotes=False) | F.btrim(line, F.lit("\r")).contains("\r")
+        """Whether any field holds a line feed. The search stops at the first."""
+        broken = ends_in_quotes(F.col("line"), starts_in_quotes=False)
         return not read_lines(self._spark, self._path).where(broken).isEmpty()
 
     def _scan(
@@ -115,20 +122,25 @@ class CsvFiles:
     ) -> DataFrame:
         names = [f"field_{position}" for position in range(width)]
         scan = (
-            self._spark.read.schema(", ".join(f"{name} string" for name in [*names, "ragged_record"]))
-            .options(**DIALECT, header=skip_header, multiLine=multiline, recursiveFileLookup=True)
-            .options(columnNameOfCorruptRecord="ragged_record", columnPruning=False, maxColumns=_MOST_FIELDS)
+            self._spark.read.schema(", ".join(f"{name} string" for name in [*names, "surplus", "record"]))
+            .options(**DIALECT, header=skip_header, multiLine=multiline, lineSep="\n", recursiveFileLookup=True)
+            .options(columnNameOfCorruptRecord="record", columnPruning=False, maxColumns=_MOST_FIELDS)
             .csv(path)
         )
         if up_to_bytes is not None:
             scan = scan.where(F.col("_metadata.file_size") <= up_to_bytes)
-        # The reader pads short records, but keeps the text of every record that is not ``width`` long.
-        ragged = F.col("ragged_record")
-        return scan.select(
-            F.col("_metadata.file_path").alias("source"),
-            F.array(*(F.coalesce(name, F.lit("")) for name in names)).alias("fields"),
-            F.when(ragged.isNull(), width).otherwise(F.size(decode_line(ragged))).alias("field_count"),
-        )
+
+        # The reader keeps the text of every record that does not fit its schema. With the surplus column, that
+        # is every record whose last field is wanted, and the text shows whether that field was in quotes.
+        def without_line_end(field: Column, position: int) -> Column:
+            is_last, in_quotes = _field_count(width) == position + 1, F.col("record").rlike(r'\r"\r?\z')
+            ends_line = field.endswith("\r") & is_last & ~in_quotes
+            return F.when(ends_line, F.left(field, F.length(field) - 1)).otherwise(F.coalesce(field, F.lit("")))
+
+        fields = F.array(*(without_line_end(F.col(name), position) for position, name in enumerate(names)))
+        # Behind a generator, the fields are put together once however many filters look at them.
+        once = F.explode(F.array(fields)).alias("fields")
+        return scan.select(F.col("_metadata.file_path").alias("source"), "record", once)
 
     def _scan_with_oversized(self, limit: int, width: int, skip_header: bool) -> DataFrame:
         lines = read_lines(self._spark, self._path).where(F.col("file_size") > limit)
@@ -156,6 +168,14 @@ def read_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _field_count(width: int) -> Column:
+    return F.when(F.isnull("record"), width + 1).otherwise(count_fields("record"))
+
+
+def _is_blank(width: int) -> Column:
+    return (trim(F.get("fields", 0)) == "") & (_field_count(width) == 1)
+
+
 def _field_named(name: str) -> Column:
     position = F.array_position("header", name).cast("int")
     return F.nullif(F.get("fields", position - 1), F.lit(""))

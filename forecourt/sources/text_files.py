@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import trim
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` under ``path``, with its ``source`` file, ``file_size`` and ``split_start``.
@@ -26,11 +28,11 @@ def first_line(lines: DataFrame) -> str | None:
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """The first non-empty ``line`` of every file, with its ``source`` and ``file_size``."""
+    """Every file's first ``line`` that holds more than white space, with its ``source`` and ``file_size``."""
     # Beside a collecting aggregate, Spark groups by hashing. ``min_by`` on text alone would sort all lines.
     file_size = F.array_max(F.collect_set("file_size"))
     return (
-        lines.where((F.col("split_start") == 0) & ~F.col("line").isin("", "\r"))
+        lines.where((F.col("split_start") == 0) & (trim("line") != ""))
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("source")
         .agg(file_size.alias("file_size"), F.min_by("line", "position").alias("line"))

@@ -46,6 +46,32 @@ def test_garbled_records_are_read_whole_or_in_pieces(any_spark, tmp_path):
     assert_same_rows(CsvFiles(any_spark, str(tmp_path)).by_name(["a", "b", "c"]).drop("source"), expected)
 
 
+@pytest.mark.parametrize(
+    ("session", "alphabet"),
+    [("spark", 'ab",\r\n '), ("large_scale_spark", 'ab",\r '), ("large_scale_spark", 'ab",\r\n ')],
+    ids=["whole", "in place", "cut"],
+)
+def test_every_way_of_reading_treats_line_ends_alike(request, tmp_path, session, alphabet):
+    draw = random.Random(13)
+    for name, ends in {"unix": ["\n"], "windows": ["\r\n"], "mixed": ["\n", "\r\n"]}.items():
+        ragged = [[name, *record, "x"][: draw.choice([2, 3, 3, 4, 5])] for record in garbled_records(400, alphabet)]
+        lines = [" \t", *(csv_text([record], "\r\n")[:-2] for record in [["a", "b", "c"], *ragged]), ""]
+        (tmp_path / f"{name}.csv").write_bytes("".join(line + draw.choice(ends) for line in lines).encode())
+    records = [record for path in tmp_path.iterdir() for record in decoded(path) if len(record) > 1]
+    assert len(records) == 3 * 401
+
+    files = CsvFiles(request.getfixturevalue(session), str(tmp_path))
+    padded = [(len(record), [*record, ""][:3]) for record in records]
+    assert_same_rows(files.by_position(3).select("field_count", "fields"), padded)
+    named = [[field or None for field in fields] for _, fields in padded if fields[0] != "a"]
+    assert_same_rows(files.by_name(["a", "b", "c"]).drop("source"), named)
+
+
+def test_a_quoted_carriage_return_ends_no_record_of_a_single_line_file(spark, tmp_path):
+    (tmp_path / "cars.csv").write_bytes(b'make,model\nArvo,"Te\rl"\n')
+    assert_same_rows(CsvFiles(spark, str(tmp_path), multiline=False).by_name(["model"]).drop("source"), [("Te\rl",)])
+
+
 def test_no_quoting_mistake_swallows_the_next_record(spark, tmp_path):
     texts = ("".join(characters) for length in range(7) for characters in product('a", ', repeat=length))
     lines = [f"{number},{text}\n" for number, text in enumerate(texts)]
@@ -66,7 +92,7 @@ def test_a_stray_quote_inside_a_field_opens_nothing(any_spark, tmp_path):
     assert_same_rows(CsvFiles(any_spark, str(tmp_path)).by_name(["a", "b"]).drop("source"), expected)
 
 
-@pytest.mark.parametrize(("value", "in_place"), [("a, b", True), ("a\rb", False)])
+@pytest.mark.parametrize(("value", "in_place"), [("a, b", True), ("a\rb", True), ("a\nb", False)])
 def test_a_large_file_is_read_in_place_unless_a_field_has_a_line_break(large_scale_spark, tmp_path, value, in_place):
     (tmp_path / "cars.csv").write_bytes(b"name\n" + f'"{value}"\n'.encode() * 400)
     rows = CsvFiles(large_scale_spark, str(tmp_path)).by_name(["name"]).drop("source")
