@@ -27,21 +27,27 @@ from forecourt.scratch import fresh_path, store
 from forecourt.sources.sinks import require_format
 from forecourt.sources.tables import read_as, read_listings, use_all_cores
 
-_HASHED_TERMS = 1 << 16
-# Each iteration is a pass over the training rows, and held-out accuracy levels off after about this many.
-_SOLVER = {"standardization": False, "maxIter": 15, "tol": 1e-4}
+_SOLVER = {"standardization": False, "tol": 1e-4}
 # Every fifth listing is scored but never learned from, with all its sightings, to measure quality.
 _HELD_OUT_EVERY = 5
 
 
 class Predictor(ABC):
-    """Learns the column ``target`` from the ``inputs`` of the listings."""
+    """Learns the column ``target`` from the ``inputs`` of the listings.
+
+    Terms are hashed into ``hashed_terms`` slots, which should far outnumber the cities, dealers and models.
+    A solver makes at most ``iterations`` passes over the training rows.
+    """
 
     inputs: tuple[str, ...]
     target: str
     # One nearly weightless example per entry keeps the fit defined when a class, or all data, is missing.
     prior_labels: tuple[float, ...]
 
+    def __init__(self, hashed_terms: int = 1 << 16, iterations: int = 15):
+        self.hashed_terms = hashed_terms
+        self.iterations = iterations
+
     @abstractmethod
     def known_target(self) -> Column:
         """The target where a listing tells it, else null."""
@@ -84,7 +90,7 @@ class Predictor(ABC):
         known = examples.select(self.terms(), self.label().cast("double"), F.lit(1.0))
         one_row = examples.sparkSession.range(1, numPartitions=1)
         priors = one_row.select(F.array(), F.explode(F.lit(list(self.prior_labels))), F.lit(1e-6))
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=self.hashed_terms, binary=True)
         learner = self.learner(max(rows, 1)).setWeightCol("weight")
         return Pipeline(stages=[hashing, learner]).fit(known.union(priors).toDF("terms", "label", "weight"))
 
@@ -110,7 +116,7 @@ class FairPrice(Predictor):
         return F.ln("price")
 
     def learner(self, training_rows: int) -> Estimator:
-        return LinearRegression(regParam=1 / training_rows, **_SOLVER)
+        return LinearRegression(regParam=1 / training_rows, maxIter=self.iterations, **_SOLVER)
 
     def prediction(self) -> Column:
         # Within these bounds the exponential is finite and above zero.
@@ -147,7 +153,8 @@ class SlowSale(Predictor):
     target = "is_slow"
     prior_labels = (0.0, 1.0)
 
-    def __init__(self, slow_after_days: int = 60):
+    def __init__(self, slow_after_days: int = 60, **sizes: int):
+        super().__init__(**sizes)
         self.slow_after_days = slow_after_days
 
     def known_target(self) -> Column:
@@ -162,7 +169,7 @@ class SlowSale(Predictor):
         return F.col("is_slow")
 
     def learner(self, training_rows: int) -> Estimator:
-        return LogisticRegression(regParam=4 / training_rows, **_SOLVER)
+        return LogisticRegression(regParam=4 / training_rows, maxIter=self.iterations, **_SOLVER)
 
     def prediction(self) -> Column:
         return vector_to_array(F.col("probability"))[1].alias("slow_probability")

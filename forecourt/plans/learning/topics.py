@@ -1,60 +1,116 @@
-"""The themes of the descriptions, as a richer summary of a segment than three top words."""
+"""The themes of the descriptions, as a richer summary of a segment than three top words.
+
+Topics come from latent Dirichlet allocation, fitted by expectation-maximisation. Every word is hashed into one of a
+fixed number of slots, so the model's size does not depend on the vocabulary. Every pass reads every description:
+tasks add up how much each topic uses each slot, and only those sums are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import STANDARD_WORDS
 from forecourt.operators.listings import SEGMENT, segment_cars
-from forecourt.scratch import Stored, store
+from forecourt.operators.ranking import first_row
+from forecourt.scratch import materialize
+from forecourt.session import ship_with_tasks
 from forecourt.sources.tables import read_listing_texts
 
-_SCHEMA = (
-    "city string, year int, band string, topic int, topic_words array<string>, described_cars bigint, share double"
-)
-_VOCABULARY_SIZE = 2_000
-_STEPS = 20
-_LEAST_TEXTS_PER_STEP = 1_000
+ship_with_tasks(__name__)
 
+# The Dirichlet priors, as occurrences added to each topic of a description and to each slot of a topic.
+_TOPIC_PRIOR = 0.05
+_SLOT_PRIOR = 1e-4
+_REFINEMENTS = 5
 
-def topic_mix(cars: DataFrame, topics: int = 8, words_per_topic: int = 8, seed: int = 42) -> DataFrame:
+
+def topic_mix(
+    cars: DataFrame, topics: int = 8, words_per_topic: int = 8, slots: int = 1 << 17, passes: int = 12, seed: int = 42
+) -> DataFrame:
     """One row per segment and topic: the topic's leading words and its mean ``share`` of the descriptions.
 
-    Topics come from online latent Dirichlet allocation, whose steps add up to about one pass over all
-    descriptions. A segment's shares add up to one. Segments without any vocabulary word give no rows.
+    A segment's shares add up to one. ``described_cars`` counts its descriptions that have a word; without any,
+    its shares are equal. A slot is shown by its commonest word.
     """
-    texts = store(cars.select(*SEGMENT, STANDARD_WORDS.words("description").alias("words")))
-    vocabulary = _telling_words(texts)
-    if not vocabulary:
-        return cars.sparkSession.createDataFrame([], _SCHEMA)
-    known = F.exists("words", lambda word: word.isin(vocabulary))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = store(counter.transform(texts.frame.where(known)).drop("words"))
-
-    step_share = min(1.0, max(1 / _STEPS, _LEAST_TEXTS_PER_STEP / documents.rows))
-    # The default learning offset suits thousands of steps; with it, few steps would barely move the topics.
-    lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
-    model = lda.fit(documents.frame)
-    leaders = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:words_per_topic].T
-    topic_words = F.lit([[vocabulary[index] for index in topic] for topic in leaders])
+
+    def slot_of(word: Column) -> Column:
+        return F.pmod(F.hash(word), slots)
+
+    worded = cars.select(*SEGMENT, STANDARD_WORDS.words("description").alias("words"))
+    texts = materialize(worded.withColumn("slots", F.transform("words", slot_of)))
+
+    usage = np.random.default_rng(seed).gamma(100, size=(topics, slots))
+    for _ in range(passes):
+        counter = partial(_count_usage, _word_chances(usage))
+        parts = texts.select("slots").mapInArrow(counter, "topic bigint, slot bigint, usage double")
+        sums = parts.groupBy("topic", "slot").agg(F.sum("usage").alias("usage")).toArrow()
+        usage = np.zeros_like(usage)
+        usage[sums["topic"].to_numpy(), sums["slot"].to_numpy()] = sums["usage"].to_numpy()
+
+    segments = texts.select(*SEGMENT, "slots")
+    schema = f"{segments.drop('slots').schema.toDDL()}, described boolean, shares array<double>"
+    topic_words = _leading_words(texts, slot_of(F.col("word")), usage, words_per_topic)
+    share = F.coalesce(F.avg(F.when(F.col("described"), F.col("share"))), F.lit(1 / topics))
     return (
-        model.transform(documents.frame)
-        .select(*SEGMENT, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
+        segments.mapInArrow(partial(_add_shares, _word_chances(usage)), schema)
+        .select(*SEGMENT, "described", F.posexplode("shares").alias("topic", "share"))
         .groupBy(*SEGMENT, "topic")
-        .agg(F.count("*").alias("described_cars"), F.avg("share").alias("share"))
+        .agg(F.count_if("described").alias("described_cars"), share.alias("share"))
         .select(*SEGMENT, "topic", F.get(topic_words, "topic").alias("topic_words"), "described_cars", "share")
     )
 
 
-def _telling_words(texts: Stored) -> list[str]:
-    """The words in most descriptions, but for codes with digits and words in over half of them."""
-    holders = texts.frame.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = holders.where(~F.col("word").rlike(r"\p{N}") & (F.col("count") <= max(1, texts.rows // 2)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()]
+def _leading_words(texts: DataFrame, slot: Column, usage: np.ndarray, count: int) -> Column:
+    """For each topic, the words that it uses much and other topics little."""
+    relevance = usage**2 / (usage.sum(axis=0) + 1)
+    leaders = (-relevance).argsort(axis=1, kind="stable")[:, :count]
+    words = texts.select(F.explode("words").alias("word")).withColumn("slot", slot)
+    counts = words.where(F.col("slot").isin(np.unique(leaders).tolist())).groupBy("slot", "word").count()
+    names = dict(first_row(counts, ["slot"], [F.desc("count"), "word"]).select("slot", "word").collect())
+    lists = [[names[leader] for leader in topic if leader in names] for topic in leaders.tolist()]
+    return F.lit(lists).cast("array<array<string>>")
+
+
+def _word_chances(usage: np.ndarray) -> np.ndarray:
+    return ((usage + _SLOT_PRIOR) / (usage + _SLOT_PRIOR).sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _explain(chances: np.ndarray, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How much each topic accounts for each word of some descriptions, and for each description."""
+    lengths = lists.value_lengths().to_numpy()
+    firsts, likelihoods = (np.cumsum(lengths) - lengths)[lengths > 0], chances[:, lists.flatten().to_numpy()]
+    counts = np.zeros((len(chances), len(lists)))
+    for _ in range(_REFINEMENTS):
+        # A rational stand-in for the exponentiated digamma function of variational inference.
+        leanings = ((counts + _TOPIC_PRIOR) ** 2 / (counts + _TOPIC_PRIOR + 0.5)).astype(np.float32)
+        by_word = likelihoods * np.repeat(leanings, lengths, axis=1)
+        by_word /= by_word.sum(axis=0)
+        counts[:, lengths > 0] = np.add.reduceat(by_word, firsts, axis=1)
+    return by_word, (counts + _TOPIC_PRIOR) / (counts + _TOPIC_PRIOR).sum(axis=0)
+
+
+def _count_usage(chances: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    usage = np.zeros(chances.shape)
+    for batch in batches:
+        slots = batch["slots"].flatten().to_numpy()
+        for total, weights in zip(usage, _explain(chances, batch["slots"])[0]):
+            total += np.bincount(slots, weights, len(total))
+    topics, slots = usage.nonzero()
+    yield pa.record_batch({"topic": topics, "slot": slots, "usage": usage[topics, slots]})
+
+
+def _add_shares(chances: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shares = pa.FixedSizeListArray.from_arrays(_explain(chances, batch["slots"])[1].T.ravel(), len(chances))
+        described = pa.array(batch["slots"].value_lengths().to_numpy() > 0)
+        marked = batch.drop_columns(["slots"]).append_column("described", described)
+        yield marked.append_column("shares", shares.cast(pa.list_(pa.float64())))
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

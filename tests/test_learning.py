@@ -15,7 +15,7 @@ from forecourt.operators.listings import SIGHTING
 from forecourt.plans.learning import predictors, topics
 from forecourt.sources.tables import read_listings, table_path
 from tests.brute_force import listings_of
-from tests.comparing import assert_same_rows, grouped, records
+from tests.comparing import grouped, records
 from tests.odd_tables import write_parquet
 
 
@@ -59,15 +59,23 @@ def test_slow_sale_risks_rank_and_are_calibrated(learn):
     assert all(0 <= row["slow_probability"] <= 1 for row in odd)
 
 
-def test_nothing_is_learned_from_held_out_listings(spark, odd_dir, tmp_path):
-    misleading = [row | {"price": 1.0} if row["listing_id"] % 5 == 0 else row for row in listings_of(odd_dir)]
-    inputs = table_path(odd_dir, "listings"), write_parquet(tmp_path / "misleading.parquet", "listings", misleading)
+@pytest.mark.parametrize(
+    ("name", "column"), [("price", "predicted_price"), ("band", "predicted_band"), ("slow-sale", "slow_probability")]
+)
+def test_held_out_listings_teach_nothing_and_equal_inputs_get_equal_predictions(spark, odd_dir, tmp_path, name, column):
+    wrong_target = {"daysonmarket": 999} if name == "slow-sale" else {"price": 1.0}
+    misleading = [row | wrong_target if row["listing_id"] % 5 == 0 else row for row in listings_of(odd_dir)]
+    twins = [row | wrong_target | {"listing_id": 5 * (row["listing_id"] + 1000)} for row in listings_of(odd_dir)]
+    inputs = table_path(odd_dir, "listings"), write_parquet(tmp_path / "other.parquet", "listings", misleading + twins)
     predictions = []
     for number, source in enumerate(inputs):
         paths = "--input", source, "--model", f"{tmp_path}/model{number}", "--output", f"{tmp_path}/scores"
-        cli.main(["predict", "band", "--fit", "--format", "parquet", *paths])
-        predictions.append(pq.read_table(tmp_path / "scores", columns=["listing_id", "predicted_band"]).to_pylist())
-    assert_same_rows(*predictions)
+        cli.main(["predict", name, "--fit", "--format", "parquet", *paths])
+        rows = pq.read_table(tmp_path / "scores").to_pylist()
+        predictions.append({(row["listing_id"], row["scraped_at"]): row[column] for row in rows})
+    for (listing_id, scraped_at), predicted in predictions[0].items():
+        assert predictions[1][listing_id, scraped_at] == pytest.approx(predicted, rel=1e-4)
+        assert predictions[1][listing_id, scraped_at] == predictions[1][5 * (listing_id + 1000), scraped_at]
 
 
 def test_topics_recover_two_planted_themes(spark):
@@ -77,13 +85,26 @@ def test_topics_recover_two_planted_themes(spark):
     }
     draw = random.Random(12)
     cars = [(city, 2020, "media", " ".join(draw.sample(words, 5))) for city, words in [*themes.items()] * 100]
-    silent = [("Quiet", 2020, "media", None), ("Quiet", 2020, "media", "a b 1234")]
+    silent = [("Quiet", 2020, "media", None), ("Quiet", 2020, "media", "a b 123")]
     rows = spark.createDataFrame(cars + silent, "city string, year int, band string, description string")
 
     mixes = grouped(records(topics.topic_mix(rows, topics=2, words_per_topic=6)), "city")
+    assert [(row["described_cars"], row["share"]) for row in mixes.pop(("Quiet",))] == [(0, 0.5)] * 2
     assert mixes.keys() == {(city,) for city in themes}
     for (city,), mix in mixes.items():
         main = max(mix, key=lambda row: row["share"])
         assert sum(row["share"] for row in mix) == pytest.approx(1)
         assert (main["described_cars"], sorted(main["topic_words"])) == (100, sorted(themes[city]))
         assert main["share"] > 0.8
+
+
+def test_a_theme_of_rare_words_is_found_behind_thousands_of_commoner_ones(spark):
+    word = "concat(city, pmod(xxhash64(id, place), IF(city = 'rare', 1500, 2500)))"
+    cars = spark.range(24_000).selectExpr("id", "IF(id % 4 = 0, 'rare', 'common') AS city", "1 AS year", "'' AS band")
+    described = cars.selectExpr("*", f"array_join(transform(sequence(1, 20), place -> {word}), ' ') AS description")
+
+    mixes = grouped(records(topics.topic_mix(described, topics=2)), "city")
+    for city, texts in (("rare", 6_000), ("common", 18_000)):
+        main = max(mixes[city,], key=lambda row: row["share"])
+        assert main["described_cars"] == texts and main["share"] > 0.8
+        assert all(word.startswith(city) for word in main["topic_words"])
