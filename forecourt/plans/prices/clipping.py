@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.histograms import price_histograms
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, price_cars
-from forecourt.scratch import store
+from forecourt.scratch import Stored, store
 from forecourt.session import ship_with_tasks
 from forecourt.sources.tables import read_listings
 
@@ -55,33 +55,37 @@ def _clip(prices: np.ndarray, copies: np.ndarray, reach: float) -> tuple:
         if keep.all():
             break
         prices, copies, passes = prices[keep], copies[keep], passes + 1
-    return copies.sum(), total - copies.sum(), passes, prices[0], prices[-1], np.average(prices, weights=copies)
+    return copies.sum(), total - copies.sum(), passes, prices[0], prices[-1], prices @ (copies / copies.sum())
 
 
 def _clip_across_tasks(counts: DataFrame, reach: float) -> DataFrame:
     """The same passes as aggregations. The kept prices form a range, so a model's state is one row."""
-    kept = [
-        F.sum("copies").alias("kept_count"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.expr("sum(price * copies) / sum(copies) AS avg_price"),
-    ]
-    distance = F.expr("nvl(try_divide(abs(price - avg_price), max_price - min_price), 0)")
+    kept = F.sum("copies").alias("kept_count"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    unit = F.expr("pow(2, least(floor(log2(greatest(abs(min_price), abs(max_price), 1e-300))), 1023))")
+    scaled = F.col("price") / unit - F.col("min_price") / unit
+    centre = (F.sum(F.col("copies") * scaled) / F.sum("copies")).alias("centre")
+    distance = F.abs(scaled - F.col("centre"))
     deviation = F.sqrt(F.sum(F.col("copies") * distance * distance) / F.greatest(F.sum("copies") - 1, F.lit(1)))
+
+    def inside(ranges: Stored) -> DataFrame:
+        return lookup_join(counts, ranges, MODEL).where("price BETWEEN min_price AND max_price")
+
     state = store(counts.groupBy(*MODEL).agg(*kept, F.sum("copies").alias("total"), F.lit(0).alias("rounds")))
     while True:
-        inside = lookup_join(counts, state, MODEL).where("price BETWEEN min_price AND max_price")
-        limits = inside.groupBy(*MODEL).agg((reach * deviation).alias("farthest"))
+        centred = store(inside(state).groupBy(*state.frame.columns).agg(centre))
+        if not state.figures.get("shrunk", True):
+            mean = (F.col("centre") + F.col("min_price") / unit) * unit
+            result = centred.frame.withColumns({"removed_count": F.expr("total - kept_count"), "avg_price": mean})
+            return result.select(*MODEL, *_RESULT)
+        prices = inside(centred)
         narrowed = (
-            lookup_join(inside, limits, MODEL)
+            lookup_join(prices, prices.groupBy(*MODEL).agg((reach * deviation).alias("farthest")), MODEL)
             .where(distance <= F.col("farthest"))
             .groupBy(*MODEL, "total", "rounds", F.col("kept_count").alias("kept_before"))
             .agg(*kept)
             .withColumn("rounds", F.expr("rounds + int(kept_count < kept_before)"))
         )
         state = store(narrowed, shrunk=F.expr("bool_or(kept_count < kept_before)"))
-        if not state.figures["shrunk"]:
-            return state.frame.withColumn("removed_count", F.expr("total - kept_count")).select(*MODEL, *_RESULT)
 
 
 def clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,16 @@ def test_clipping_equals_exact_arithmetic(any_spark, odd_dir):
     assert_same_rows(clipped_price_stats(any_spark, odd_dir), expected)
 
 
-def test_clipping_keeps_a_price_on_the_limit_and_survives_absurd_ones(spark):
+def test_clipping_keeps_a_price_on_the_limit_and_survives_absurd_ones(any_spark):
     models = {
         "on the limit": [100.0] * 17 + [97.0, 103.0],
         "absurd": [5.0, 6.0] * 10 + [1e300],
         "wider than a double": [5.0, 6.0] * 10 + [1.7e308, -1.7e308],
+        "many and absurd": [*map(float, range(1000, 1100)), 1e308, 1.5e308],
+        "all absurd": [1e308 + 1e305 * step for step in range(40)],
     }
     rows = [("Arvo", model, price) for model, prices in models.items() for price in prices]
-    result = clip_prices(spark.createDataFrame(rows, "make_name string, model_name string, price double"))
+    result = clip_prices(any_spark.createDataFrame(rows, "make_name string, model_name string, price double"))
     assert_same_rows(result, [("Arvo", model, *clipped(prices)) for model, prices in models.items()])
 
 
@@ -65,7 +67,7 @@ def test_fitted_bands_equal_moving_every_price(any_spark, odd_dir):
     assert_same_rows(fitted_price_bands(any_spark, odd_dir), expected)
 
 
-def test_price_index_equals_alternating_means_over_single_cars(spark, odd_dir):
+def test_price_index_equals_alternating_means_over_single_cars(any_spark, odd_dir):
     cars = [car for car in usable(listings_of(odd_dir), "city", "make_name", "model_name", "year") if car["price"] > 0]
     cities, types = grouped(cars, "city"), grouped(cars, "make_name", "model_name", "year")
     for groups, own, other in [(types, "type_effect", "city_effect"), (cities, "city_effect", "type_effect")] * 10:
@@ -77,7 +79,7 @@ def test_price_index_equals_alternating_means_over_single_cars(spark, odd_dir):
         (*city, len(members), statistics.fmean(car["price"] for car in members), math.exp(members[0]["city_effect"]))
         for city, members in cities.items()
     ]
-    assert_same_rows(city_price_index(spark, odd_dir), expected)
+    assert_same_rows(city_price_index(any_spark, odd_dir), expected)
 
 
 def test_market_clusters_are_a_settled_split_of_the_cities(spark, training_dir):
