@@ -29,7 +29,7 @@ TASK_ROWS = Limit("spark.forecourt.taskRows", 250_000)
 # Largest multi-line CSV file that one task ever reads. Larger ones are first cut between records.
 WHOLE_FILE_BYTES = Limit("spark.forecourt.wholeFileBytes", 1 << 30)
 
-# Largest stored table that a batch rewrites in full. Larger ones get a patch beside them.
+# Largest stored table that a batch rewrites in full. Larger ones gain a delta.
 REWRITE_BYTES = Limit("spark.forecourt.rewriteBytes", 1 << 30)
 
 

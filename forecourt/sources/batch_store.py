@@ -5,17 +5,22 @@ are now current. Until the marker exists readers see the previous state, so a jo
 Once it exists the batch is never applied again. One job at a time may write to a store.
 
     <folder>/<table>/<version>-<random>/part-*.parquet
-    <folder>/_batches/<version>=<batch id>
+    <folder>/_versions/<version>
+    <folder>/_applied/batch=<batch id>
+
+Markers are found by their names and never listed, so a batch does not get slower as they add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import files
@@ -23,24 +28,30 @@ from forecourt.limits import REWRITE_BYTES
 from forecourt.operators.joins import lookup_join
 from forecourt.scratch import Stored, materialize, short_lived_tables, store
 
-_LARGEST_PATCH_SHARE = 0.25
+_LARGEST_DELTA_SHARE = 0.25
+_MOST_DELTAS = 16
+_MOST_LISTED_KEYS = 1_000
+_LAYER = "_layer"
+
+Entry = dict[str, Any]
 
 
 class Merged(NamedTuple):
-    """The new ``rows`` of the ``touched`` keys. If ``touched`` is None they are the whole table."""
+    """The new ``rows`` of the ``touched`` keys and their ``previous`` ones. Without keys, the whole new table."""
 
     rows: DataFrame
-    touched: DataFrame | None
+    touched: DataFrame | None = None
+    previous: DataFrame | None = None
 
 
 class Tables:
     """The tables of a store at one version. Changes become visible to others when the batch ends.
 
-    A large table may have two companions: ``<name>.keys`` lists the keys whose rows are outdated, and
-    ``<name>.patch`` holds their current rows. Keys must not be null.
+    A large table is a base, sorted by key, and a list of deltas. A delta holds the keys that one batch
+    touched and all their rows, which replace those of the layers below. Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, entries: dict[str, Any], new_part: Callable[[str], str]):
+    def __init__(self, spark: SparkSession, folder: str, entries: dict[str, Entry], new_part: Callable[[str], str]):
         self._spark = spark
         self._folder = folder
         self._new_part = new_part
@@ -49,32 +60,25 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self.entries
 
-    def read(self, name: str) -> DataFrame:
-        rows = self._stored(name).frame
-        if f"{name}.patch" not in self:
-            return rows
-        keys = self._stored(f"{name}.keys")
-        return lookup_join(rows, keys, keys.frame.columns, "anti").unionByName(self._stored(f"{name}.patch").frame)
+    def read(self, name: str, only: Stored | None = None) -> DataFrame:
+        """A table's current rows, or ``only`` those of some keys. Each layer is narrowed to them first."""
+        if name not in self:
+            raise LookupError(f"No table {name!r} is stored under {self._folder}")
+        return self._resolve([self.entries[name]["base"]], self.entries[name]["deltas"], only)
 
     def replace(self, name: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the rows with the ``touched`` keys, or of the whole table.
 
-        A large table is not rewritten for this. Its new rows gather in a patch, which is folded in
-        once it has grown to a quarter of the table.
+        A large table only gains a delta. Its deltas are folded into the base once they amount to a quarter of it.
         """
-        if touched is not None and name in self:
-            keys = touched.columns
-            if not self._due_for_rewrite(name):
-                if f"{name}.patch" in self:
-                    rows = lookup_join(self.read(f"{name}.patch"), touched, keys, "anti").unionByName(rows)
-                    touched = touched.unionByName(self.read(f"{name}.keys"))
-                self._write(f"{name}.patch", rows)
-                self._write(f"{name}.keys", touched.distinct())
-                return
-            rows = lookup_join(self.read(name), touched, keys, "anti").unionByName(rows)
-        self._write(name, rows)
-        self.entries.pop(f"{name}.patch", None)
-        self.entries.pop(f"{name}.keys", None)
+        if touched is None or name not in self:
+            self._rewrite(name, rows, touched.columns if touched is not None else ())
+        elif self._due_for_rewrite(name):
+            others = lookup_join(self.read(name), touched, touched.columns, "anti")
+            self._rewrite(name, others.unionByName(rows), touched.columns)
+        else:
+            deltas = [*self.entries[name]["deltas"], self._write_delta(name, rows, touched)]
+            self.entries[name] = {**self.entries[name], "deltas": self._compacted(name, deltas)}
 
     def merge(
         self, name: str, incoming: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -84,31 +88,82 @@ class Tables:
         ``combine`` must treat each key on its own and leave its own output unchanged.
         """
         if name not in self or self._due_for_rewrite(name):
-            self.replace(name, combine(self.read(name).unionByName(incoming) if name in self else incoming))
-            return Merged(self.read(name), None)
+            self._rewrite(name, combine(self.read(name).unionByName(incoming) if name in self else incoming), keys)
+            return Merged(self.read(name))
         incoming = materialize(incoming)
         touched = store(incoming.select(*keys).distinct())
-        rows = materialize(combine(lookup_join(self.read(name), touched, keys, "semi").unionByName(incoming)))
+        previous = materialize(self.read(name, touched))
+        rows = materialize(combine(previous.unionByName(incoming)))
         self.replace(name, rows, touched.frame)
-        return Merged(rows, touched.frame)
+        return Merged(rows, touched.frame, previous)
+
+    def _resolve(self, bases: list[Entry], deltas: list[Entry], only: Stored | None = None) -> DataFrame:
+        """The rows that no higher delta replaces."""
+        wanted = F.lit(True) if only is None else _may_match(only)
+
+        def layered(parts: list[Entry], lowest: int) -> DataFrame:
+            layers = (self._scan(part).withColumn(_LAYER, F.lit(layer)) for layer, part in enumerate(parts, lowest))
+            rows = reduce(DataFrame.unionByName, layers).where(wanted)
+            return rows if only is None else lookup_join(rows, only, only.frame.columns, "semi")
+
+        rows = layered([*bases, *(delta["rows"] for delta in deltas)], 0)
+        if deltas:
+            keys = self._scan(deltas[0]["keys"]).columns
+            touched = layered([delta["keys"] for delta in deltas], len(bases))
+            joined = lookup_join(rows, touched.groupBy(*keys).agg(F.max(_LAYER).alias("_top")), keys, "left")
+            rows = joined.where(F.col(_LAYER) >= F.zeroifnull("_top")).drop("_top")
+        return rows.drop(_LAYER)
+
+    def _compacted(self, name: str, deltas: list[Entry]) -> list[Entry]:
+        """Of too many deltas, merge the newest with those before it that are not larger than all merged so far."""
+        if len(deltas) <= _MOST_DELTAS:
+            return deltas
+        first = len(deltas) - 2
+        while first and _size(deltas[first - 1 : first]) <= _size(deltas[first:]):
+            first -= 1
+        touched = reduce(DataFrame.unionByName, (self._scan(delta["keys"]) for delta in deltas[first:]))
+        return [*deltas[:first], self._write_delta(name, self._resolve([], deltas[first:]), touched)]
 
     def _due_for_rewrite(self, name: str) -> bool:
-        size = self.entries[name]["size"]
-        patched = sum(self.entries[part]["size"] for part in (f"{name}.patch", f"{name}.keys") if part in self)
-        return size <= REWRITE_BYTES.of(self._spark) or patched > _LARGEST_PATCH_SHARE * size
+        size, changed = self.entries[name]["base"]["size"], _size(self.entries[name]["deltas"])
+        return size <= REWRITE_BYTES.of(self._spark) or changed > _LARGEST_DELTA_SHARE * size
 
-    def _write(self, name: str, rows: DataFrame) -> None:
+    def _rewrite(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        base = self._write(name, rows)
+        if keys and base["size"] > REWRITE_BYTES.of(self._spark):
+            # Sorting reads its input twice, so it starts from the written rows.
+            base = self._write(name, self._scan(base).orderBy(*keys))
+        self.entries[name] = {"base": base, "deltas": []}
+
+    def _write_delta(self, name: str, rows: DataFrame, touched: DataFrame) -> Entry:
+        in_order = rows.sortWithinPartitions(*touched.columns)
+        return {"rows": self._write(f"{name}.delta", in_order), "keys": self._write(f"{name}.keys", touched.distinct())}
+
+    def _write(self, name: str, rows: DataFrame) -> Entry:
         part = self._new_part(name)
         written = store(rows, f"{self._folder}/{part}")
-        schema = written.frame.schema.jsonValue()
-        self.entries[name] = {"part": part, "rows": written.rows, "size": written.size, "schema": schema}
+        return {"part": part, "size": written.size, "schema": written.frame.schema.jsonValue()}
+
+    def _scan(self, entry: Entry) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{self._folder}/{entry['part']}")
 
-    def _stored(self, name: str) -> Stored:
-        if name not in self:
-            raise LookupError(f"No table {name!r} is stored under {self._folder}")
-        entry = self.entries[name]
-        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
-        return Stored(reader.parquet(f"{self._folder}/{entry['part']}"), entry["rows"], entry["size"])
+
+def _size(deltas: list[Entry]) -> int:
+    return sum(part["size"] for delta in deltas for part in delta.values())
+
+
+def _folders(tables: dict[str, Entry]) -> Iterator[str]:
+    for table in tables.values():
+        yield table["base"]["part"]
+        yield from (part["part"] for delta in table["deltas"] for part in delta.values())
+
+
+def _may_match(keys: Stored) -> Column:
+    """A filter on the leading key column, by which a scan skips the files and row groups without any of the keys."""
+    leading = keys.frame.columns[0]
+    if keys.rows <= _MOST_LISTED_KEYS:
+        return F.col(leading).isin({row[0] for row in keys.frame.collect()})
+    return F.col(leading).between(*keys.frame.agg(F.min(leading), F.max(leading)).first())
 
 
 class BatchStore:
@@ -118,6 +173,8 @@ class BatchStore:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._own_parts = files.OwnFolders(spark, self._folder)
+        if files.exists(spark, f"{self._folder}/_batches"):
+            raise files.OutputPathError(f"{folder} holds tables in an older layout; merge into a new folder")
 
     def read(self, name: str) -> DataFrame:
         """A table as the last finished batch left it."""
@@ -125,27 +182,41 @@ class BatchStore:
 
     def apply(self, batch_id: str | int, work: Callable[[Tables], object]) -> bool:
         """Let ``work`` change the tables, unless this batch was applied before. Says whether it ran."""
-        batch_name = quote(str(batch_id), safe="")
-        if files.last_match(self._spark, f"{self._folder}/_batches/*={batch_name}"):
-            return False
         previous = self._last_marker()
-        tables = self._tables(previous)
+        if previous["batch"] == str(batch_id) or files.exists(self._spark, self._receipt(batch_id)):
+            return False
+        # The last marker vouches for its own batch. That batch gets a receipt before another marker follows.
+        if previous["version"] and not files.exists(self._spark, self._receipt(previous["batch"])):
+            files.write_marker(self._spark, self._receipt(previous["batch"]), {"version": previous["version"]})
+        tables, version = self._tables(previous), previous["version"] + 1
         with short_lived_tables(self._spark):
             work(tables)
-        if self._last_marker()["version"] != previous["version"]:
+        if not self._is_free(version):
             raise RuntimeError(f"Another job has written to {self._folder} meanwhile; apply batch {batch_id} again")
-        marker = {"version": previous["version"] + 1, "tables": tables.entries}
-        files.write_marker(self._spark, f"{self._folder}/_batches/{marker['version']:012d}={batch_name}", marker)
+        marker = {"version": version, "batch": str(batch_id), "tables": tables.entries}
+        files.write_marker(self._spark, self._marker(version), marker)
         # The previous version stays for readers that are still at it. Folders of earlier runs always stay.
-        entries = [*previous["tables"].values(), *tables.entries.values()]
-        self._own_parts.keep_only({entry["part"] for entry in entries})
+        self._own_parts.keep_only({*_folders(previous["tables"]), *_folders(tables.entries)})
         return True
 
-    def _last_marker(self) -> dict[str, Any]:
-        path = files.last_match(self._spark, f"{self._folder}/_batches/[0-9]*=*")
-        return files.read_marker(self._spark, path) if path else {"version": 0, "tables": {}}
+    def _last_marker(self) -> Entry:
+        """Versions have no gaps, so the last is found by doubling and bisection."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=self._is_free)
+        return files.read_marker(self._spark, self._marker(last)) or {"version": 0, "batch": None, "tables": {}}
+
+    def _is_free(self, version: int) -> bool:
+        return not files.exists(self._spark, self._marker(version))
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder}/_versions/{version:012d}"
+
+    def _receipt(self, batch_id: str | int) -> str:
+        return f"{self._folder}/_applied/batch={quote(str(batch_id), safe='')}"
 
-    def _tables(self, marker: dict[str, Any]) -> Tables:
+    def _tables(self, marker: Entry) -> Tables:
         return Tables(self._spark, self._folder, marker["tables"], partial(self._new_part, marker["version"] + 1))
 
     def _new_part(self, version: int, table: str) -> str:

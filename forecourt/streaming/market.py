@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import MICROS_PER_HOUR, utc_date
 from forecourt.functions.numbers import exact_amount, outsized_amount
-from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import SEGMENT, having, with_band
 from forecourt.operators.ranking import first_row
 from forecourt.operators.versions import feed_versions, latest_versions
@@ -60,14 +59,13 @@ def start_current_inventory(updates: DataFrame, folder: str, every: str | None =
     """
 
     def work(tables: Tables, batch: DataFrame) -> None:
-        earlier = tables.read("listings") if "listings" in tables else None
         states = tables.merge("listings", batch, ["listing_id"], latest_versions)
         if states.touched is None:
             tables.replace("totals", _add_stock(_stock(states.rows, +1)))
             totals, touched = tables.read("totals"), None
         else:
-            leaving = _stock(lookup_join(earlier, states.touched, ["listing_id"], "semi"), -1)
-            totals, touched = tables.merge("totals", _stock(states.rows, +1).unionByName(leaving), SEGMENT, _add_stock)
+            moves = _stock(states.rows, +1).unionByName(_stock(states.previous, -1))
+            totals, touched, _ = tables.merge("totals", moves, SEGMENT, _add_stock)
         tables.replace("report", _stock_report(totals), touched)
 
     versions = feed_versions(updates).select("listing_id", "as_of", "update_id", "removed", "city", "year", "price")

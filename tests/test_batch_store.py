@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt import scratch
+from forecourt import files, limits, scratch
 from forecourt.operators.versions import all_versions, latest_versions
 from forecourt.plans.upkeep import current_listings
+from forecourt.sources import batch_store
 from forecourt.sources.batch_store import BatchStore, Tables
 from forecourt.sources.tables import read_listings, read_table
 from tests.comparing import assert_same_rows
@@ -69,6 +70,46 @@ def test_small_batches_do_not_rewrite_a_large_table(large_scale_spark, tmp_path)
     assert still_in_use == [True, True, True, False]
 
 
+def test_a_small_batch_neither_shuffles_the_base_nor_rewrites_earlier_deltas(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set(limits.REWRITE_BYTES.key, 0)
+    session.conf.set(limits.BROADCAST_BYTES.key, 500)
+    store = BatchStore(session, str(tmp_path))
+    for keys in (5000, 200):
+        store.apply(keys, one_car_per_key(session, keys))
+    earlier = {path for path in store.read("totals").inputFiles() if "/totals" in path}
+
+    def ten_keys(tables: Tables) -> None:
+        tables.read("totals", scratch.store(session.range(10).toDF("key"))).explain("formatted")
+        one_car_per_key(session, 10)(tables)
+
+    store.apply("small", ten_keys)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "PushedFilters: [In(key" in plan
+    assert earlier < set(store.read("totals").inputFiles())
+    assert session.read.parquet(f"{tmp_path}/totals.delta/000003-*").count() == 10
+    assert_same_rows(store.read("totals"), [(key, 1 + (key < 200) + (key < 10)) for key in range(5000)])
+
+
+def test_merged_deltas_keep_updates_and_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "_MOST_DELTAS", 1)
+    session = spark.newSession()
+    session.conf.set(limits.REWRITE_BYTES.key, 0)
+    store, gone = BatchStore(session, str(tmp_path)), session.range(2, 6).toDF("key")
+    store.apply("all", one_car_per_key(session, 500))
+    store.apply("delete", lambda tables: tables.replace("totals", tables.read("totals").limit(0), gone))
+    store.apply("some", one_car_per_key(session, 3))
+    assert_same_rows(store.read("totals").where("key < 7"), [(0, 2), (1, 2), (2, 1), (6, 1)])
+    assert not any("delta/000002" in path for path in store.read("totals").inputFiles())
+
+
+def test_finding_the_last_of_many_batches_takes_few_looks(spark, tmp_path, monkeypatch):
+    store, looks, exists = BatchStore(spark, str(tmp_path)), [], files.exists
+    assert all(store.apply(number, lambda tables: None) for number in range(40))
+    monkeypatch.setattr(files, "exists", lambda session, path: looks.append(path) or exists(session, path))
+    assert not store.apply(7, lambda tables: None) and len(looks) < 16
+
+
 def test_a_run_removes_only_its_own_outdated_versions(spark, tmp_path):
     BatchStore(spark, str(tmp_path)).apply("earlier run", one_car_per_key(spark, 1))
     store = BatchStore(spark, str(tmp_path))
