@@ -16,10 +16,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.limits import BROADCAST_BYTES
+from forecourt.operators.joins import lookup_join
 from forecourt.operators.memberships import memberships
 from forecourt.scratch import Stored, materialize, store
 from forecourt.session import ship_with_tasks
@@ -27,7 +28,7 @@ from forecourt.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Sets that share all but their last item: the shared stem, and the last items.
-Family = tuple[list[str], list[str]]
+Family = tuple[list[int], list[int]]
 
 _SETS_PER_BATCH = 10_000
 _SMALLEST_PAGE_BYTES = 1 << 16
@@ -41,19 +42,27 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    baskets = materialize(baskets.select("items"))
-    frequent = F.col("holders") >= math.ceil(Fraction(str(min_support)) * baskets.count())
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("holders"))
-    levels = [store(singles.where(frequent).select(F.array("item").alias("items"), "holders"))]
+    stored = store(baskets.select("items", F.monotonically_increasing_id().alias("basket")))
+    frequent = F.col("holders") >= math.ceil(Fraction(str(min_support)) * stored.rows)
+    contents = stored.frame.select("basket", F.explode("items").alias("name"))
+    singles = contents.groupBy("name").agg(F.count("*").alias("holders")).where(frequent)
+    names = store(singles.withColumn("item", F.monotonically_increasing_id()))
+    # From here on, a basket is the numbers of its frequent items.
+    numbered = lookup_join(contents, names, ["name"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
+    encoded = materialize(numbered.where(F.size("items") > 1).select("items"))
+
+    levels = [store(names.frame.select(F.array("item").alias("items"), "holders"))]
     # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.
     while levels[-1].rows > len(levels):
-        counts = [_count_extensions(baskets, page) for page in _family_pages(levels[-1])]
-        if not counts:
+        found = [_frequent_extensions(encoded, page, frequent) for page in _family_pages(levels[-1])]
+        if not found:
             break
-        totals = reduce(DataFrame.union, counts).groupBy("items").agg(F.sum("holders").alias("holders"))
-        levels.append(store(totals.where(frequent)))
+        frames, rows, sizes = zip(*((page.frame, page.rows, page.size) for page in found))
+        levels.append(Stored(reduce(DataFrame.union, frames), sum(rows), sum(sizes)))
     sets = reduce(DataFrame.union, (level.frame for level in levels)).where(F.size("items") > 1)
-    return sets.withColumn("support", F.col("holders") / baskets.count())
+    spelled = lookup_join(sets.withColumn("item", F.explode("items")), names.frame.drop("holders"), ["item"])
+    named = spelled.groupBy("items", "holders").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return named.select(F.col("names").alias("items"), "holders", (F.col("holders") / stored.rows).alias("support"))
 
 
 def _family_pages(level: Stored) -> Iterator[list[Family]]:
@@ -73,11 +82,14 @@ def _family_pages(level: Stored) -> Iterator[list[Family]]:
             yield [(row.stem, row.endings) for row in rows]
 
 
-def _count_extensions(baskets: DataFrame, page: list[Family]) -> DataFrame:
+def _frequent_extensions(baskets: DataFrame, page: list[Family], frequent: Column) -> Stored:
+    """Count and store one page's candidates, and free the page before the next is fetched."""
     shared = baskets.sparkSession.sparkContext.broadcast(page)
-    return baskets.where(F.size("items") > 1).mapInArrow(
-        lambda batches: _count_in_task(batches, shared.value), "items array<string>, holders bigint"
-    )
+    try:
+        counts = baskets.mapInArrow(lambda rows: _count_in_task(rows, shared.value), "items array<long>, holders long")
+        return store(counts.groupBy("items").agg(F.sum("holders").alias("holders")).where(frequent))
+    finally:
+        shared.destroy()
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch], families: list[Family]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +114,7 @@ def _count_in_task(batches: Iterator[pa.RecordBatch], families: list[Family]) ->
         yield pa.record_batch({"items": pa.array(items), "holders": pa.array(holders, pa.int64())})
 
 
-def _holder_bits(baskets: pa.ListArray, vocabulary: list[str]) -> np.ndarray:
+def _holder_bits(baskets: pa.ListArray, vocabulary: list[int]) -> np.ndarray:
     """One row of 64-bit words per item, with a bit set for each basket that holds the item."""
     owners, items = memberships(baskets, pa.array(vocabulary))
     bits = np.zeros((len(vocabulary), len(baskets) // 64 + 1), np.uint64)

@@ -1,10 +1,11 @@
 """The exact nearest sets by Jaccard similarity, without a row per pair.
 
-Joining sets on their items would pair up all the owners of a popular item. Instead, equal sets are
-merged, and the distinct ones are sorted by size and packed into blocks of bounded weight. A set first
-searches its own block. What it finds there is a floor ``t`` for its answer, and since two sets are
-at most as similar as the ratio of their sizes, it then visits only the blocks with sizes between
-``t`` and ``1/t`` times its own. Each visit is a product of bounded 0/1 matrices inside a task, which
+Joining sets on their items would pair up all the owners of a popular item. Instead, items are numbered
+from the rarest up, equal sets are merged, and the distinct ones are packed into blocks of bounded weight,
+by size class and rarest item. A set first searches its own block. What it finds there is a floor ``t``
+for its answer. A set that reaches ``t`` must share an item of its prefix, the rarest ``1 - t`` of its items.
+So it probes an index from items to blocks with that prefix, and visits only the blocks in which sizes and
+positions leave room for ``t``. A visit verifies by a product of bounded 0/1 matrices inside a task, which
 emits no more than the best few neighbours per set.
 """
 
@@ -23,7 +24,7 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.memberships import memberships
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.ranking import top_rows
-from forecourt.scratch import materialize, store
+from forecourt.scratch import Stored, materialize, store
 from forecourt.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,8 +43,9 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     go to the smaller ``other``; owners that share nothing are no neighbours.
     """
     sets = materialize(
-        members.groupBy("owner")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        _numbered_rarest_first(members)
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .withColumns({"size": F.size("items"), "content": F.sha2(F.to_json("items"), 256)})
     )
     # An owner finds itself, so one more neighbour is searched for. Among the owners of equal sets
@@ -53,41 +55,70 @@ def nearest_sets(members: DataFrame, k: int) -> DataFrame:
     searchers = blocks.frame.where("rank = 1")
     at_home = F.col("block").alias("visited")
     found = _search(searchers.select("*", at_home), blocks.frame.select("*", at_home), wanted)
-    if blocks.figures["last"]:
-        found = materialize(found)
-        found = found.unionByName(_search_other_blocks(searchers, blocks.frame, found, wanted))
     best_first = [F.desc("similarity"), "other"]
+    if blocks.figures["last"]:
+        index = store(_item_index(blocks.frame))
+        # The blocks that hold a set's very rarest item come first, since they raise its floor the most.
+        for turn in ("place = 0", "place > 0"):
+            found = materialize(top_rows(found, ["content"], best_first, wanted).drop("rank"))
+            visits = _visits(searchers, index, found, wanted).where(turn)
+            found = found.unionByName(_search_other_blocks(searchers, blocks.frame, visits, wanted)).distinct()
     best = top_rows(found, ["content"], best_first, wanted)
     neighbours = lookup_join(sets.select("owner", "content"), best, ["content"])
     ranked = top_rows(neighbours.where("other != owner"), ["owner"], best_first, k)
     return ranked.select("owner", "rank", "other", "shared", "similarity")
 
 
+def _numbered_rarest_first(members: DataFrame) -> DataFrame:
+    distinct = materialize(members.select("owner", "item").distinct())
+    counts = distinct.groupBy("item").count().withColumn("all", F.lit(0))
+    numbers = OrderedGroups.of(counts, ["all"], ["count", "item"]).with_total(F.lit(1), "total", before="number")
+    numbered = lookup_join(distinct, numbers.rows().select("item", "number"), ["item"])
+    return numbered.selectExpr("owner", "number AS item")
+
+
 def _pack(sets: DataFrame) -> DataFrame:
-    """Number the blocks by ascending set size, bounding both the items and the sets of a block."""
+    """Number the blocks, bounding both the items and the sets of a block."""
     capacity = TASK_ROWS.of(sets.sparkSession)
     weight = F.greatest("size", F.lit(math.ceil(capacity / _MOST_SETS_PER_BLOCK)))
-    by_size = OrderedGroups.of(sets.withColumn("all", F.lit(0)), ["all"], ["size", "owner"])
-    packed = by_size.with_total(weight, "total", before="lighter").rows()
+    classed = sets.selectExpr("*", "0 AS all", "floor(log2(size)) AS size_class", "items[0] AS rarest")
+    in_order = OrderedGroups.of(classed, ["all"], ["size_class", "rarest", "owner"])
+    packed = in_order.with_total(weight, "total", before="lighter").rows()
     return packed.select(*sets.columns, F.expr(f"lighter div {capacity} AS block"))
 
 
-def _search_other_blocks(searchers: DataFrame, blocks: DataFrame, found: DataFrame, wanted: int) -> DataFrame:
-    floors = found.groupBy("content").agg(F.when(F.count("*") == wanted, F.min("similarity")).otherwise(0).alias("t"))
-    # One small entry per block.
-    size_ranges = blocks.groupBy("block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    reachable = F.expr(
-        """filter(ranges, r -> r.block != block
-                  AND r.most / size >= t
-                  AND size / r.least >= t).block"""
+def _item_index(blocks: DataFrame) -> DataFrame:
+    """Per item and block that holds it: the smallest such set, and the most items that one has from there on."""
+    entries = blocks.select(F.col("block").alias("visited"), "size", F.posexplode("items").alias("place", "item"))
+    bounds = F.min("size").alias("least_size"), F.max(F.expr("size - place")).alias("most_left")
+    return entries.groupBy("item", "visited").agg(*bounds)
+
+
+def _visits(searchers: DataFrame, index: Stored, found: DataFrame, wanted: int) -> DataFrame:
+    """The other blocks in which a set may reach its floor, each with the first ``place`` of its prefix to say so."""
+    # The floor is lowered by a hair, so that rounding cannot shut out a tie.
+    floor = F.when(F.count("*") == wanted, F.min("similarity") * (1 - 1e-9)).otherwise(0).alias("t")
+    prefixes = (
+        searchers.join(found.groupBy("content").agg(floor), "content")
+        .select("content", "block", "size", "t", F.posexplode("items").alias("place", "item"))
+        .where("size - place >= t * size")
+    )
+    # If this is the rarest item that two sets share, they share at most the items that each has left.
+    return (
+        lookup_join(prefixes, index, ["item"])
+        .withColumn("room", F.expr("least(size - place, most_left)"))
+        .where("visited != block AND room >= t * (size + greatest(least_size - room, 0))")
+        .groupBy("content", "visited")
+        .agg(F.min("place").alias("place"))
     )
-    visitors = materialize(
-        searchers.join(floors, "content")
-        .withColumn("ranges", size_ranges.agg(F.collect_list(F.struct("*"))).scalar())
-        .select("content", "items", "block", reachable.alias("reachable"))
-    ).withColumn("visited", F.explode("reachable"))
-    visits = visitors.select("block", "visited").distinct()
-    residents = lookup_join(blocks.withColumnRenamed("block", "visited"), visits, ["visited"])
+
+
+def _search_other_blocks(searchers: DataFrame, blocks: DataFrame, visits: DataFrame, wanted: int) -> DataFrame:
+    routes = visits.groupBy("content").agg(F.collect_list("visited").alias("route"))
+    travellers = materialize(searchers.select("content", "items", "block").join(routes, "content"))
+    visitors = travellers.withColumn("visited", F.explode("route"))
+    meetings = visitors.select("block", "visited").distinct()
+    residents = lookup_join(blocks.withColumnRenamed("block", "visited"), meetings, ["visited"])
     return _search(visitors, residents, wanted)
 
 

@@ -9,6 +9,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import limits
+from forecourt.operators import itemsets, similar_sets
 from forecourt.operators.components import connected_components
 from forecourt.operators.itemsets import frequent_sets
 from forecourt.operators.joins import lookup_join
@@ -89,7 +91,11 @@ def test_components_of_a_chain_a_hub_and_loops(any_spark):
     assert_same_rows(members, [(sorted(chain),), ([-1, *range(200, 280)],), ([300, 301],)])
 
 
-def test_frequent_sets_equal_counting_all_subsets(spark):
+@pytest.mark.parametrize("page_bytes", [64 << 20, 800], ids=["one page", "several pages"])
+def test_frequent_sets_equal_counting_all_subsets(spark, monkeypatch, page_bytes):
+    monkeypatch.setattr(itemsets, "_SMALLEST_PAGE_BYTES", 1)
+    spark = spark.newSession()
+    spark.conf.set(limits.BROADCAST_BYTES.key, page_bytes)
     draw = random.Random(9)
     baskets = [["everywhere", *draw.sample("abcdefg", draw.randrange(6))] for _ in range(198)] + [[], None]
     subsets = (combinations(sorted(basket or []), size) for basket in baskets for size in range(2, 8))
@@ -109,3 +115,21 @@ def test_nearest_sets_equal_comparing_all_pairs(any_spark):
         expected += [(owner, rank, *entry) for rank, entry in enumerate(ranked[:3], start=1)]
     members = [(owner, item) for owner, items in sets.items() for item in items]
     assert_same_rows(nearest_sets(any_spark.createDataFrame(members * 2, "owner string, item string"), 3), expected)
+
+
+def test_verified_pairs_grow_in_step_with_the_owners_although_all_share_an_item(spark, monkeypatch):
+    session, search, verified = spark.newSession(), similar_sets._search, Counter()
+    session.conf.set(limits.TASK_ROWS.key, 100)
+
+    def counting_search(visitors, residents, wanted):
+        guests, hosts = (Counter(side.select("block", "visited").collect()) for side in (visitors, residents))
+        verified[owners] += sum(count * hosts[visit] for visit, count in guests.items())
+        return search(visitors, residents, wanted)
+
+    monkeypatch.setattr(similar_sets, "_search", counting_search)
+    for owners in (200, 800):
+        draw = random.Random(11)
+        regional = [(owner, f"{owner // 20}/{item}") for owner in range(owners) for item in draw.sample(range(12), 8)]
+        members = regional + [(owner, item) for owner in range(owners) for item in ("popular", "common")]
+        nearest_sets(session.createDataFrame(members, "owner string, item string"), 3)
+    assert verified[800] < 6 * verified[200]
