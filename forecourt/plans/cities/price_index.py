@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.limits import tasks_for
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL_YEAR, having
 from forecourt.scratch import store
@@ -16,8 +15,8 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit log price as a car-type effect plus a city effect, by alternating means.
 
     The sweeps work on one cell per city and car type, so a type with a third of the cars weighs no
-    more than the number of cities. The cells are cached in type order. While the city effects are
-    small enough to broadcast, a sweep shuffles nothing but partial sums per city.
+    more than the number of cities, and its cells never meet in one task. While the effects are small
+    enough to broadcast, a sweep shuffles nothing but partial sums.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
@@ -27,21 +26,13 @@ def index_prices(cars: DataFrame, sweeps: int = 10) -> DataFrame:
         .agg(F.count("*").alias("cars"), F.sum("price").alias("price_sum"), F.sum(F.ln("price")).alias("log_sum"))
     )
     residuals, weights = F.sum(F.col("log_sum") - F.col("cars") * F.col("effect")), F.sum("cars")
-    same_type = Window.partitionBy(*MODEL_YEAR)
-    type_effect = residuals.over(same_type) / weights.over(same_type)
-    tasks = tasks_for(cars.sparkSession, cells.rows)
-    by_type = cells.frame.repartition(tasks, *MODEL_YEAR).sortWithinPartitions(*MODEL_YEAR).persist()
-    try:
-        with_city_effect = by_type.withColumn("effect", F.lit(0.0))
-        for _ in range(sweeps):
-            with_type_effect = with_city_effect.withColumn("effect", type_effect)
-            city_effects = store(with_type_effect.groupBy("city").agg((residuals / weights).alias("effect")))
-            with_city_effect = lookup_join(by_type, city_effects, ["city"])
-    finally:
-        by_type.unpersist()
+    with_effect = cells.frame.withColumn("effect", F.lit(0.0))
+    for keys in [MODEL_YEAR, ("city",)] * sweeps:
+        effects = store(with_effect.groupBy(*keys).agg((residuals / weights).alias("effect")))
+        with_effect = lookup_join(cells.frame, effects, keys)
     mean_price = F.sum("price_sum") / weights
     totals = cells.frame.groupBy("city").agg(weights.alias("car_count"), mean_price.alias("avg_price"))
-    return totals.join(city_effects.frame.select("city", F.exp("effect").alias("price_index")), "city")
+    return totals.join(effects.frame.select("city", F.exp("effect").alias("price_index")), "city")
 
 
 def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

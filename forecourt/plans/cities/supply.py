@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.bands import BANDS
 from forecourt.functions.dates import utc_day_number
+from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, having, latest_sightings, segment_cars, with_band
 from forecourt.operators.ranking import top_rows
 from forecourt.scratch import materialize
@@ -19,9 +20,9 @@ def band_mix(cars: DataFrame) -> DataFrame:
     days = (F.expr(f"avg(daysonmarket) FILTER (WHERE band = '{label}') AS {label}_days") for label in BANDS.labels)
     by_band = F.array(*(f"{label}_cars" for label in BANDS.labels))
     main_band = F.get(F.lit(list(BANDS.labels)), F.array_position(by_band, F.array_max(by_band)).cast("int") - 1)
-    share = F.col("cars") / F.sum("cars").over(Window.partitionBy("year"))
-    mix = cars.groupBy("city", "year").agg(F.count("*").alias("cars"), *counts, *days)
-    return mix.withColumns({"main_band": main_band, "share_of_year": share}).drop("cars")
+    mix = materialize(cars.groupBy("city", "year").agg(F.count("*").alias("cars"), *counts, *days))
+    mix = lookup_join(mix, mix.groupBy("year").agg(F.sum("cars").alias("total")), ["year"])
+    return mix.withColumns({"main_band": main_band, "share_of_year": F.expr("cars / total")}).drop("cars", "total")
 
 
 def top_models(cars: DataFrame, k: int = 3) -> DataFrame:
