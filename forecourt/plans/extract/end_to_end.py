@@ -19,7 +19,7 @@ from forecourt.operators.price_totals import price_statistics
 from forecourt.operators.tallies import summarise_segments
 from forecourt.plans.extract import cleaning
 from forecourt.plans.outcome import Counts, Outcome, job, log
-from forecourt.scratch import fresh_path
+from forecourt.scratch import fresh_path, materialize
 from forecourt.sources.line_tables import table_as_files
 from forecourt.sources.sinks import read_written, write_table
 
@@ -36,7 +36,7 @@ def run_extract_to_price_report(spark: SparkSession, input_path: str, output_pat
 def run_extract_to_segment_report(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
     """Clean the extract and write the segment report of the cleaned files as Parquet."""
     cleaned, cleaning_counts = _cleaned_input(spark, input_path, output_path, cleaning.SEGMENT_INPUT)
-    report = summarise_segments(segment_cars(with_numbers(cleaned).dropna()))
+    report = summarise_segments(materialize(segment_cars(with_numbers(cleaned).dropna())))
     return _publish(report, "num_cars", output_path, cleaning_counts)
 
 
