@@ -10,12 +10,15 @@ from dataclasses import dataclass
 from forecourt import queries
 from forecourt.files import OutputPathError
 from forecourt.plans import ad_hoc
-from forecourt.plans.extract import cleaning, end_to_end
+from forecourt.plans.extract import cleaning, end_to_end, header_checks
 from forecourt.plans.learning import predictors
 from forecourt.plans.outcome import log
 from forecourt.plans.prices import reports as price_reports
 from forecourt.plans.segments import reports as segment_reports
+from forecourt.plans.segments import tuning
+from forecourt.plans.upkeep import gap_filling
 from forecourt.plans.upkeep import jobs as upkeep_jobs
+from forecourt.scratch import short_lived_tables
 from forecourt.session import build_session
 from forecourt.sources.sinks import FORMATS
 from forecourt.streaming import jobs as stream_jobs
@@ -30,7 +33,10 @@ class Command:
     names: Collection[str] = ()
 
 
+_REPORT_OPTIONS = ("--band-edges", "--band-labels", "--k", "--stop-words")
+
 COMMANDS = {
+    "check-headers": Command(header_checks.run_header_check, ["--format"]),
     "clean-price-input": Command(cleaning.run_price_cleaning),
     "clean-segment-input": Command(cleaning.run_segment_cleaning),
     "typed-load": Command(cleaning.run_typed_load),
@@ -38,9 +44,11 @@ COMMANDS = {
     "price-comma-lines": Command(price_reports.run_comma_lines),
     "price-tab-lines": Command(price_reports.run_tab_lines),
     "listings-price-report": Command(price_reports.run_listings_price_report, ["--format"]),
-    "segment-report": Command(segment_reports.run_csv_report, ["--single-line"]),
-    "segment-ascii-lines": Command(segment_reports.run_ascii_lines),
-    "segment-padded-lines": Command(segment_reports.run_padded_lines, ["--single-line"]),
+    "segment-report": Command(segment_reports.run_csv_report, ["--single-line", *_REPORT_OPTIONS]),
+    "segment-ascii-lines": Command(segment_reports.run_ascii_lines, _REPORT_OPTIONS),
+    "segment-padded-lines": Command(segment_reports.run_padded_lines, ["--single-line", *_REPORT_OPTIONS]),
+    "tune-stop-list": Command(tuning.run_tuning, _REPORT_OPTIONS),
+    "fill-gaps": Command(gap_filling.run_gap_filling),
     "extract-to-price-report": Command(end_to_end.run_extract_to_price_report),
     "extract-to-segment-report": Command(end_to_end.run_extract_to_segment_report),
     "sql": Command(ad_hoc.run_sql, ["--statement", "--format", "--infer-types"]),
@@ -59,6 +67,10 @@ _OPTIONS = {
         "action": "store_false",
         "help": "promise that no record spans lines, which saves searching large files for one",
     },
+    "--band-edges": {"type": float, "nargs": 2, "metavar": "PRICE", "help": "the ends of the middle price band"},
+    "--band-labels": {"nargs": 3, "metavar": "LABEL", "help": "the names of the bands, from cheap to dear"},
+    "--k": {"type": int, "help": "top words per segment (default: 3)"},
+    "--stop-words": {"metavar": "PATH", "help": "a text file or folder of further words to ignore, one per line"},
     "--statement": {"required": True, "help": "a SELECT statement over the view cars"},
     "--infer-types": {"action": "store_true", "help": "offer all of the files' columns, with guessed types"},
     "--batch-id": {"required": True, "help": "a name for the batch; a name that was merged before is skipped"},
@@ -96,8 +108,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session(f"forecourt {command}")
     try:
-        COMMANDS[command].run(build_session(f"forecourt {command}"), **arguments)
+        with short_lived_tables(spark):
+            COMMANDS[command].run(spark, **arguments)
     except OutputPathError as refusal:
         raise SystemExit(f"forecourt: {refusal}") from None
 

@@ -7,19 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.files import require_apart
-from forecourt.plans.cities import likeness, price_index, supply
+from forecourt.plans.cities import likeness, price_index, supply, survival
 from forecourt.plans.estimates import sampling, sketches
-from forecourt.plans.extract import cleaning, end_to_end, profiling
+from forecourt.plans.extract import cleaning, end_to_end, header_checks, profiling
 from forecourt.plans.identity import catalog, relisting, spelling
 from forecourt.plans.learning import predictors, topics
 from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.plans.prices import band_fitting, by_year, clipping, distribution, peers
 from forecourt.plans.prices import checks as price_checks
 from forecourt.plans.prices import reports as price_reports
-from forecourt.plans.segments import breakdowns, phrases, running_text, words
+from forecourt.plans.segments import breakdowns, phrases, running_text, tuning, words
 from forecourt.plans.segments import checks as segment_checks
 from forecourt.plans.segments import reports as segment_reports
-from forecourt.plans.upkeep import current_listings, history, incremental
+from forecourt.plans.upkeep import current_listings, gap_filling, history, incremental
 from forecourt.sources.sinks import require_format
 from forecourt.sources.tables import SCHEMAS, table_path
 from forecourt.streaming import ingest, listing_events, market
@@ -37,6 +37,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         profiling.extract_inferred_types,
         profiling.extract_column_profile,
         profiling.cleaning_losses,
+        header_checks.input_header_check,
     ),
     "Price report": (
         price_reports.price_stats,
@@ -86,6 +87,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         phrases.segment_top_phrases,
         phrases.phrase_price_premium,
         phrases.frequent_phrase_sets,
+        tuning.stop_list_tuning,
     ),
     "Cities": (
         supply.city_band_mix,
@@ -94,6 +96,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         likeness.city_model_overlap,
         likeness.city_market_clusters,
         price_index.city_price_index,
+        survival.time_on_market_survival,
     ),
     "Names and identities": (
         catalog.catalog_check,
@@ -107,6 +110,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         incremental.segment_report_incremental,
         history.listing_price_history,
         history.month_end_price_stats,
+        gap_filling.listing_gap_fill,
     ),
     "Streams": (
         ingest.stream_price_line_ingest,

@@ -36,6 +36,13 @@ def table_as_loose_lines(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def table_as_plain_pieces(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``table_as_files``, but cut after any line and without repeated headers: pieces add up to their file."""
+    folder, blocks = fresh_path(spark, name), _in_blocks(read_table(spark, data_dir, name), TASK_ROWS.of(spark))
+    _write_in_order(blocks.withColumn("piece", F.col("block")), folder)
+    return folder
+
+
 def write_files(lines: DataFrame, folder: str, multiline: bool = True) -> None:
     """Write a line table as text files under ``<folder>/file_id=<id>/piece=<n>``.
 
@@ -70,6 +77,11 @@ def file_id_of(path: Column | str) -> Column:
     return F.coalesce(written_id.try_cast("bigint"), F.xxhash64(path))
 
 
+def piece_of(path: Column | str) -> Column:
+    """The number of the piece in a path written by this module."""
+    return F.regexp_substr(path, F.lit(r"(?<=/piece=)[0-9]+(?=/[^/]+\z)")).cast("bigint")
+
+
 def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     return lines.withColumn("block", F.expr(f"(line_no - 1) div {block_lines}"))
 
