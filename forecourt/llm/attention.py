@@ -20,7 +20,7 @@ _STEPS = 600
 _BAGS_PER_STEP = 128
 _LEARNING_RATE = 0.01
 # The weight of the Gaussian prior on the parameters, against that of one bag.
-_PRIOR_PRECISION = 8.0
+_PRIOR_PRECISION = 1.0
 # Keeps features that hardly vary in training from being blown up.
 _LEAST_SPREAD = 0.1
 

@@ -57,7 +57,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    plan = plan_mix(corpus.read_documents(spark, data_dir), **corpus.MIX)
+    plan = plan_mix(corpus.read_table(spark, data_dir, "documents"), **corpus.MIX)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken")
 
 
@@ -75,7 +75,7 @@ def index_of_written_tokens(documents: DataFrame, path: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the exact rules find, and all spans."""
-    documents = corpus.read_documents(spark, data_dir).select("doc_id", "text")
+    documents = corpus.read_table(spark, data_dir, "documents").select("doc_id", "text")
     ruled = F.filter("personal_data", lambda span: span["by_rule"])
 
     def count_of(name: str) -> Column:
