@@ -14,14 +14,15 @@ from forecourt.operators.skew import gather_groups
 TOP_WORDS = 3
 
 
-def word_rows(cars: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFrame:
+def word_rows(cars: DataFrame, rule: WordRule = STANDARD_WORDS, repeats: bool = True) -> DataFrame:
     """One row per ``word`` of each description with its ``position``, and one row for the car itself.
 
     The car's row has a null word, so a group without words is not lost. It comes last, which makes
-    its position the number of words in the description, stop words included.
+    its position the number of words in the description, stop words included. Without ``repeats``
+    a description gives each of its words once.
     """
-    word = F.col("word")
-    runs_then_car = F.concat(F.coalesce(rule.runs("description"), F.array()), F.array(F.lit(None)))
+    word, runs = F.col("word"), F.coalesce(rule.runs("description"), F.array())
+    runs_then_car = F.concat(runs if repeats else F.array_distinct(runs), F.array(F.lit(None)))
     exploded = cars.select("*", F.posexplode(runs_then_car).alias("position", "word"))
     return exploded.where(word.isNull() | rule.keeps(word)).drop("description")
 

@@ -33,7 +33,8 @@ def sketch_segments(cars: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFra
     values = F.when(is_car, F.xxhash64("model_name")), F.when(is_car, F.col("listing_id")), F.col("word")
     sketches = (F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in zip(_COUNTED, values))
     texts = gather_groups(cars, SEGMENT, "model_name", "listing_id", "description")
-    return word_rows(texts, rule).groupBy(*SEGMENT).agg(F.count_if(is_car).alias("num_cars"), *sketches)
+    words = word_rows(texts, rule, repeats=False)
+    return words.groupBy(*SEGMENT).agg(F.count_if(is_car).alias("num_cars"), *sketches)
 
 
 def estimate_distinct(sketches: DataFrame) -> DataFrame:
