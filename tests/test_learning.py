@@ -74,7 +74,8 @@ def test_held_out_listings_teach_nothing_and_equal_inputs_get_equal_predictions(
         rows = pq.read_table(tmp_path / "scores").to_pylist()
         predictions.append({(row["listing_id"], row["scraped_at"]): row[column] for row in rows})
     for (listing_id, scraped_at), predicted in predictions[0].items():
-        assert predictions[1][listing_id, scraped_at] == pytest.approx(predicted, rel=1e-4)
+        unchanged = predicted if name == "band" else pytest.approx(predicted, rel=1e-4)
+        assert predictions[1][listing_id, scraped_at] == unchanged
         assert predictions[1][listing_id, scraped_at] == predictions[1][5 * (listing_id + 1000), scraped_at]
 
 
