@@ -1,33 +1,33 @@
 """Finding and removing benchmark text in training documents.
 
 The hashes of the benchmark's normalised n-grams are broadcast as a set. Tasks hash every window of their documents,
-look it up, and verify each hit against the benchmark's own words. Documents are never shuffled. A benchmark too
-large for one broadcast is split into shards, and the documents are scanned once for each.
+look it up, and verify each hit against the benchmark's own words. That takes one scan and no shuffle. A benchmark
+too large for one broadcast is split into shards; each gets a scan, and their hits are joined to the documents once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.limits import BROADCAST_BYTES
 from forecourt.llm.arrays import expand, window_hashes
-from forecourt.llm.frames import checkpoint, derived, names_in, packed
+from forecourt.llm.frames import ROW_KEY, checkpoint, derived, names_in, packed, row_key
 from forecourt.llm.texts import SPANS, Spans, Texts, Words, as_lists, whole_windows
 from forecourt.operators.ordered import OrderedGroups
 
 _FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, clean_text string"
+_HITS = {"hit_spans": SPANS, "item_ids": "array<string>"}
 
-# An index takes at most 128 bytes per word, and a word with its separator at least two bytes of text.
-_INDEX_BYTES_PER_TEXT_BYTE = 64
+# The most that an index takes for each word, besides its text.
+_INDEX_BYTES_PER_WORD = 72
 _FILTER_SLOTS_PER_NGRAM = 16
 
 
@@ -43,14 +43,14 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, n: int = 10)
     if n < 1:
         raise ValueError("An n-gram needs at least one word")
     context = documents.sparkSession.sparkContext
-    nothing_yet = (F.lit(None).cast(SPANS).alias("hit_spans"), F.lit(None).cast("array<string>").alias("item_ids"))
-    rows, index = documents.select(packed(documents, names_in(_FINDINGS)), *nothing_yet), None
-    for items in _shards(benchmark):
-        if index is not None:
-            rows = checkpoint(rows.select("row", "hit_spans", "item_ids")).frame
-            index.destroy()
-        index = context.broadcast(_build_index(items, n))
-        rows = rows.select("row", derived(partial(_scan, index), _FINDINGS, "row.text", "hit_spans", "item_ids"))
+    *earlier_shards, last_shard = _shards(benchmark)
+    rows = documents.select(packed(documents, names_in(_FINDINGS)), *row_key("doc_id", "text"), *_no_hits())
+    if earlier_shards:
+        hits = reduce(DataFrame.union, (_stored_hits(rows, shard, n) for shard in earlier_shards))
+        gathered = hits.groupBy(*ROW_KEY).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _HITS))
+        rows = rows.drop(*_HITS).join(gathered.hint("merge"), ROW_KEY, "left")
+    index = context.broadcast(_build_index(last_shard.toArrow(), n))
+    rows = rows.select("row", derived(partial(_scan, index), _FINDINGS, "row.text", *_HITS))
     return rows.withColumn("clean_text", F.coalesce("clean_text", "row.text")).select("row.*", *names_in(_FINDINGS))
 
 
@@ -66,23 +66,35 @@ def cut_contamination(documents: DataFrame, benchmark: DataFrame, n: int = 10) -
 
 
 def _marked_aside(documents: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
-    return mark_contamination(documents.select(packed(documents).alias("whole"), "text"), benchmark, n)
+    return mark_contamination(documents.select(packed(documents).alias("whole"), "doc_id", "text"), benchmark, n)
 
 
-def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _no_hits() -> list[Column]:
+    return [F.lit(None).cast(data_type).alias(name) for name, data_type in _HITS.items()]
+
+
+def _stored_hits(rows: DataFrame, shard: DataFrame, n: int) -> DataFrame:
+    """The hits of one shard by row key. Its index is freed before the next is built."""
+    index = rows.sparkSession.sparkContext.broadcast(_build_index(shard.toArrow(), n))
+    try:
+        found = rows.select(*ROW_KEY, derived(partial(_scan, index), _FINDINGS, "row.text", *_HITS))
+        return checkpoint(found.where("n_hit > 0").select(*ROW_KEY, *_HITS).distinct()).frame
+    finally:
+        index.destroy()
+
+
+def _shards(benchmark: DataFrame) -> list[DataFrame]:
     """At least one table of items. The index of each exceeds the broadcast limit by at most that of one item."""
-    items = benchmark.selectExpr("CAST(item_id AS string)", "text").where("text IS NOT NULL").distinct()
-    size = F.expr(f"{_INDEX_BYTES_PER_TEXT_BYTE}L * (octet_length(text) + 1) + coalesce(octet_length(item_id), 0)")
+    words = F.regexp_count("text", F.lit(r"[A-Za-z0-9\P{ASCII}]+")).cast("bigint")
+    size = _INDEX_BYTES_PER_WORD * (words + 1) + F.octet_length(F.concat_ws("", "item_id", "text"))
     limit = max(BROADCAST_BYTES.of(benchmark.sparkSession), 1)
-    stored = checkpoint(items, index_bytes=F.sum(size))
-    if (stored.figures["index_bytes"] or 0) <= limit:
-        yield stored.frame.toArrow()
-        return
-    in_order = OrderedGroups.of(stored.frame.withColumn("all", F.lit(0)), ["all"], ["item_id", "text"])
+    items = checkpoint(benchmark.selectExpr("CAST(item_id AS string)", "text").dropna(subset="text"), bytes=F.sum(size))
+    if (items.figures["bytes"] or 0) <= limit:
+        return [items.frame]
+    in_order = OrderedGroups.of(items.frame.distinct().withColumn("all", F.lit(0)), ["all"], ["item_id", "text"])
     placed = in_order.with_total(size, "total", "before").rows()
     sharded = checkpoint(placed.selectExpr("item_id", "text", f"before div {limit} AS shard")).frame
-    for (shard,) in sharded.select("shard").distinct().collect():
-        yield sharded.where(F.col("shard") == shard).toArrow()
+    return [sharded.where(F.col("shard") == shard) for (shard,) in sharded.select("shard").distinct().collect()]
 
 
 def _normalised_words(texts: Texts) -> Words:

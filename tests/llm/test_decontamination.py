@@ -32,7 +32,7 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 60_000], ids=["one set", "several shards"])
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 6_000], ids=["one set", "several shards"])
 def test_hits_equal_looking_up_every_window(session_with, broadcast_bytes):
     spark, documents = session_with((BROADCAST_BYTES, broadcast_bytes)), odd_documents()
     rows = in_order(mark_contamination(frame(spark, documents), benchmark(spark, ITEMS)))
