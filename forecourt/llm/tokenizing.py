@@ -7,40 +7,51 @@ cut wherever that pattern is sure to split, and the ids of the pieces remembered
 from __future__ import annotations
 
 import json
-import re
-from array import array
+import os
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
+from forecourt.llm.arrays import scrambled
 from forecourt.llm.texts import Texts, as_lists
 
-# About 130 MB per worker. Frequent pieces turn up early, so a full memory simply takes no more.
-_REMEMBERED_PIECES = 690_000
-_LONGEST_REMEMBERED = 32
-
-_ID_BYTES = 4
 _NOWHERE, _BETWEEN, _BEFORE = range(3)
 # UTF-8 for every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# A piece that the pattern would leave whole.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_WORDS_PER_CALL = 32
 # Byte-level vocabularies spell the bytes that Latin-1 cannot show as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_ALPHABET = [0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
+_BYTE_ALPHABET = np.arange(256, dtype="<u2")
+_BYTE_ALPHABET[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
+_ZERO_BYTE = chr(0x100)
+
+# At most about 170 MB per worker. Frequent pieces turn up early, so a full memory simply takes no more.
+_REMEMBERED_PIECES = 2_000_000
+_REMEMBERED_IDS = 16_000_000
+_SLOT_BITS = 23
+_KEY_BYTES = 32
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens, padding or truncation."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits = _sure_splits(json.loads(definition))
-        self._words_stand_alone, self._merge = self._splits.any(), self._tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._splits = _sure_splits(settings)
+        self._separator = _unmergeable_id(settings["model"]) if self._splits.any() else None
+        self._memory = _Memory()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
@@ -51,25 +62,95 @@ class Encoder:
         cut[texts.offsets] = True
         edges = np.flatnonzero(cut)
         pieces = texts.cut_at(edges).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+
+        keys = _keys(Texts.of(pieces.dictionary))
+        known, recalled = self._memory.recall(keys)
+        new = np.flatnonzero(~known)
+        order, learned = self._ask_tokenizer(pieces.dictionary.take(new).cast(pa.large_string()))
+        self._memory.add(keys[new[order]], learned)
+
+        places = np.empty(len(known), np.int32)
+        places[np.append(np.flatnonzero(known), new[order])] = np.arange(len(known))
+        encoded = pa.concat_arrays([recalled, learned]).take(places.take(pieces.indices))
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(edges, texts.offsets)]
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        packed = [ids or self._learn(piece) for piece, ids in zip(pieces, map(self._known.get, pieces))]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), sizes // _ID_BYTES)
-
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        if self._words_stand_alone and _LATIN_WORD.fullmatch(text):
-            # The pattern would leave this piece whole, and matching it costs more than the merges do.
-            ids = [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_ALPHABET))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("i", ids).tobytes()
-        if len(self._known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
-            self._known[piece] = packed
-        return packed
+    def _ask_tokenizer(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """An order of the pieces, and their ids in that order."""
+        is_word = pc.match_substring_regex(pieces, _LATIN_WORD).to_numpy(False) & (self._separator is not None)
+        parts = [_ids_of(self._tokenizer, pieces.filter(~is_word).to_pylist())]
+        if is_word.any():
+            parts.append(self._merge_words(Texts.of(pieces.filter(is_word))))
+        return np.argsort(is_word, kind="stable"), pa.concat_arrays(parts)
+
+    def _merge_words(self, words: Texts) -> pa.Array:
+        """Give the model several words per call, parted by a byte that never merges. This skips the costly pattern."""
+        spelled = _BYTE_ALPHABET.take(np.insert(words.data, words.offsets[1:], 0)).tobytes().decode("utf-16-le")
+        edges = (words.offsets + np.arange(len(words) + 1))[::_WORDS_PER_CALL].tolist()
+        calls = map(self._tokenizer.model.tokenize, (spelled[start:stop] for start, stop in pairwise([*edges, None])))
+        ids = np.array([token.id for tokens in calls for token in tokens], np.int32)
+        ends = np.flatnonzero(ids == self._separator)
+        return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+class _Memory:
+    """The ids of short pieces, in flat arrays. A piece has one slot, which stays with the first piece to take it."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = np.zeros((_REMEMBERED_PIECES, _KEY_BYTES // 8), np.uint64)
+        self._offsets = np.zeros(_REMEMBERED_PIECES + 1, np.int32)
+        self._ids = np.zeros(_REMEMBERED_IDS, np.int32)
+        # Free slots point to the first entry, which stays empty.
+        self._size = 1
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of the pieces are known, and the ids of those."""
+        entries = self._slots.take(_slots_of(keys))
+        known = (self._keys.take(entries, axis=0) == keys).all(axis=1)
+        buffers = [None, pa.py_buffer(self._offsets)]
+        lists = pa.Array.from_buffers(pa.list_(pa.int32()), self._size, buffers, children=[pa.array(self._ids)])
+        return known, lists.take(entries[known])
+
+    def add(self, keys: np.ndarray, lists: pa.Array) -> None:
+        slots = _slots_of(keys)
+        wanted = (self._slots.take(slots) == 0) & (keys.view(np.uint8)[:, -1] < _KEY_BYTES)
+        lists, used = lists.filter(wanted), self._offsets[self._size]
+        ids, end = lists.flatten().to_numpy(), self._size + len(lists)
+        if end <= _REMEMBERED_PIECES and used + len(ids) <= _REMEMBERED_IDS:
+            self._slots[slots[wanted]] = np.arange(self._size, end)
+            self._keys[self._size : end] = keys[wanted]
+            self._offsets[self._size : end + 1] = used + lists.offsets.to_numpy()
+            self._ids[used : used + len(ids)] = ids
+            self._size = end
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+
+def _keys(pieces: Texts) -> np.ndarray:
+    """A row per piece with its bytes and, last, its length. Pieces that do not fit are marked by a full length."""
+    lengths = np.minimum(np.diff(pieces.offsets), _KEY_BYTES)
+    rows = sliding_window_view(np.pad(pieces.data, (0, _KEY_BYTES)), _KEY_BYTES)[pieces.offsets[:-1]]
+    keys = rows.view(np.uint64) & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
+
+
+def _slots_of(keys: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(keys), np.uint64)
+    for part in keys.T:
+        hashes = scrambled(hashes + part)
+    return (hashes >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _unmergeable_id(model: dict) -> int | None:
+    """The id of the zero byte, if the model is plain BPE and has that byte in no longer token."""
+    options = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type") != "BPE" or any(map(model.get, options)):
+        return None
+    return model["vocab"].get(_ZERO_BYTE) if sum(_ZERO_BYTE in token for token in model["vocab"]) == 1 else None
 
 
 def _sure_splits(definition: dict) -> np.ndarray:
