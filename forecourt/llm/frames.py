@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from forecourt.limits import TASK_ROWS
 from forecourt.llm.texts import LOT_BYTES, Texts
 from forecourt.scratch import Stored, store
 from forecourt.session import defaults
@@ -34,6 +35,11 @@ def checkpoint(frame: DataFrame, **figures: Column) -> Stored:
         return store(frame, **figures)
 
 
+def compact(table: Stored) -> DataFrame:
+    """A scan with no more tasks than the measured rows need, for tables of totals that are read again and again."""
+    return table.frame.coalesce(table.rows // TASK_ROWS.of(table.frame.sparkSession) + 1)
+
+
 def row_key(*columns: str) -> list[Column]:
     """A 96-bit hash of the columns. It stands in for ``doc_id``, which may be null or repeated."""
     values = [*columns, *map(F.isnull, columns)]

@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import ROW_KEY, checkpoint, repeat_rows, row_key
+from forecourt.limits import TASK_ROWS
+from forecourt.llm.frames import ROW_KEY, checkpoint, compact, repeat_rows, row_key
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.scratch import Stored
@@ -62,7 +63,7 @@ def _keyed_plan(documents: DataFrame, weights: Weights, budget: float, max_copie
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size")
     sized = checkpoint(documents.select(*row_key(*_IDENTITY), "doc_id", "source", group, size)).frame
 
-    histogram = checkpoint(sized.groupBy("group", "source", "size").count()).frame
+    histogram = compact(checkpoint(sized.groupBy("group", "source", "size").count()))
     sources = histogram.groupBy("group", "source").agg(
         F.expr("sum(count * size) AS source_size"), F.expr("sum(1D * count * size * size) AS squares")
     )
@@ -76,9 +77,12 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    in_order = OrderedGroups.of(sources.withColumn("all", F.lit(0)), ["all"], ["group"])
+    stored = checkpoint(sources.withColumn("all", F.lit(0)))
+    if stored.rows < TASK_ROWS.of(sources.sparkSession):
+        ranked = compact(stored).withColumn("rank", F.row_number().over(Window.partitionBy("all").orderBy("group")) - 1)
+    else:
+        ranked = OrderedGroups.of(stored.frame, ["all"], ["group"]).with_total(F.lit(1), "sources", "rank").rows()
     cycle = F.lit([float(weight) for weight in weights])
-    ranked = in_order.with_total(F.lit(1), "sources", "rank").rows()
     return ranked.withColumn("weight", F.get(cycle, (F.col("rank") % len(weights)).cast("int")))
 
 
@@ -89,7 +93,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     level, were_full = 0.0, -1
     while True:
         full = F.col("weight") * level > capacity
-        are_full, taken, open_weight = stored.frame.agg(
+        are_full, taken, open_weight = compact(stored).agg(
             F.count_if(full), F.sum(F.when(full, capacity)), F.sum(F.when(~full, F.col("weight")))
         ).first()
         if are_full <= were_full or not open_weight:
@@ -114,20 +118,18 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> St
     words = F.col("count") * F.col("size") * _rate(max_copies)
     gradient = (F.sum(words) - F.col("target")).alias("gradient")
     curvature = F.sum(F.when(_rate(max_copies) < max_copies, words * F.col("size"))).alias("curvature")
+    narrowed = {
+        "solved": F.expr(f"abs(gradient) <= 0.01 + {_RELATIVE_TOLERANCE} * target"),
+        "low": F.expr("IF(gradient < 0, tilt, low)"),
+        "high": F.expr("IF(gradient > 0, tilt, high)"),
+        # Single precision hides the order in which the sums were taken, so that reruns agree.
+        "step": F.expr("CAST(tilt - try_divide(gradient, curvature) AS float)"),
+    }
+    tilt = F.expr("CASE WHEN solved THEN tilt WHEN low < step AND step < high THEN step ELSE (low + high) / 2 END")
     for _ in range(_MOST_NEWTON_STEPS):
         slopes = lookup_join(histogram, state, ["group"]).groupBy(*columns).agg(gradient, curvature)
-        narrowed = slopes.withColumns(
-            {
-                "solved": F.expr(f"abs(gradient) <= 0.01 + {_RELATIVE_TOLERANCE} * target"),
-                "low": F.expr("IF(gradient < 0, tilt, low)"),
-                "high": F.expr("IF(gradient > 0, tilt, high)"),
-                # Single precision hides the order in which the sums were taken, so that reruns agree.
-                "step": F.expr("CAST(tilt - try_divide(gradient, curvature) AS float)"),
-            }
-        )
-        tilt = F.expr("CASE WHEN solved THEN tilt WHEN low < step AND step < high THEN step ELSE (low + high) / 2 END")
-        stepped = narrowed.withColumn("tilt", tilt).select(*columns, "solved")
-        state = checkpoint(stepped, unsolved=F.count_if(~F.col("solved")))
+        stepped = slopes.withColumns(narrowed).withColumn("tilt", tilt).select(*columns, "solved")
+        state = checkpoint(stepped, unsolved=F.expr("count_if(NOT solved)"))
         if not state.figures["unsolved"]:
             return state
     raise ArithmeticError(f"The mix did not settle in {_MOST_NEWTON_STEPS} Newton steps")

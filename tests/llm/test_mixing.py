@@ -8,6 +8,7 @@ from itertools import cycle
 
 import pytest
 
+from forecourt.limits import TASK_ROWS
 from forecourt.llm.mixing import mix_sources, plan_mix
 from tests.comparing import grouped, records
 from tests.llm import plainly
@@ -35,7 +36,7 @@ def assert_balanced(plan: list[dict], weights: dict, budget: float, max_copies:
         assert abs(taken - target) <= max(row["size"] for row in rows) / 2 + 1
 
 
-def test_tilted_rates_meet_the_targets_and_become_copies(spark):
+def test_tilted_rates_meet_the_targets_and_become_copies(spark, session_with):
     documents = many_documents()
     plan = records(plan_mix(frame(spark, documents), (3, 1, 2), budget=1.1))
     assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter(
@@ -44,7 +45,8 @@ def test_tilted_rates_meet_the_targets_and_become_copies(spark):
     assert_balanced(plan, dict(zip(["Z", "b", "hot", "tiny", "É", None], cycle((3, 1, 2)))), 1.1, 2)
     assert {row["copies"] for row in plan} == {0, 1, 2}
 
-    mixed = in_order(mix_sources(frame(spark, documents[::-1]).repartition(7), (3, 1, 2), budget=1.1))
+    scattered = frame(session_with((TASK_ROWS, 5)), documents[::-1]).repartition(7)
+    mixed = in_order(mix_sources(scattered, (3, 1, 2), budget=1.1))
     assert Counter(row["doc_id"] for row in mixed) == Counter(r["doc_id"] for r in plan for _ in range(r["copies"]))
 
 
