@@ -19,7 +19,7 @@ _NEEDS = {"price": PRICE_FIELDS, "segment": SEGMENT_FIELDS}
 _ARCHIVES = ("extract_lines", "price_lines", "segment_lines")
 
 
-def survey_files(spark: SparkSession, path: str) -> DataFrame:
+def inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Each non-empty file's ``path``, ``line_count``, and ``header``, which is null if all its lines are blank."""
     counts = read_lines(spark, path).groupBy("source").agg(F.count("*").alias("line_count"))
     filled = counts.join(read_headers(spark, path), "source", "left")
@@ -47,7 +47,7 @@ def run_header_check(spark: SparkSession, input_path: str, output_path: str, fil
     """Check the header of every CSV file against the columns and positions that the two reports need."""
     require_format(file_format)
     require_apart(spark, input_path, output_path)
-    return publish(judge_headers(survey_files(spark, input_path), "path"), output_path, file_format)
+    return publish(judge_headers(inspect_files(spark, input_path), "path"), output_path, file_format)
 
 
 def input_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ def input_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The status ``reordered`` matters only to the reports that read by position.
     """
 
-    def surveyed(archive: str) -> DataFrame:
-        pieces = survey_files(spark, table_as_plain_pieces(spark, data_dir, archive))
+    def inspected(archive: str) -> DataFrame:
+        pieces = inspect_files(spark, table_as_plain_pieces(spark, data_dir, archive))
         first_header = F.min_by("header", F.when(F.col("header").isNotNull(), piece_of("path"))).alias("header")
         by_file = pieces.groupBy(F.lit(archive).alias("source"), file_id_of("path").alias("file_id"))
         return by_file.agg(first_header, F.sum("line_count").alias("line_count"))
 
-    return judge_headers(reduce(DataFrame.unionByName, map(surveyed, _ARCHIVES)), "source", "file_id")
+    return judge_headers(reduce(DataFrame.unionByName, map(inspected, _ARCHIVES)), "source", "file_id")
