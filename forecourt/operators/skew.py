@@ -66,9 +66,15 @@ class Spread:
         every_salt = F.sequence(F.lit(0), F.col("_salts") - 1)
         return self._with_salts(rows).withColumn(SALT, F.explode(every_salt)).drop("_salts")
 
+    def parted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups and those of the hot ones. Each group is whole on one side."""
+        return self._join_hot(rows, "anti"), self._join_hot(rows, "semi")
+
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(F.broadcast(self.hot), self.bucket == F.col("_bucket"), "left")
-        return marked.fillna({"_salts": 1}).drop("_bucket")
+        return self._join_hot(rows, "left").fillna({"_salts": 1}).drop("_bucket")
+
+    def _join_hot(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.hot), self.bucket == F.col("_bucket"), how)
 
 
 def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
