@@ -4,8 +4,9 @@ Logs hold results in the order in which they arrived. Here each result is hash-j
 message are put in topological order, and their results follow them in that order. Arguments are validated against
 the tools' schemas. Nothing is dropped for being faulty: faults are listed beside the JSON.
 
-Both sides of the join are reduced to one row per identifier first, and long conversations are numbered in slices
-and written in parts, so neither a common identifier nor a huge conversation lands in one task.
+The join moves identifiers and places only, reduced to one row per identifier on each side. Texts and arguments move
+once, to their conversation's task, and meet the links there. A conversation too large for one task takes the same
+steps spread over many: it is assembled message by message and numbered in slices.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import let, names_where
-from forecourt.llm.frames import checkpoint
+from forecourt.llm.frames import checkpoint, row_key
 from forecourt.llm.json_schemas import violations
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.ordered import OrderedGroups
+from forecourt.operators.skew import Spread
+from forecourt.scratch import Stored
 
 # The calls of one message. ``arguments`` is JSON text, and ``after`` names the calls whose results this one needs.
 TOOL_CALLS = "array<struct<id:string,name:string,arguments:string,after:array<string>>>"
@@ -45,22 +48,32 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_messages: int = 256
     """
     if part_messages < 1:
         raise ValueError("A part needs at least one message")
-    place = F.struct(F.isnull("turn").alias("undated"), "turn", F.md5(F.to_json(F.struct(*_COLUMNS))).alias("tie"))
+    listed = messages.select(*_COLUMNS, F.to_json("tool_calls").alias("listed"))
+    place = F.struct(F.isnull("turn").alias("undated"), "turn", *row_key("role", "text", "listed", "tool_call_id"))
     # As fields of structs, null ids and turns join like any other value.
-    keyed = messages.select(F.struct("conv_id").alias("chat"), place.alias("place"), *_COLUMNS[2:])
-    rows = checkpoint(keyed.distinct()).frame
-
-    calls = checkpoint(_linked(_validated(_ordered_calls(rows), tools), rows)).frame
-    in_order = OrderedGroups.of(checkpoint(_serialised(rows, calls)).frame, ["chat"], ["anchor", "step"])
-    leads = (F.col("step") < 0).cast("int")
-    numbered = in_order.with_total(leads, "leading", "before").rows()
-    part = F.floor((F.col("before") + leads - 1) / part_messages)
-    entries = F.sort_array(F.collect_list(F.struct("anchor", "step", "json")))["json"]
-    return numbered.groupBy(F.col("chat.conv_id").alias("conv_id"), part.alias("part")).agg(
-        F.count("*").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.sort_array(F.flatten(F.collect_list("faults"))).alias("faults"),
-        F.concat(F.lit('{"messages":['), F.array_join(entries, ","), F.lit("]}")).alias("chat_json"),
+    rows = listed.select(F.struct("conv_id").alias("chat"), place.alias("place"), *_COLUMNS[2:])
+    schemas = checkpoint(tools.groupBy("name").agg(F.min("parameters").alias("parameters"), F.lit(True).alias("known")))
+
+    def formatted(own: DataFrame, skewed: bool) -> DataFrame:
+        pieces = _pieces(own, schemas)
+        serialised = _serialised(pieces if skewed else pieces.repartition("chat"))
+        return _in_parts(OrderedGroups.of(serialised, ["chat"], ["anchor", "step"], skewed), part_messages)
+
+    spread = Spread.measure(rows, ["chat"])
+    if spread.hot is None:
+        return formatted(rows, skewed=False)
+    ordinary, huge = spread.parted(rows)
+    return formatted(ordinary, skewed=False).unionByName(formatted(huge, skewed=True))
+
+
+def _pieces(rows: DataFrame, schemas: Stored) -> DataFrame:
+    """All that goes into a message, in rows addressed to it: its ``body``, each ``call``, and news of its links."""
+    body = F.struct(F.col("text").alias("content"), "role", "tool_call_id").alias("body")
+    calls = _ordered_calls(rows)
+    return (
+        rows.select(*_MESSAGE, body)
+        .unionByName(_validated(calls, schemas), allowMissingColumns=True)
+        .unionByName(_links(calls, rows), allowMissingColumns=True)
     )
 
 
@@ -91,51 +104,73 @@ def _topological_order(calls: Column) -> Column:
     return F.aggregate(calls, F.struct(F.slice(calls, 1, 0).alias("placed"), calls.alias("waiting")), wave)
 
 
-def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Make ``arguments`` canonical and add the call's own ``faults``. Text that is no JSON stays as it is."""
-    schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"), F.lit(True).alias("known"))
+def _validated(calls: DataFrame, schemas: Stored) -> DataFrame:
+    """Each ``call`` with canonical arguments and its own faults. Text that is no JSON stays as it is."""
     parsed = lookup_join(calls, schemas, ["name"], "left").withColumn("parsed", F.try_parse_json("arguments"))
     own = names_where(cycle=F.col("cyclic"), unknown_tool=F.isnull("known"), malformed_arguments=F.isnull("parsed"))
     faults = F.concat(own, violations(F.col("parsed"), F.col("parameters"))).alias("faults")
     arguments = F.coalesce(F.to_json("parsed"), "arguments").alias("arguments")
-    return checkpoint(parsed.select(*_MESSAGE, "step", "id", "name", arguments, faults)).frame
+    return parsed.select(*_MESSAGE, F.struct("step", "id", "name", arguments, faults).alias("call"))
 
 
-def _linked(calls: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the place of each call's ``result``, and the faults of linking."""
+def _links(calls: DataFrame, rows: DataFrame) -> DataFrame:
+    """Both ends of each link: the call's message learns the ``outcome``, and the result which call it ``answers``."""
     first_calls = calls.where("id IS NOT NULL").groupBy("chat", "id").agg(F.min(F.struct("place", "step")).alias("at"))
     results = rows.where("tool_call_id IS NOT NULL").groupBy("chat", F.col("tool_call_id").alias("id"))
     first_results = results.agg(F.min("place").alias("result"))
     links = first_calls.join(first_results.hint("shuffle_hash"), ["chat", "id"], "left")
-    by_call = links.select("chat", "at.place", "at.step", "result", F.lit(True).alias("first"))
-    faults = names_where(
-        duplicate_id=F.col("id").isNotNull() & F.isnull("first"),
-        unanswered=F.isnull("result"),
-        early_result=F.col("result.turn") < F.col("place.turn"),
+
+    faults = names_where(unanswered=F.isnull("result"), early_result=F.col("result.turn") < F.col("at.place.turn"))
+    to_call = F.col("to_call")
+    ends = links.withColumn("to_call", F.explode(F.lit([True, False]))).where(to_call | F.isnotnull("result"))
+    return ends.select(
+        "chat",
+        F.when(to_call, F.col("at.place")).otherwise(F.col("result")).alias("place"),
+        F.when(to_call, F.struct("at.step", faults.alias("faults"))).alias("outcome"),
+        F.when(~to_call, F.col("at")).alias("answers"),
     )
-    joined = calls.join(by_call.hint("shuffle_hash"), [*_MESSAGE, "step"], "left")
-    return joined.withColumn("faults", F.concat("faults", faults))
 
 
-def _serialised(rows: DataFrame, calls: DataFrame) -> DataFrame:
+def _serialised(pieces: DataFrame) -> DataFrame:
     """Each message's ``json``. A linked result takes its call's message as ``anchor``, and its call's ``step``."""
-    call = F.struct(F.struct("arguments", "name").alias("function"), "id", F.lit("function").alias("type"))
-    named_faults = F.transform("faults", lambda fault: F.concat_ws(" ", fault, F.col("id")))
-    by_message = calls.groupBy(*_MESSAGE).agg(
-        F.sort_array(F.collect_list(F.struct("step", call.alias("call"))))["call"].alias("tool_calls"),
-        F.flatten(F.collect_list(named_faults)).alias("faults"),
+    whole = pieces.groupBy(*_MESSAGE).agg(
+        F.first("body", ignorenulls=True).alias("body"),
+        F.first("answers", ignorenulls=True).alias("answers"),
+        F.sort_array(F.collect_set("call")).alias("calls"),
+        F.map_from_entries(F.collect_list("outcome")).alias("outcomes"),
     )
-    moves = calls.where("result IS NOT NULL").selectExpr("chat", "result AS place", "place AS anchor", "step")
-    joined = rows.drop("tool_calls").join(by_message, _MESSAGE, "left").join(moves, _MESSAGE, "left")
 
-    unlinked = F.expr("(role = 'tool' OR tool_call_id IS NOT NULL) AND anchor IS NULL")
-    own_fault = F.when(unlinked, F.array(F.concat_ws(" ", F.lit("unlinked_result"), "tool_call_id")))
-    message = F.struct(F.col("text").alias("content"), "role", "tool_call_id", "tool_calls")
-    return joined.select(
+    def written(call: Column) -> Column:
+        function = F.struct(call["arguments"].alias("arguments"), call["name"].alias("name"))
+        return F.struct(function.alias("function"), call["id"].alias("id"), F.lit("function").alias("type"))
+
+    def faults_of(call: Column) -> Column:
+        unlinked = names_where(duplicate_id=call["id"].isNotNull(), unanswered=F.lit(True))
+        of_link = F.coalesce(F.try_element_at("outcomes", call["step"]), unlinked)
+        return F.transform(F.concat(call["faults"], of_link), lambda fault: F.concat_ws(" ", fault, call["id"]))
+
+    stray = F.expr("(body.role = 'tool' OR body.tool_call_id IS NOT NULL) AND answers IS NULL")
+    own_fault = F.array_compact(F.array(F.when(stray, F.concat_ws(" ", F.lit("unlinked_result"), "body.tool_call_id"))))
+    message = F.struct("body.*", F.when(F.size("calls") > 0, F.transform("calls", written)).alias("tool_calls"))
+    return whole.select(
         "chat",
-        F.coalesce("anchor", "place").alias("anchor"),
-        F.coalesce("step", F.lit(-1)).alias("step"),
-        F.zeroifnull(F.array_size("tool_calls")).alias("n_calls"),
-        F.flatten(F.array_compact(F.array("faults", own_fault))).alias("faults"),
+        F.coalesce("answers.place", "place").alias("anchor"),
+        F.coalesce("answers.step", F.lit(-1)).alias("step"),
+        F.size("calls").alias("n_calls"),
+        F.concat(F.flatten(F.transform("calls", faults_of)), own_fault).alias("faults"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
     )
+
+
+def _in_parts(in_order: OrderedGroups, part_messages: int) -> DataFrame:
+    leads = (F.col("step") < 0).cast("int")
+    numbered = in_order.with_total(leads, "leading", "before").rows()
+    part = F.floor((F.col("before") + leads - 1) / part_messages)
+    entries = F.sort_array(F.collect_list(F.struct("anchor", "step", "json")))["json"]
+    parts = numbered.groupBy("chat", part.alias("part")).agg(
+        F.count("*").alias("n_messages"),
+        F.sum("n_calls").alias("n_calls"),
+        F.sort_array(F.flatten(F.collect_list("faults"))).alias("faults"),
+        F.concat(F.lit('{"messages":['), F.array_join(entries, ","), F.lit("]}")).alias("chat_json"),
+    )
+    return parts.select("chat.conv_id", *parts.columns[1:])

@@ -45,11 +45,9 @@ def tools(spark):
     return spark.createDataFrame(definitions, "name string, parameters string")
 
 
-@pytest.fixture(scope="module")
-def chats(large_scale_spark) -> dict:
-    """Each conversation's parts, in order."""
+def odd_messages() -> list[tuple]:
     untidy = ' { "days": 2,\n"city": "É\\u00e9" } '
-    messages = [
+    return [
         *(says(1, 0, 'Say "hi"\n'), asks(1, 1, call("c", "a", "b"), call("b", "a"), call("a", arguments=untidy))),
         *(answers(1, 2, "c"), says(1, 3, "Well?"), answers(1, 4, "a"), answers(1, 4, "a"), answers(1, 5, "b")),
         asks(2, 1, call("x", "y"), call("y", "x"), None, call("u", name="other"), call("m", arguments="{"), call(None)),
@@ -59,7 +57,12 @@ def chats(large_scale_spark) -> dict:
         *(asks(3, 17, call("late")), answers(3, 999, "late")),
         *(says(None, None, "last"), says(None, 1, ""), says(None, 1, "long " * 100_000), (None, 0, *[None] * 4)),
     ]
-    table = large_scale_spark.createDataFrame(messages[::-1], MESSAGES)
+
+
+@pytest.fixture(scope="module")
+def chats(large_scale_spark) -> dict:
+    """Each conversation's parts, in order."""
+    table = large_scale_spark.createDataFrame(odd_messages()[::-1], MESSAGES)
     clashing = table.withColumns(dict.fromkeys(["chat", "place", "step", "name", "faults"], F.lit(0)))
     parts = sorted(records(format_chats(clashing, tools(large_scale_spark), 10)), key=lambda row: row["part"])
     return {conv_id: rows for (conv_id,), rows in grouped(parts, "conv_id").items()}
@@ -104,6 +107,23 @@ def test_nulls_and_ties_keep_their_messages(chats):
     assert (first, sorted(entry["content"] for entry in tied), last["content"]) == ({}, ["", "long " * 100_000], "last")
 
 
+def test_repeated_rows_count_once_whether_or_not_they_make_a_chat_huge(any_spark, chats):
+    table = any_spark.createDataFrame(odd_messages() * 20, MESSAGES)
+    parts = sorted(records(format_chats(table, tools(any_spark), 10)), key=lambda row: row["part"])
+    assert {conv_id: rows for (conv_id,), rows in grouped(parts, "conv_id").items()} == chats
+
+
+def test_a_huge_chat_has_the_same_faults(large_scale_spark, chats):
+    table = large_scale_spark.createDataFrame(odd_messages() * 5, MESSAGES).where("conv_id = 2")
+    assert records(format_chats(table, tools(large_scale_spark), 10)) == chats[2]
+
+
+def test_ordinary_chats_move_once_beside_the_two_sides_of_the_hash_join(spark, capsys):
+    format_chats(spark.createDataFrame(odd_messages(), MESSAGES), tools(spark)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange hashpartitioning"), plan.count("ShuffledHashJoin")) == (3, 1)
+
+
 def test_arguments_are_checked_at_every_depth(spark):
     cases = {
         '{"city":"a","days":null,"stops":[{"unit":"km"},{"unit":1}]}': [],
