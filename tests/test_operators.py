@@ -16,7 +16,7 @@ from forecourt.operators.itemsets import frequent_sets
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.similar_sets import nearest_sets
-from forecourt.operators.skew import gather_groups
+from forecourt.operators.skew import Spread, gather_groups
 from tests.comparing import assert_same_rows
 
 
@@ -133,3 +133,10 @@ def test_verified_pairs_grow_in_step_with_the_owners_although_all_share_an_item(
         members = regional + [(owner, item) for owner in range(owners) for item in ("popular", "common")]
         nearest_sets(session.createDataFrame(members, "owner string, item string"), 3)
     assert verified[800] < 6 * verified[200]
+
+
+def test_a_spread_parts_whole_hot_groups_from_the_rest(large_scale_spark):
+    rows = large_scale_spark.range(600).selectExpr("IF(id % 3 = 0, NULL, id % 100) AS key")
+    ordinary, hot = (Counter(key for (key,) in side.collect()) for side in Spread.measure(rows, ["key"]).parted(rows))
+    assert hot[None] == 200 and len(ordinary) > 90
+    assert not ordinary.keys() & hot.keys() and (ordinary + hot).total() == 600
