@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import operator
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,17 @@ def misplaced_columns(needed: Sequence[str]) -> Column:
     )
 
 
+def hints_at_other_order(line: Column, needed: Sequence[str]) -> Column:
+    """Whether a line has a needed name as a field without starting with all of them in order.
+
+    A job can ask this of the lines that it reads anyway, and scan for the headers only if one of them says yes.
+    """
+    names = [re.escape(name) for name in needed]
+    mentioned = reduce(operator.or_, map(line.contains, needed))
+    as_field = line.rlike(rf'(?:^|,)"?(?:{"|".join(names)})"?(?:,|\r?\z)')
+    return mentioned & as_field & ~line.rlike(rf"^{','.join(names)}(?:,|\r?\z)")
+
+
 def warn_of_headers(headers: DataFrame, needed: Sequence[str], by_position: bool = False) -> None:
     """Log the needed columns that some header lacks or, for a job that reads ``by_position``, has elsewhere."""
     faulty = misplaced_columns(needed) if by_position else missing_columns(needed)
