@@ -24,16 +24,27 @@ def cars_by_position(files: CsvFiles, bands: PriceBands = BANDS) -> DataFrame:
 
     The year is unchecked text and the description is optional. Headers drop out for want of a price.
     """
+    return valid_cars(typed_by_position(files), bands)
+
+
+def valid_cars(typed: DataFrame, bands: PriceBands = BANDS) -> DataFrame:
+    """The cars among the records of ``typed_by_position``."""
+    return with_band(typed.drop("text").dropna(), bands)
+
+
+def typed_by_position(files: CsvFiles) -> DataFrame:
+    """Every record, with null for an invalid number. One without a price may be a header, and keeps its ``text``."""
     width = len(SEGMENT_FIELDS)
     city, year, price, model, days, description = (F.get("fields", position) for position in range(width))
     # Fields are costly to count, and need counting only where the days are empty.
-    records = files.by_position(width).where((days != "") | (F.col("field_count") >= width - 1))
-    typed = records.select(
+    has_days = (days != "") | (F.col("field_count") >= width - 1)
+    typed = files.by_position(width).select(
         trim(city).alias("city"),
         trim(year).alias("year"),
         parse_decimal(price).alias("price"),
         trim(model).alias("model_name"),
-        F.when(trim(days) == "", 0).otherwise(parse_integer(days)).alias("daysonmarket"),
+        F.when(trim(days) == "", F.when(has_days, 0)).otherwise(parse_integer(days)).alias("daysonmarket"),
         description.alias("description"),
+        "text",
     )
-    return with_band(parsed_once(typed).dropna(), bands)
+    return parsed_once(typed).withColumn("text", F.when(F.isnull("price"), F.col("text")))

@@ -60,11 +60,12 @@ class CsvFiles:
     def by_position(self, width: int) -> DataFrame:
         """All records but blank ones, headers too: ``source``, ``field_count`` and the first ``width`` ``fields``.
 
-        Absent fields are empty.
+        Absent fields are empty. ``text`` holds all fields of the record between commas, with or without their quotes.
         """
         largest, total = list_files(self._spark, self._path).agg(F.max("length"), F.sum("length")).first()
         rows = self._read(width, largest or 0, total or 0, skip_header=False).where(~_is_blank(width))
-        return rows.select("source", "fields", _field_count(width).alias("field_count"))
+        text = F.coalesce(F.ltrim("record", F.lit("\n")), F.concat_ws(",", "fields", "surplus"))
+        return rows.select("source", "fields", _field_count(width).alias("field_count"), text.alias("text"))
 
     def records(self) -> DataFrame:
         """The data records as ``source``, ``header`` and ``fields``; blank ones and header repeats are left out."""
@@ -140,7 +141,7 @@ class CsvFiles:
         fields = F.array(*(without_line_end(F.col(name), position) for position, name in enumerate(names)))
         # Behind a generator, the fields are put together once however many filters look at them.
         once = F.explode(F.array(fields)).alias("fields")
-        return scan.select(F.col("_metadata.file_path").alias("source"), "record", once)
+        return scan.select(F.col("_metadata.file_path").alias("source"), "record", "surplus", once)
 
     def _scan_with_oversized(self, limit: int, width: int, skip_header: bool) -> DataFrame:
         lines = read_lines(self._spark, self._path).where(F.col("file_size") > limit)
