@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.files import require_absent
+from forecourt.files import OwnFolders, require_absent
 from forecourt.llm import corpus
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.frames import checkpoint
@@ -21,7 +21,7 @@ from forecourt.llm.mixing import mix_sources
 from forecourt.llm.quality import fit_quality_model, keep_good_documents
 from forecourt.llm.queries import index_of_written_tokens
 from forecourt.llm.simhash import drop_near_duplicates
-from forecourt.scratch import fresh_path
+from forecourt.scratch import fresh_path, short_lived_tables
 from forecourt.session import build_session
 
 
@@ -61,12 +61,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to the folder's documents. Each reads what the one before wrote to the shared folder.
+
+    Once a stage's result is written, its working tables and the result before it are removed, so the shared
+    folder never holds more than two versions of the corpus.
+    """
     if token_path:
         require_absent(spark, token_path)
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = checkpoint(stage(spark, docs, sf_dir)).frame
+    parent = fresh_path(spark, "stages")
+    results = OwnFolders(spark, parent)
+    for name, stage in STAGES[:-1]:
+        folder = results.new_name(name)
+        with short_lived_tables(spark):
+            docs = checkpoint(stage(spark, docs, sf_dir), f"{parent}/{folder}").frame
+        results.keep_only({folder})
     return write_tokens(spark, docs, sf_dir, token_path)
 
 

@@ -29,10 +29,10 @@ _SALTED_PARTS_PER_TASK = 4
 _REUSED_BYTES = 24 << 20
 
 
-def checkpoint(frame: DataFrame, **figures: Column) -> Stored:
+def checkpoint(frame: DataFrame, path: str | None = None, **figures: Column) -> Stored:
     """Write ``frame`` to the shared folder, and release the shuffle files that nothing needs from then on."""
     with defaults(frame.sparkSession, _LEAN_ON_DISK):
-        return store(frame, **figures)
+        return store(frame, path, **figures)
 
 
 def compact(table: Stored) -> DataFrame:

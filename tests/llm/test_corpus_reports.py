@@ -7,6 +7,7 @@ import statistics
 import zlib
 from collections import Counter
 from itertools import accumulate, compress
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forecourt.llm import corpus, queries
-from forecourt.scratch import materialize
+from forecourt.scratch import materialize, shared_root
 from forecourt.sources.tables import table_path
 from tests.comparing import assert_same_rows, records
 from tests.llm import plainly
@@ -119,6 +120,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert Counter(row.doc_id for row in tables[-1].collect()) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_pipeline_leaves_only_its_last_version_of_the_texts(spark, sample_dir):
+    shared = Path(shared_root(spark))
+    earlier = set(shared.rglob("*.parquet"))
+    index = corpus_pipeline.run(spark, sample_dir)
+    (left,) = {part.parent for part in set(shared.rglob("*.parquet")) - earlier if "text" in pq.read_schema(part).names}
+    mixed = Counter(pq.read_table(left)["doc_id"].to_pylist())
+    assert Counter(row.doc_id for row in index.collect()) == mixed and max(mixed.values()) == 2
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(table_path(sample_dir, name)).empty_table(), table_path(str(tmp_path), name))
