@@ -10,18 +10,22 @@ from functools import partial
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import expand, offsets_of
+from forecourt.llm.arrays import changes, expand
 from forecourt.llm.frames import ROW_KEY, checkpoint, derived, repeat_rows, row_key, salted_join
-from forecourt.llm.texts import Texts
+from forecourt.llm.texts import Texts, space_joined
 from forecourt.llm.vantage_trees import hamming_links
 from forecourt.operators.components import connected_components
 
 _SEED = 42
 
+# A shingle takes some hundreds of bytes while it is hashed, so a long text is worked through in blocks.
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Per row: ``doc_id``, its 64-bit ``fingerprint``, and ``component_id``, the least id of its group.
@@ -78,10 +82,18 @@ def _simhash(shingle_words: int, texts: Texts) -> dict:
     lengths = np.minimum(word_counts, shingle_words)
     counts = np.where(word_counts > 0, word_counts - lengths + 1, 0)
     rows, places = expand(counts)
-    shingles = words.phrases(words.offsets[rows] + places, lengths[rows]).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(shingles))
 
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = np.zeros((len(texts), 64), np.int32)
-    votes[counts > 0] = np.add.reduceat(bits, offsets_of(counts[counts > 0])[:-1], dtype=np.int32)
+    spellings, votes = words.spellings(), np.zeros((len(texts), 64), np.int64)
+    for first in range(0, len(rows), _SHINGLES_AT_ONCE):
+        block = slice(first, first + _SHINGLES_AT_ONCE)
+        owners = rows[block]
+        hashes = _shingle_hashes(spellings, words.offsets[owners] + places[block], lengths[owners])
+        bits, runs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), np.flatnonzero(changes(owners))
+        votes[owners[runs]] += np.add.reduceat(bits, runs, dtype=np.int32)
     return {"fingerprint": np.packbits(votes > counts[:, None] // 2).view(np.int64)}
+
+
+def _shingle_hashes(spellings: pa.Array, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    owners, places = expand(lengths)
+    shingles = space_joined(spellings.take(firsts[owners] + places), lengths).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(shingles))

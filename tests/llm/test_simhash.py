@@ -15,7 +15,7 @@ from forecourt.operators.components import least_reachable
 from forecourt.scratch import store
 from tests.comparing import assert_same_rows
 from tests.llm import plainly
-from tests.llm.corpora import frame, in_order, odd_documents
+from tests.llm.corpora import frame, in_order, odd_documents, prose
 
 
 def test_groups_equal_comparing_all_pairs(spark):
@@ -25,6 +25,13 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert_same_rows([(doc_id, fingerprint % 2**64, least) for doc_id, fingerprint, least in found], expected)
 
 
+def test_votes_add_up_over_texts_longer_than_a_block(spark):
+    texts = [prose(7, 70_000), "echo " * 40_000 + prose(8, 39_000), *("same " * count for count in (257, 258, 514))]
+    documents = [(doc_id, text, None) for doc_id, text in enumerate(texts)]
+    found = near_duplicate_groups(frame(spark, documents)).orderBy("doc_id").collect()
+    assert [row.fingerprint % 2**64 for row in found] == [plainly.simhash(text) for text in texts]
+
+
 def test_exactly_the_first_row_of_each_group_stays(spark):
     documents = odd_documents()
     judged = dict(zip(documents, plainly.near_duplicates(documents)))
