@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ ship_with_tasks(__name__)
 _TOPIC_PRIOR = 0.05
 _SLOT_PRIOR = 1e-4
 _REFINEMENTS = 5
+# Descriptions are refined about this many words at a time, so that the working arrays stay in the processor's cache.
+_BLOCK_WORDS = 1 << 13
 
 
 def topic_mix(
@@ -43,25 +46,28 @@ def topic_mix(
         return F.pmod(F.hash(word), slots)
 
     worded = cars.select(*SEGMENT, STANDARD_WORDS.words("description").alias("words"))
-    texts = materialize(worded.withColumn("slots", F.transform("words", slot_of)))
+    packed = F.arrow_udf(_pack, "binary")(F.transform("words", slot_of))
+    texts = materialize(worded.withColumn("slots", packed))
 
+    names = _topic_columns(topics)
+    per_topic = ", ".join(f"{name} double" for name in names)
     usage = np.random.default_rng(seed).gamma(100, size=(topics, slots))
     for _ in range(passes):
         counter = partial(_count_usage, _word_chances(usage))
-        parts = texts.select("slots").mapInArrow(counter, "topic bigint, slot bigint, usage double")
-        sums = parts.groupBy("topic", "slot").agg(F.sum("usage").alias("usage")).toArrow()
+        parts = texts.select("slots").mapInArrow(counter, f"slot bigint, {per_topic}")
+        sums = parts.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
         usage = np.zeros_like(usage)
-        usage[sums["topic"].to_numpy(), sums["slot"].to_numpy()] = sums["usage"].to_numpy()
+        usage[:, sums["slot"].to_numpy()] = [sums[name].to_numpy() for name in names]
 
     segments = texts.select(*SEGMENT, "slots")
-    schema = f"{segments.drop('slots').schema.toDDL()}, described boolean, shares array<double>"
+    schema = f"{segments.drop('slots').schema.toDDL()}, described boolean, {per_topic}"
     topic_words = _leading_words(texts, slot_of(F.col("word")), usage, words_per_topic)
-    share = F.coalesce(F.avg(F.when(F.col("described"), F.col("share"))), F.lit(1 / topics))
+    shares = [F.coalesce(F.avg(F.when(F.col("described"), F.col(name))), F.lit(1 / topics)) for name in names]
     return (
         segments.mapInArrow(partial(_add_shares, _word_chances(usage)), schema)
-        .select(*SEGMENT, "described", F.posexplode("shares").alias("topic", "share"))
-        .groupBy(*SEGMENT, "topic")
-        .agg(F.count_if("described").alias("described_cars"), share.alias("share"))
+        .groupBy(*SEGMENT)
+        .agg(F.count_if("described").alias("described_cars"), F.array(shares).alias("shares"))
+        .select(*SEGMENT, "described_cars", F.posexplode("shares").alias("topic", "share"))
         .select(*SEGMENT, "topic", F.get(topic_words, "topic").alias("topic_words"), "described_cars", "share")
     )
 
@@ -77,40 +83,83 @@ def _leading_words(texts: DataFrame, slot: Column, usage: np.ndarray, count: int
     return F.lit(lists).cast("array<array<string>>")
 
 
+def _topic_columns(topics: int) -> list[str]:
+    return [f"topic_{topic}" for topic in range(topics)]
+
+
 def _word_chances(usage: np.ndarray) -> np.ndarray:
-    return ((usage + _SLOT_PRIOR) / (usage + _SLOT_PRIOR).sum(axis=1, keepdims=True)).astype(np.float32)
+    """A row per slot, so that one look-up fetches a word's chance under every topic."""
+    chances = (usage + _SLOT_PRIOR) / (usage + _SLOT_PRIOR).sum(axis=1, keepdims=True)
+    return np.ascontiguousarray(chances.T, np.float32)
+
+
+def _pack(lists: pa.Array) -> pa.Array:
+    """Each list of slots as the bytes of its integers, which a pass reads at once instead of one by one."""
+    slots = lists.flatten().to_numpy()
+    offsets = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)]
+    buffers = [None, pa.py_buffer(offsets * slots.itemsize), pa.py_buffer(slots)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of some descriptions in a row, and how many each description has."""
+    texts = packed.to_numpy(zero_copy_only=False)
+    slots = np.frombuffer(b"".join(texts), np.int32)
+    return slots, np.fromiter(map(len, texts), np.intp) // slots.itemsize
+
+
+def _explain(chances: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block of whole descriptions: its slots, how much each topic accounts for each, and where descriptions start.
+
+    Descriptions without a word are passed over.
+    """
+    lengths = lengths[lengths > 0]
+    starts = np.r_[0, np.cumsum(lengths)]
+    cuts = np.flatnonzero(np.diff(starts[:-1] // _BLOCK_WORDS, prepend=-1))
+    for first, end in pairwise([*cuts, len(lengths)]):
+        block, firsts = slots[starts[first] : starts[end]].astype(np.intp), starts[first:end] - starts[first]
+        likelihoods = np.ascontiguousarray(chances.take(block, axis=0).T)
+        counts = np.full((len(likelihoods), end - first), _TOPIC_PRIOR)
+        by_word = _divide_words(likelihoods, counts, lengths[first:end])
+        for _ in range(_REFINEMENTS - 1):
+            by_word = _divide_words(likelihoods, _topic_counts(by_word, firsts), lengths[first:end])
+        yield block, by_word, firsts
+
+
+def _divide_words(likelihoods: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    # A rational stand-in for the exponentiated digamma function of variational inference.
+    by_word = np.repeat((counts**2 / (counts + 0.5)).astype(np.float32), lengths, axis=1)
+    by_word *= likelihoods
+    by_word /= by_word.sum(axis=0)
+    return by_word
 
 
-def _explain(chances: np.ndarray, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How much each topic accounts for each word of some descriptions, and for each description."""
-    lengths = lists.value_lengths().to_numpy()
-    firsts, likelihoods = (np.cumsum(lengths) - lengths)[lengths > 0], chances[:, lists.flatten().to_numpy()]
-    counts = np.zeros((len(chances), len(lists)))
-    for _ in range(_REFINEMENTS):
-        # A rational stand-in for the exponentiated digamma function of variational inference.
-        leanings = ((counts + _TOPIC_PRIOR) ** 2 / (counts + _TOPIC_PRIOR + 0.5)).astype(np.float32)
-        by_word = likelihoods * np.repeat(leanings, lengths, axis=1)
-        by_word /= by_word.sum(axis=0)
-        counts[:, lengths > 0] = np.add.reduceat(by_word, firsts, axis=1)
-    return by_word, (counts + _TOPIC_PRIOR) / (counts + _TOPIC_PRIOR).sum(axis=0)
+def _topic_counts(by_word: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(by_word, firsts, axis=1).astype(np.float64) + _TOPIC_PRIOR
 
 
 def _count_usage(chances: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    usage = np.zeros(chances.shape)
+    usage, topics = np.zeros(chances.shape), chances.shape[1]
     for batch in batches:
-        slots = batch["slots"].flatten().to_numpy()
-        for total, weights in zip(usage, _explain(chances, batch["slots"])[0]):
-            total += np.bincount(slots, weights, len(total))
-    topics, slots = usage.nonzero()
-    yield pa.record_batch({"topic": topics, "slot": slots, "usage": usage[topics, slots]})
+        for slots, by_word, _ in _explain(chances, *_unpack(batch["slots"])):
+            cells = slots * topics
+            for topic, weights in enumerate(by_word):
+                np.add.at(usage.ravel()[topic:], cells, weights.astype(np.float64))
+    used = np.flatnonzero(usage.any(axis=1))
+    yield pa.record_batch([used, *usage[used].T], names=["slot", *_topic_columns(topics)])
 
 
 def _add_shares(chances: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    topics = chances.shape[1]
     for batch in batches:
-        shares = pa.FixedSizeListArray.from_arrays(_explain(chances, batch["slots"])[1].T.ravel(), len(chances))
-        described = pa.array(batch["slots"].value_lengths().to_numpy() > 0)
-        marked = batch.drop_columns(["slots"]).append_column("described", described)
-        yield marked.append_column("shares", shares.cast(pa.list_(pa.float64())))
+        slots, lengths = _unpack(batch["slots"])
+        counts = np.full((topics, len(batch)), _TOPIC_PRIOR)
+        if len(slots):
+            blocks = _explain(chances, slots, lengths)
+            counts[:, lengths > 0] = np.hstack([_topic_counts(by_word, firsts) for _, by_word, firsts in blocks])
+        marked = batch.drop_columns(["slots"]).append_column("described", pa.array(lengths > 0))
+        shares = counts / counts.sum(axis=0)
+        yield pa.record_batch([*marked.columns, *shares], names=[*marked.column_names, *_topic_columns(topics)])
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

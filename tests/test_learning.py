@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import statistics
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -109,3 +111,31 @@ def test_a_theme_of_rare_words_is_found_behind_thousands_of_commoner_ones(spark)
         main = max(mixes[city,], key=lambda row: row["share"])
         assert main["described_cars"] == texts and main["share"] > 0.8
         assert all(word.startswith(city) for word in main["topic_words"])
+
+
+def test_a_topic_pass_sums_one_row_per_slot(spark, monkeypatch):
+    cars = spark.range(40).selectExpr("'' AS city", "1 AS year", "'' AS band", "'tidy roomy wagon' AS description")
+    fetched, fetch = [], type(cars).toArrow
+    monkeypatch.setattr(type(cars), "toArrow", lambda frame: fetched.append(fetch(frame)) or fetched[-1])
+    topics.topic_mix(cars, passes=2)
+    assert [table.num_rows for table in fetched] == [3, 3]
+
+
+def test_a_topic_pass_counts_every_word_in_little_memory_whatever_the_blocks(monkeypatch):
+    draw = np.random.default_rng(13)
+    texts = [draw.integers(500, size=length) for length in (0, 1, 20_000, *draw.integers(200, size=10_000), 0)]
+    batch = pa.record_batch({"slots": topics._pack(pa.array(texts, pa.list_(pa.int32())))})
+    chances = topics._word_chances(draw.gamma(1, size=(8, 500)))
+
+    def usage() -> np.ndarray:
+        (sums,) = topics._count_usage(chances, iter([batch[:1], batch[1:]]))
+        return np.array(sums.columns[1:])
+
+    tracemalloc.start()
+    in_blocks, (_, peak) = usage(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * batch.nbytes
+    assert in_blocks.sum(axis=0) == pytest.approx(np.bincount(np.concatenate(texts)))
+
+    monkeypatch.setattr(topics, "_BLOCK_WORDS", 1 << 30)
+    assert in_blocks == pytest.approx(usage(), rel=1e-12)
