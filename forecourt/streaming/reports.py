@@ -1,7 +1,8 @@
 """Reports kept live over a stream.
 
-Spark's state store holds the totals and emits those that a batch has changed. Totals only grow, so
-of two versions of a row the one with the higher count is the newer.
+Spark's state store holds the price totals and emits those that a batch has changed. Totals only grow, so
+of two versions of a row the one with the higher count is the newer. Word counts are too many to look up
+one by one, so they are a stored table to which each batch is added.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.files import OutputPathError
+from forecourt.operators.bundles import add_bundles, bundled, contenders
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SEGMENT, having, price_cars, segment_cars, with_band
 from forecourt.operators.price_totals import statistics_from_totals, year_totals
 from forecourt.operators.ranking import first_row, in_rank_order
-from forecourt.operators.tallies import TALLY_FIGURES, report_from_tally, tally
+from forecourt.operators.tallies import report_from_tally, tally
 from forecourt.operators.terms import leading_rows, word_rows
+from forecourt.scratch import materialize
 from forecourt.sources.batch_store import Tables
 from forecourt.streaming.redeliveries import first_deliveries
 from forecourt.streaming.runner import replayed_report, start_into_store
@@ -39,18 +43,22 @@ def start_price_report(listings: DataFrame, folder: str, every: str | None = Non
 
 def start_segment_report(listings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the segment ``report`` of a stream of listings current."""
-    return _start_from_leaders(tally(segment_cars(listings)), SEGMENT, report_from_tally, folder, every)
+    cars = segment_cars(listings).select(*SEGMENT, "model_name", "daysonmarket", "description")
+    return _start_from_leaders(cars, tally, SEGMENT, report_from_tally, folder, every)
 
 
 def start_window_top_words(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a ``report`` of new offers and their top words per band, over two weeks starting each Monday."""
     offers = with_band(having(updates.where("op = 'add'"), "price"))
     once = first_deliveries(offers.select("update_id", "updated_at", "band", "description"))
+    return _start_from_leaders(once, _window_counts, _WINDOW, _window_report, folder, every)
+
+
+def _window_counts(offers: DataFrame) -> DataFrame:
     # Windows count from 1970-01-01 UTC, a Thursday.
     fortnight = F.window("updated_at", "14 days", "7 days", startTime="4 days")
-    words = word_rows(once).withColumn("window_start", fortnight.getField("start"))
-    counts = words.groupBy(*_WINDOW, "word").agg(F.count("*").alias("occurrences"))
-    return _start_from_leaders(counts, _WINDOW, _window_report, folder, every)
+    words = word_rows(offers).withColumn("window_start", fortnight.getField("start"))
+    return words.groupBy(*_WINDOW, "word").agg(F.count("*").alias("occurrences"))
 
 
 def _window_report(counts: DataFrame) -> DataFrame:
@@ -60,25 +68,26 @@ def _window_report(counts: DataFrame) -> DataFrame:
 
 
 def _start_from_leaders(
-    counts: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str, every: str | None
+    cars: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
+    folder: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Keep the ``report`` of each group's leading word counts current.
+    """Keep the ``report`` of each group's leading words current, adding the ``count`` of each batch to ``counts``.
 
-    A word can only enter a top list in a batch that raises its count. So the new leaders are among the
-    old leaders and the changed words, and a batch costs the same however large the vocabulary has grown.
+    The stored counts keep every word, since a word outside today's top list may lead tomorrow.
     """
-    figures = [name for name in counts.columns if name in TALLY_FIGURES]
-    entry = [name for name in counts.columns if name not in TALLY_FIGURES]
 
-    def still_leading(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*entry).agg(*(F.max_by(name, "occurrences").alias(name) for name in figures))
-        return leading_rows(newest, keys).drop("rank")
-
-    def work(tables: Tables, changed: DataFrame) -> None:
-        leaders = tables.merge("leaders", changed, keys, still_leading)
-        tables.replace("report", report(leaders.rows), leaders.touched)
+    def work(tables: Tables, batch: DataFrame) -> None:
+        if "report" in tables and "counts" not in tables:
+            raise OutputPathError(f"{folder} holds a report without its word counts; stream into a new folder")
+        arrived = materialize(bundled(count(batch), keys))
+        counts = tables.merge("counts", arrived, keys, lambda bundles: add_bundles(bundles, keys))
+        tables.replace("report", report(contenders(counts.rows)), counts.touched)
 
-    return start_into_store(counts, folder, work, every)
+    return start_into_store(cars, folder, work, every)
 
 
 def stream_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,30 @@ def test_a_stop_between_storing_and_checkpointing_doubles_nothing(spark, odd_dir
     assert_matches_statement(report, all_statements()[REPORTS[stream]], odd_dir)
 
 
+def stream_description(folder: Path, number: int, description: str) -> None:
+    """Add one listing to the arrivals, and let the segment report catch up."""
+    car = {"city": "Town", "model_name": "Tel", "year": 2020, "price": 100.0, "description": description}
+    listing = odd_tables.all_tables()["listings"][0] | car
+    odd_tables.write_parquet(folder / "arrivals" / f"{number}.parquet", "listings", [listing])
+    cli.main(["stream", "segment-report", "--input", str(folder / "arrivals"), "--output", str(folder / "tables")])
+
+
+def test_a_vocabulary_is_kept_whole_in_few_rows_and_a_rare_word_can_take_the_lead(spark, tmp_path):
+    stream_description(tmp_path, 0, "tidy roomy quiet " * 2 + " ".join(f"word{number}" for number in range(5000)))
+    stream_description(tmp_path, 1, "word4999 word4999")
+
+    store = BatchStore(spark, str(tmp_path / "tables"))
+    assert_same_rows(store.read("report").select("num_cars", "top_words"), [(2, ["word4999", "quiet", "roomy"])])
+    assert not (tmp_path / "tables" / "_checkpoint" / "store" / "state").exists()
+    assert store.read("counts").count() < 100
+
+
+def test_a_stored_report_without_word_counts_is_not_continued(spark, tmp_path):
+    BatchStore(spark, str(tmp_path / "tables")).apply("older", lambda tables: tables.replace("report", spark.range(1)))
+    with pytest.raises(StreamingQueryException, match="stream into a new folder"):
+        stream_description(tmp_path, 0, "tidy wagon")
+
+
 def test_a_heap_of_redeliveries_is_thinned_to_a_row_per_task(spark):
     updates = spark.range(3000, numPartitions=4).selectExpr("IF(id % 3 = 0, -1, id) AS update_id")
     others = [(update_id,) for update_id in range(3000) if update_id % 3]
