@@ -16,13 +16,15 @@ from forecourt.sources.tables import read_listing_texts, read_listings
 
 def top_phrases(cars: DataFrame, k: int = 3) -> DataFrame:
     """Each segment's most frequent phrases and their occurrences."""
-    counts = (
-        gather_groups(cars, SEGMENT, "description")
-        .select(*SEGMENT, F.explode_outer(phrases("description")).alias("phrase"))
-        .groupBy(*SEGMENT, "phrase")
-        .agg(F.count("phrase").alias("occurrences"))
-    )
-    return top_lists(counts, SEGMENT, "phrase", k)
+
+    def count(texts: DataFrame) -> DataFrame:
+        return (
+            texts.select(*SEGMENT, F.explode_outer(phrases("description")).alias("phrase"))
+            .groupBy(*SEGMENT, "phrase")
+            .agg(F.count("phrase").alias("occurrences"))
+        )
+
+    return top_lists(gather_groups(cars, SEGMENT, "description", then=count), SEGMENT, "phrase", k)
 
 
 def phrase_premiums(cars: DataFrame, min_cars: int = 20) -> DataFrame:

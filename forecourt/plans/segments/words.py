@@ -25,14 +25,17 @@ def word_frequencies(cars: DataFrame, keys: Sequence[str] = SEGMENT, rule: WordR
     A description's words are sorted, so that the first of each is the one unlike its predecessor.
     """
     first_in_text = ~F.col("word").eqNullSafe(F.get("runs", F.col("position") - 1))
-    return (
-        gather_groups(cars, keys, "description")
-        .select(*keys, F.sort_array(rule.runs("description")).alias("runs"))
-        .select("*", F.posexplode_outer("runs").alias("position", "word"))
-        .where(rule.keeps(F.col("word")))
-        .groupBy(*keys, "word")
-        .agg(F.count("*").alias("occurrences"), F.count_if(first_in_text).alias("num_cars"))
-    )
+
+    def count(texts: DataFrame) -> DataFrame:
+        return (
+            texts.select(*keys, F.sort_array(rule.runs("description")).alias("runs"))
+            .select("*", F.posexplode_outer("runs").alias("position", "word"))
+            .where(rule.keeps(F.col("word")))
+            .groupBy(*keys, "word")
+            .agg(F.count("*").alias("occurrences"), F.count_if(first_in_text).alias("num_cars"))
+        )
+
+    return gather_groups(cars, keys, "description", then=count)
 
 
 def top_words_first_seen(cars: DataFrame, rule: WordRule = STANDARD_WORDS, k: int = TOP_WORDS) -> DataFrame:
@@ -47,15 +50,19 @@ def top_words_without(cars: DataFrame, stop_words: DataFrame, k: int = TOP_WORDS
     the totals and the top list.
     """
     word = F.col("word")
-    stops = stop_words.select(fold("word").alias("word"), F.lit(True).alias("stopped")).distinct()
-    words = word_rows(gather_groups(cars, SEGMENT, "description"), ALL_WORDS)
-    counts = (
-        lookup_join(words, stops, ["word"], "left")
-        .withColumn("text_length", F.when(word.isNull(), F.col("position")))
-        .withColumn("word", F.when(F.col("stopped").isNull(), word))
-        .groupBy(*SEGMENT, "word")
-        .agg(F.count(word).alias("occurrences"), F.sum("text_length").alias("all"), F.count("stopped").alias("removed"))
-    )
+    stops = store(stop_words.select(fold("word").alias("word"), F.lit(True).alias("stopped")).distinct())
+    figures = F.count(word).alias("occurrences"), F.sum("text_length").alias("all"), F.count("stopped").alias("removed")
+
+    def count(texts: DataFrame) -> DataFrame:
+        return (
+            lookup_join(word_rows(texts, ALL_WORDS), stops, ["word"], "left")
+            .withColumn("text_length", F.when(word.isNull(), F.col("position")))
+            .withColumn("word", F.when(F.col("stopped").isNull(), word))
+            .groupBy(*SEGMENT, "word")
+            .agg(*figures)
+        )
+
+    counts = gather_groups(cars, SEGMENT, "description", then=count)
     totals = (F.sum("all") - F.sum("removed")).alias("kept_count"), F.sum("removed").alias("removed_count")
     return leading_rows(counts, SEGMENT, k).groupBy(*SEGMENT).agg(*totals, in_rank_order("word").alias("top_words"))
 

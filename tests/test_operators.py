@@ -17,6 +17,7 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.ordered import OrderedGroups
 from forecourt.operators.similar_sets import nearest_sets
 from forecourt.operators.skew import Spread, gather_groups
+from forecourt.operators.terms import count_words, count_words_in_order
 from tests.comparing import assert_same_rows
 
 
@@ -140,3 +141,24 @@ def test_a_spread_parts_whole_hot_groups_from_the_rest(large_scale_spark):
     ordinary, hot = (Counter(key for (key,) in side.collect()) for side in Spread.measure(rows, ["key"]).parted(rows))
     assert hot[None] == 200 and len(ordinary) > 90
     assert not ordinary.keys() & hot.keys() and (ordinary + hot).total() == 600
+
+
+def test_a_hot_group_does_not_scatter_the_word_counts_of_the_others(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw = random.Random(15)
+    texts = [(line % 50 if line % 3 else None, line, draw.choices(range(1000, 1040), k=3)) for line in range(6000)]
+    counts, places = Counter(), {}
+    for key, line, words in texts:
+        for position, word in enumerate([*map(str, words), None]):
+            counts[key, word] += word is not None
+            places.setdefault((key, word), (line, position))
+    rows = [(key, line, " ".join(map(str, words))) for key, line, words in reversed(texts)]
+    cars = session.createDataFrame(rows, "key int, line int, description string")
+
+    plain, in_order = count_words(cars, ["key"]), count_words_in_order(cars, ["key"], ["line"])
+    assert_same_rows(plain, [(*pair, count) for pair, count in counts.items()])
+    assert_same_rows(in_order, [(*pair, count, places[pair]) for pair, count in counts.items()])
+    for tasks in map(tasks_per_key, (plain, in_order)):
+        assert tasks.pop(None) > 2
+        assert set(tasks.values()) == {1}
