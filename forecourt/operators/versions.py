listing_upsert: merge a batch without rereading the stored table

Symptom: Every feed batch read, shuffled, ranked and rewrote all stored listings, however few of them it changed.
Evidence: With 800,000 listings and 350,000 updates, the three feed merges read 2.8 million rows and shuffled 466 of the job's 613 MB.
Fix: A batch now stores its latest version of each listing as a delta. Reading the table picks the winners, at the cost of one shuffle, until the deltas pass a quarter of the base and are folded into it.
Effect: at 1 GB of input CPU 729 -> 459 s, shuffle 3.39 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 2.90 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2624 -> 1536 s, shuffle 30.20 -> 20.39 GB, spill 0.00 -> 0.00 GB, read 44.24 -> 11.80 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 707 -> 434 s, shuffle 3.34 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 2.90 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.listings import CAR_COLUMNS
 from forecourt.operators.ranking import first_row
 
+VERSION_ORDER = ("as_of", "update_id")
+
 
 def crawled_versions(listings: DataFrame) -> DataFrame:
     return listings.selectExpr(
@@ -35,4 +37,4 @@ def latest_versions(versions: DataFrame, *per: str) -> DataFrame:
     Removals win like any other version. They must be kept, or a late older update would bring the
     listing back.
     """
-    return first_row(versions, ["listing_id", *per], [F.desc("as_of"), F.desc_nulls_last("update_id")])
+    return first_row(versions, ["listing_id", *per], [F.desc_nulls_last(column) for column in VERSION_ORDER])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.listings import SEGMENT, segment_cars
-from forecourt.operators.versions import all_versions, crawled_versions, feed_versions, latest_versions
+from forecourt.operators.versions import VERSION_ORDER, all_versions, crawled_versions, feed_versions, latest_versions
 from forecourt.scratch import fresh_path
 from forecourt.sources.batch_store import BatchStore, Tables
 from forecourt.sources.replay import time_batches
@@ -26,7 +26,10 @@ def add_feed_batch(store: BatchStore, batch_id: str, updates: DataFrame) -> bool
 
 
 def _merge_versions(store: BatchStore, batch_id: str, versions: DataFrame) -> bool:
-    return store.apply(batch_id, lambda tables: tables.merge("listings", versions, ["listing_id"], latest_versions))
+    def work(tables: Tables) -> None:
+        tables.merge("listings", versions, ["listing_id"], latest_versions, latest_by=VERSION_ORDER)
+
+    return store.apply(batch_id, work)
 
 
 def live_listings(states: DataFrame) -> DataFrame:

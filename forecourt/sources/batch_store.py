@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import files
-from forecourt.limits import REWRITE_BYTES
+from forecourt.limits import BROADCAST_BYTES, REWRITE_BYTES
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.ranking import first_row
 from forecourt.scratch import Stored, materialize, short_lived_tables, store
 
 _LARGEST_DELTA_SHARE = 0.25
@@ -34,6 +35,7 @@ _MOST_LISTED_KEYS = 1_000
 _LAYER = "_layer"
 
 Entry = dict[str, Any]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Merged(NamedTuple):
@@ -49,6 +51,9 @@ class Tables:
 
     A large table is a base, sorted by key, and a list of deltas. A delta holds the keys that one batch
     touched and all their rows, which replace those of the layers below. Keys must not be null.
+
+    A ranked table, of any size, has one row per key in each layer and records which columns tell the latest.
+    That row wins on reading, whichever layer holds it, so a batch adds its delta without reading the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, entries: dict[str, Entry], new_part: Callable[[str], str]):
@@ -64,7 +69,10 @@ class Tables:
         """A table's current rows, or ``only`` those of some keys. Each layer is narrowed to them first."""
         if name not in self:
             raise LookupError(f"No table {name!r} is stored under {self._folder}")
-        return self._resolve([self.entries[name]["base"]], self.entries[name]["deltas"], only)
+        table = self.entries[name]
+        if "ranking" in table and table["deltas"]:
+            return self._resolve_ranked(table, only)
+        return self._resolve([table["base"]], table["deltas"], only)
 
     def replace(self, name: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the rows with the ``touched`` keys, or of the whole table.
@@ -77,16 +85,20 @@ class Tables:
             others = lookup_join(self.read(name), touched, touched.columns, "anti")
             self._rewrite(name, others.unionByName(rows), touched.columns)
         else:
-            deltas = [*self.entries[name]["deltas"], self._write_delta(name, rows, touched)]
-            self.entries[name] = {**self.entries[name], "deltas": self._compacted(name, deltas)}
+            self._add_delta(name, self._write_delta(name, rows, touched))
 
     def merge(
-        self, name: str, incoming: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> Merged:
+        self, name: str, incoming: DataFrame, keys: Sequence[str], combine: Combine, latest_by: Sequence[str] = ()
+    ) -> Merged | None:
         """Set the rows of every key in ``incoming`` to ``combine`` of its stored and incoming rows.
 
-        ``combine`` must treat each key on its own and leave its own output unchanged.
+        ``combine`` must treat each key on its own and leave its own output unchanged. If it just keeps the row
+        that is greatest in some columns, nulls lowest, name them as ``latest_by`` to make the table a ranked one.
+        Nothing is returned then; ``read`` gives the new rows.
         """
+        if latest_by:
+            self._merge_ranked(name, incoming, combine, {"keys": list(keys), "latest_by": list(latest_by)})
+            return None
         if name not in self or self._due_for_rewrite(name):
             self._rewrite(name, combine(self.read(name).unionByName(incoming) if name in self else incoming), keys)
             return Merged(self.read(name))
@@ -97,6 +109,34 @@ class Tables:
         self.replace(name, rows, touched.frame)
         return Merged(rows, touched.frame, previous)
 
+    def _merge_ranked(self, name: str, incoming: DataFrame, combine: Combine, ranking: Entry) -> None:
+        """Add the batch as a delta, or fold it and all layers into a new base. Layers share their column types."""
+        table = self.entries.get(name, {})
+        if table.get("ranking") == ranking:
+            layers = self._scan(table["base"], *_row_parts(table["deltas"]))
+            if layers.dtypes == incoming.dtypes and not _outgrown(table):
+                self._add_delta(name, {"rows": self._write(f"{name}.delta", combine(incoming))})
+                return
+            incoming = layers.unionByName(incoming)
+        elif table:
+            incoming = self.read(name).unionByName(incoming)
+        # No batch looks up keys in this base, so it is not sorted.
+        self._rewrite(name, combine(incoming), keys=())
+        self.entries[name]["ranking"] = ranking
+
+    def _resolve_ranked(self, table: Entry, only: Stored | None) -> DataFrame:
+        """Each key's latest row. Of a large base, the rows whose keys are in no delta pass without a shuffle."""
+        base, added, ranking = table["base"], _row_parts(table["deltas"]), table["ranking"]
+        if only is not None:
+            return _latest(self._resolve([base, *added], [], only), ranking)
+        if base["size"] > REWRITE_BYTES.of(self._spark):
+            keys, changes = ranking["keys"], self._scan(*added)
+            touched = store(changes.select(*keys).distinct(), not_null=F.expr(f"count({', '.join(keys)})"))
+            if touched.size <= BROADCAST_BYTES.of(self._spark) and touched.figures["not_null"] == touched.rows:
+                contested = self._resolve([base], [], touched).unionByName(changes)
+                return lookup_join(self._scan(base), touched, keys, "anti").unionByName(_latest(contested, ranking))
+        return _latest(self._scan(base, *added), ranking)
+
     def _resolve(self, bases: list[Entry], deltas: list[Entry], only: Stored | None = None) -> DataFrame:
         """The rows that no higher delta replaces."""
         wanted = F.lit(True) if only is None else _may_match(only)
@@ -114,6 +154,10 @@ class Tables:
             rows = joined.where(F.col(_LAYER) >= F.zeroifnull("_top")).drop("_top")
         return rows.drop(_LAYER)
 
+    def _add_delta(self, name: str, delta: Entry) -> None:
+        deltas = [*self.entries[name]["deltas"], delta]
+        self.entries[name] = {**self.entries[name], "deltas": self._compacted(name, deltas)}
+
     def _compacted(self, name: str, deltas: list[Entry]) -> list[Entry]:
         """Of too many deltas, merge the newest with those before it that are not larger than all merged so far."""
         if len(deltas) <= _MOST_DELTAS:
@@ -121,12 +165,16 @@ class Tables:
         first = len(deltas) - 2
         while first and _size(deltas[first - 1 : first]) <= _size(deltas[first:]):
             first -= 1
+        if ranking := self.entries[name].get("ranking"):
+            rows = _latest(self._scan(*_row_parts(deltas[first:])), ranking)
+            return [*deltas[:first], {"rows": self._write(f"{name}.delta", rows)}]
         touched = reduce(DataFrame.unionByName, (self._scan(delta["keys"]) for delta in deltas[first:]))
         return [*deltas[:first], self._write_delta(name, self._resolve([], deltas[first:]), touched)]
 
     def _due_for_rewrite(self, name: str) -> bool:
-        size, changed = self.entries[name]["base"]["size"], _size(self.entries[name]["deltas"])
-        return size <= REWRITE_BYTES.of(self._spark) or changed > _LARGEST_DELTA_SHARE * size
+        """Whether a table should not, or as a ranked one cannot, gain a delta that replaces rows."""
+        table = self.entries[name]
+        return table["base"]["size"] <= REWRITE_BYTES.of(self._spark) or _outgrown(table) or "ranking" in table
 
     def _rewrite(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         base = self._write(name, rows)
@@ -144,8 +192,21 @@ class Tables:
         written = store(rows, f"{self._folder}/{part}")
         return {"part": part, "size": written.size, "schema": written.frame.schema.jsonValue()}
 
-    def _scan(self, entry: Entry) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{self._folder}/{entry['part']}")
+    def _scan(self, *entries: Entry) -> DataFrame:
+        folders = (f"{self._folder}/{entry['part']}" for entry in entries)
+        return self._spark.read.schema(StructType.fromJson(entries[0]["schema"])).parquet(*folders)
+
+
+def _latest(rows: DataFrame, ranking: Entry) -> DataFrame:
+    return first_row(rows, ranking["keys"], [F.desc_nulls_last(column) for column in ranking["latest_by"]])
+
+
+def _row_parts(deltas: list[Entry]) -> list[Entry]:
+    return [delta["rows"] for delta in deltas]
+
+
+def _outgrown(table: Entry) -> bool:
+    return _size(table["deltas"]) > _LARGEST_DELTA_SHARE * table["base"]["size"]
 
 
 def _size(deltas: list[Entry]) -> int:
