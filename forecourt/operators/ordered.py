listing_gap_fill: share scans and sorts between the fill rules

Symptom: The distinct listings were scanned eight times, and each of four medians ran its own chain of shuffles and two sorts.
Evidence: 800,000 listings took 10,169,706 rows read, 23 scans and 49 stages; 33 of those stages served the medians.
Fix: One scan counts values for all name rules, one for all number rules, and one fills the gaps. The medians share one sort, as running totals now do everywhere, and are cut into slices only if a group can exceed taskRows values.
Effect: at 1 GB of input CPU 727 -> 565 s, shuffle 2.11 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.96 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2185 -> 2121 s, shuffle 12.45 -> 12.81 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 11.99 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 751 -> 576 s, shuffle 2.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.94 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -61,9 +61,11 @@ class OrderedGroups:
     def with_total(self, weight: Column, total: str, before: str | None = None) -> OrderedGroups:
         """Add the sum of ``weight`` over the whole group as ``total``, and over its earlier rows as ``before``."""
         in_slice = self._in_slice().orderBy(*self.order)
-        rows = self.placed.withColumn(total, F.sum(weight).over(in_slice.rowsBetween(*_ALL_ROWS)))
+        sums = {total: F.sum(weight).over(in_slice.rowsBetween(*_ALL_ROWS))}
         if before:
-            rows = rows.withColumn(before, F.zeroifnull(F.sum(weight).over(in_slice.rowsBetween(*_EARLIER_ROWS))))
+            sums[before] = F.zeroifnull(F.sum(weight).over(in_slice.rowsBetween(*_EARLIER_ROWS)))
+        # Added in one step, the sums share one sort and one window.
+        rows = self.placed.withColumns(sums)
         if self.source is None:
             return replace(self, placed=rows)
 

@@ -2,65 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.files import require_apart
 from forecourt.functions.numbers import is_finite
+from forecourt.limits import BROADCAST_BYTES, TASK_ROWS
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.listings import MODEL, MODEL_YEAR, SIGHTING, having
 from forecourt.operators.quantiles import positions, value_counts
 from forecourt.operators.ranking import first_row
 from forecourt.plans.outcome import Outcome, job, publish
-from forecourt.scratch import fresh_path, materialize
+from forecourt.scratch import Stored, fresh_path, materialize, store
 from forecourt.sources.tables import read_as, table_path
 
 
-def _commonest(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return first_row(counts, keys, [F.desc("copies"), column])
+class _Rule(NamedTuple):
+    """The column to fill, and the columns that make a peer."""
 
+    column: str
+    keys: Sequence[str]
 
-def _lower_median(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return positions(counts, keys, column).where("(group_size - 1) div 2 BETWEEN smaller AND smaller + copies - 1")
 
-
-# The column to fill, the columns that make a peer, and how peers decide. A later rule is a fallback.
-_RULES: tuple[tuple[str, Sequence[str], Callable[..., DataFrame]], ...] = (
-    ("make_name", ("model_name",), _commonest),
-    ("city", ("dealer_id",), _commonest),
-    ("year", MODEL, _lower_median),
-    ("daysonmarket", ("city",), _lower_median),
-    ("price", MODEL_YEAR, _lower_median),
-    ("price", MODEL, _lower_median),
+# Names take their peers' commonest value, numbers their median. A later rule is a fallback.
+_NAME_RULES = (_Rule("make_name", ("model_name",)), _Rule("city", ("dealer_id",)))
+_NUMBER_RULES = (
+    _Rule("year", MODEL),
+    _Rule("daysonmarket", ("city",)),
+    _Rule("price", MODEL_YEAR),
+    _Rule("price", MODEL),
 )
-_FILLABLE = sorted({column for column, _, _ in _RULES})
+_RULES = (*_NAME_RULES, *_NUMBER_RULES)
+_FILLABLE = sorted({rule.column for rule in _RULES})
+_NUMBERS = sorted({rule.column for rule in _NUMBER_RULES})
+
+
+def _peer_counts(given: DataFrame, rules: Sequence[_Rule]) -> tuple[DataFrame, list[str]]:
+    """The counts of each ``value`` under all the rules, from one scan, and the columns that tell their groups apart.
+
+    These are the number of the ``rule`` and the keys of all the rules, null where it does not use them.
+    """
+    keys = sorted({key for rule in rules for key in rule.keys})
+    cells = []
+    for rule in rules:
+        has_peers = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in rule.keys))
+        value = F.when(has_peers, F.col(rule.column).cast("double") if rule in _NUMBER_RULES else F.col(rule.column))
+        cells += [F.lit(_RULES.index(rule)), *(key if key in rule.keys else F.lit(None) for key in keys), value]
+    groups = ["rule", *keys]
+    values = given.select(F.stack(F.lit(len(rules)), *cells).alias(*groups, "value")).dropna(subset="value")
+    return value_counts(values, groups, "value"), groups
+
+
+def _commonest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_row(counts, keys, [F.desc("copies"), "value"]).select(*keys, "value")
+
+
+def _lower_median(counts: DataFrame, keys: Sequence[str], skewed: bool) -> DataFrame:
+    in_the_middle = "(group_size - 1) div 2 BETWEEN smaller AND smaller + copies - 1"
+    return positions(counts, keys, "value", skewed).where(in_the_middle).select(*keys, "value")
+
+
+def _filled(rows: DataFrame, names: Stored, numbers: Stored) -> DataFrame:
+    """The rows with the ``value`` that their peers decided on in each gap, and their ``filled_columns``."""
+    joined, guesses = rows, {column: [] for column in _FILLABLE}
+    for number, rule in enumerate(_RULES):
+        decided = numbers if rule in _NUMBER_RULES else names
+        guesses[rule.column].append(f"guess_{number}")
+        guess = F.col("value").cast(rows.schema[rule.column].dataType).alias(f"guess_{number}")
+        keys = {f"peer_{number}_{key}": F.col(key) for key in rule.keys}
+        lookup = decided.frame.where(F.col("rule") == number).withColumns(keys).select(*keys, guess)
+        # A row without this gap gets null keys, which the join does not look up.
+        asking = joined.withColumns({name: F.when(F.isnull(rule.column), key) for name, key in keys.items()})
+        # Part of a small table need not be written and measured again.
+        joined = lookup_join(asking, replace(decided, frame=lookup) if _small(decided) else lookup, [*keys], "left")
+
+    values = {column: F.coalesce(column, *guessed) for column, guessed in guesses.items()}
+    marks = (F.when(F.isnull(column) & value.isNotNull(), column).otherwise("") for column, value in values.items())
+    filled = joined.withColumns({**values, "filled_columns": F.array_remove(F.array(*marks), "").cast("array<string>")})
+    return filled.select(*dict.fromkeys([*rows.columns, "filled_columns"]))
+
+
+def _small(decided: Stored) -> bool:
+    return decided.size <= BROADCAST_BYTES.of(decided.frame.sparkSession)
 
 
 def fill_gaps(listings: DataFrame) -> DataFrame:
     """The distinct sightings with their gaps filled, and the ``filled_columns`` of each.
 
     Empty names and prices that are not finite count as gaps. Only given values make peers or fill others.
-    Complete rows are not joined at all.
+    Complete rows are kept out of the joins if these may need a shuffle.
     """
     blanks = {name: F.nullif(F.col(name), F.lit("")) for name in (*MODEL, "city")}
     finite_price = F.when(is_finite("price"), F.col("price"))
-    given = materialize(having(listings).withColumns({**blanks, "price": finite_price}).distinct())
+    sightings, variety = having(listings).withColumns({**blanks, "price": finite_price}).distinct(), Observation()
+    given = materialize(sightings.observe(variety, *(F.approx_count_distinct(name).alias(name) for name in _NUMBERS)))
+
+    # A median runs over its group's distinct values, and no group has more of them than the whole column.
+    skewed = max(variety.get.values()) > TASK_ROWS.of(given.sparkSession)
+    names = store(_commonest(*_peer_counts(given, _NAME_RULES)))
+    numbers = store(_lower_median(*_peer_counts(given, _NUMBER_RULES), skewed))
+    if _small(names) and _small(numbers):
+        return _filled(given, names, numbers)
 
     has_gap = F.expr(" OR ".join(f"{column} IS NULL" for column in _FILLABLE))
-    gappy, guesses = given.where(has_gap), {column: [] for column in _FILLABLE}
-    for number, (column, keys, decide) in enumerate(_RULES):
-        counts = value_counts(given.select(*keys, column).dropna(), keys, column)
-        guesses[column].append(f"guess_{number}")
-        decided = decide(counts, keys, column).select(*keys, F.col(column).alias(guesses[column][-1]))
-        gappy = lookup_join(gappy, decided, keys, "left")
-
-    values = {column: F.coalesce(column, *names) for column, names in guesses.items()}
-    marks = (F.when(F.isnull(column) & value.isNotNull(), column) for column, value in values.items())
-    filled = gappy.withColumns({**values, "filled_columns": F.array_compact(F.array(*marks))})
     complete = given.where(~has_gap).withColumn("filled_columns", F.array().cast("array<string>"))
-    return filled.select(complete.columns).union(complete)
+    return _filled(given.where(has_gap), names, numbers).union(complete)
 
 
 @job
