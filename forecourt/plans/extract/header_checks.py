input_header_check: count lines and find headers in one pass

Symptom: Every file was listed and read twice, once for its line count and once for its header, and the two results were joined.
Evidence: Three archives of 936,210 lines in all took six text scans and three broadcast joins, and the header scans sorted their lines.
Fix: read_headers can count each file's lines in the aggregation that finds its header. That one pass groups by hashing and needs no join; files of blank lines keep their rows.
Effect: at 1 GB of input CPU 542 -> 428 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 109 MB; at 6 GB of input CPU 1893 -> 1478 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 20.13 -> 11.10 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 479 -> 411 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 109 MB.

@@ -13,7 +13,6 @@ from forecourt.plans.outcome import Outcome, job, publish
 from forecourt.sources.headers import misplaced_columns, missing_columns, read_headers
 from forecourt.sources.line_tables import file_id_of, piece_of, table_as_plain_pieces
 from forecourt.sources.sinks import require_format
-from forecourt.sources.text_files import read_lines
 
 _NEEDS = {"price": PRICE_FIELDS, "segment": SEGMENT_FIELDS}
 _ARCHIVES = ("extract_lines", "price_lines", "segment_lines")
@@ -21,8 +20,8 @@ _ARCHIVES = ("extract_lines", "price_lines", "segment_lines")
 
 def inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Each non-empty file's ``path``, ``line_count``, and ``header``, which is null if all its lines are blank."""
-    counts = read_lines(spark, path).groupBy("source").agg(F.count("*").alias("line_count"))
-    filled = counts.join(read_headers(spark, path), "source", "left")
+    # Unless the size is used, Spark drops its aggregate and then sorts all lines instead of hashing them.
+    filled = read_headers(spark, path, count_lines=True).where("file_size > 0")
     return filled.selectExpr("source AS path", "line_count", "header")
 
 

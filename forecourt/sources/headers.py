@@ -17,9 +17,12 @@ from forecourt.sources.text_files import header_lines, read_lines
 _log = logging.getLogger(__name__)
 
 
-def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's first ``line`` that is not blank, decoded alone as ``header``, with ``source`` and ``file_size``."""
-    lines = header_lines(read_lines(spark, path))
+def read_headers(spark: SparkSession, path: str, count_lines: bool = False) -> DataFrame:
+    """Each file's first ``line`` that is not blank, decoded alone as ``header``, with ``source`` and ``file_size``.
+
+    ``count_lines`` adds each file's ``line_count``, and a null ``header`` for a file whose lines are all blank.
+    """
+    lines = header_lines(read_lines(spark, path), count_lines)
     return lines.withColumn("header", decode_line(F.regexp_replace("line", r"\r\z", "")))
 
 

@@ -27,13 +27,20 @@ def first_line(lines: DataFrame) -> str | None:
     return row.line if row else None
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Every file's first ``line`` that holds more than white space, with its ``source`` and ``file_size``."""
+def header_lines(lines: DataFrame, count_lines: bool = False) -> DataFrame:
+    """Every file's first ``line`` that holds more than white space, with its ``source`` and ``file_size``.
+
+    With ``count_lines`` the same pass takes each file's ``line_count``, and a file of blank lines gets a null ``line``.
+    """
     # Beside a collecting aggregate, Spark groups by hashing. ``min_by`` on text alone would sort all lines.
     file_size = F.array_max(F.collect_set("file_size"))
-    return (
-        lines.where((F.col("split_start") == 0) & (trim("line") != ""))
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("source")
-        .agg(file_size.alias("file_size"), F.min_by("line", "position").alias("line"))
-    )
+    may_be_header = (F.col("split_start") == 0) & (trim("line") != "")
+    position = F.monotonically_increasing_id()
+    per_file = [file_size.alias("file_size"), F.min_by("line", "position").alias("line")]
+    if count_lines:
+        placed = lines.withColumn("position", F.when(may_be_header, position))
+        placed = placed.withColumn("line", F.when(F.col("position").isNotNull(), F.col("line")))
+        per_file.append(F.count("*").alias("line_count"))
+    else:
+        placed = lines.where(may_be_header).withColumn("position", position)
+    return placed.groupBy("source").agg(*per_file)

@@ -19,6 +19,7 @@ SIZE_DEPENDENT = [
     "clean_segment_input",
     "comparable_listings",
     "extract_typed_load",
+    "input_header_check",
     "listing_gap_fill",
     "listing_price_history",
     "listing_price_rank",
